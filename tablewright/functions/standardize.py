@@ -35,7 +35,10 @@ MAX_OFFSET_MINUTES = 14 * 60
 # Largest whole second a timestamp can hold (9999-12-31 23:59:59 UTC).
 MAX_EPOCH_SECOND = 253402300799
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -156,7 +159,7 @@ def epoch_text_to_timestamp(c: ColumnOrName, markers: Sequence[str] = ()) -> Col
     valid = col.rlike(EPOCH_SECONDS) & (seconds <= F.lit(MAX_EPOCH_SECOND))
     if markers:
         valid = valid & ~col.isin(list(markers))
-    return F.when(valid, F.timestamp_add("SECOND", seconds, _EPOCH))
+    return F.when(valid, F.timestamp_add("SECOND", seconds, _epoch()))
 
 
 def text_to_float(c: ColumnOrName, markers: Sequence[str] = ("-",)) -> Column:

@@ -1,11 +1,622 @@
 """DuckDB SQL stating what each job returns, over the raw exports registered as views.
 
-These are independent restatements used to test the Spark jobs: each string
-re-derives its result from the raw tables with CTEs, without Spark.
+These restate the jobs independently of Spark, re-deriving every result from
+the ten raw tables with CTEs. They test the Spark jobs on small exports; they
+are not used to compute anything. Jobs whose result is left partly open
+(surrogate ids, a free choice among tied rows, estimates, a fitted model)
+have no entry.
 """
 
 from __future__ import annotations
 
 
+def _offset_sign(c: str) -> str:
+    return f"(CASE WHEN substr(right({c}, 6), 1, 1) = '-' THEN -1 ELSE 1 END)"
+
+
+def _offset_minutes(c: str) -> str:
+    return (
+        f"({_offset_sign(c)} * (try_cast(substr(right({c}, 6), 2, 2) AS INTEGER) * 60"
+        f" + try_cast(right({c}, 2) AS INTEGER)))"
+    )
+
+
+def utc(c: str, fraction: bool = False) -> str:
+    """Offset text to its UTC wall time; NULL unless the text has exactly the expected shape."""
+    frac = r"(\.[0-9]+)?" if fraction else ""
+    shape = rf"^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}{frac}[+-][0-9]{{2}}:[0-9]{{2}}$"
+    return (
+        f"(CASE WHEN regexp_matches({c}, '{shape}') AND try_cast(right({c}, 2) AS INTEGER) < 60"
+        f" AND {_offset_minutes(c)} BETWEEN -720 AND 840"
+        f" THEN try_strptime(substr({c}, 1, 19), '%Y-%m-%dT%H:%M:%S') - to_minutes(CAST({_offset_minutes(c)} AS BIGINT)) END)"
+    )
+
+
+def zulu(c: str) -> str:
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$"
+    return f"(CASE WHEN regexp_matches({c}, '{shape}') THEN try_strptime(substr({c}, 1, 19), '%Y-%m-%dT%H:%M:%S') END)"
+
+
+def day(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE)"
+        f" WHEN regexp_matches({c}, '^[0-9]{{8}}$') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END)"
+    )
+
+
+def epoch(c: str, markers: tuple[str, ...] = ("-",)) -> str:
+    excluded = ", ".join(f"'{m}'" for m in markers)
+    secs = f"try_cast(regexp_extract({c}, '^([0-9]+)', 1) AS BIGINT)"
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^[0-9]+(\\.[0-9]+)?$') AND {c} NOT IN ({excluded})"
+        f" AND {secs} <= 253402300799 THEN TIMESTAMP '1970-01-01 00:00:00' + to_seconds({secs}) END)"
+    )
+
+
+def money(c: str) -> str:
+    return f"(CASE WHEN regexp_matches({c}, '^-?[0-9]+(\\.[0-9]{{1,2}})?$') THEN try_cast({c} AS DECIMAL(10,2)) END)"
+
+
+def number(c: str) -> str:
+    return f"(CASE WHEN regexp_matches({c}, '^-?[0-9]+(\\.[0-9]+)?$') THEN try_cast({c} AS FLOAT) END)"
+
+
+def flag(c: str) -> str:
+    return f"coalesce(upper({c}) = 'TRUE', false)"
+
+
+def snake(c: str) -> str:
+    return f"lower(regexp_replace({c}, '([a-z])([A-Z])', '\\1_\\2', 'g'))"
+
+
+_GROUPS = {
+    "foot_sports": "run hike walk",
+    "cycle_sports": "ride virtual_ride",
+    "water_sports": "swim canoeing stand_up_paddling surfing rowing windsurf kayaking kitesurf",
+    "winter_sports": "ice_skate alpine_ski backcountry_ski nordic_ski snowboard snowshoe",
+    "adaptive_sports": "wheel_chair handcycle",
+    "fitness_training": "crossfit elliptical stair_stepper weight_training workout yoga",
+    "other": "inline_skate rock_climbing",
+}
+
+
+def group_of(c: str) -> str:
+    whens = " ".join(
+        f"WHEN {c} IN ({', '.join(repr(t) for t in types.split())}) THEN '{g}'" for g, types in _GROUPS.items()
+    )
+    return f"(CASE {whens} END)"
+
+
+def _goal_feed(table: str, feed: str, names: list[str]) -> str:
+    (uid, card, plan, gid, created, state, end, archived, gtype, slope, target, respite, noexc, auto, updated) = names
+    return (
+        f"SELECT {uid} AS user_id, {card} AS has_credit_card, {plan} AS premium_plan, {gid} AS goal_id,"
+        f" {created} AS created_at, {state} AS end_state, {end} AS end_date, {archived} AS is_archived,"
+        f" {gtype} AS goal_type, CAST({slope} AS FLOAT) AS slope, {target} AS target_date,"
+        f" {respite} AS respite_days, {noexc} AS has_no_excuses, {auto} AS autodata_source,"
+        f" {updated} AS updated_at, '{feed}' AS data_source FROM {table}"
+    )
+
+
+_MAIN_GOAL = "user_id has_credit_card premium_plan goal_id created_at end_state end_date is_archived goal_type slope target_date respite_days has_no_excuses autodata_source updated_at".split()
+_VENDOR_GOAL = "username has_ccard plan slug createdat state enddate archived goal_type slope goaldate respite noexcuses autodata updatedat".split()
+
+STAGED_GOALS = (
+    "staged_goals AS ("
+    + _goal_feed("main_goals", "main", _MAIN_GOAL)
+    + " UNION ALL "
+    + _goal_feed("strava_goals", "strava", _VENDOR_GOAL)
+    + " UNION ALL "
+    + _goal_feed("fitbit_goals", "fitbit", _VENDOR_GOAL)
+    + ")"
+)
+
+STAGED_DATAPOINTS = (
+    "staged_datapoints AS ("
+    "SELECT user_id, goal_id, created_at, logged_at, CAST(value AS FLOAT) AS value, entry_date, 'main' AS data_source FROM main_datapoints"
+    " UNION ALL SELECT username, slug, createdat, loggedat, CAST(value AS FLOAT), daystamp, 'strava' FROM strava_datapoints"
+    " UNION ALL SELECT username, slug, createdat, loggedat, CAST(value AS FLOAT), daystamp, 'fitbit' FROM fitbit_datapoints)"
+)
+
+STAGED_PLEDGES = "staged_pledges AS (SELECT *, 'main' AS data_source FROM main_pledges)"
+STAGED_SLOPE = "staged_slope AS (SELECT *, 'main' AS data_source FROM main_slope_history)"
+STAGED_FITBIT = (
+    "staged_fitbit AS (SELECT \"user\" AS user_id, slug AS goal_id, createdat AS created_at, fitbit_field AS metrics FROM fitbit_autodata)"
+)
+STAGED_STRAVA = (
+    "staged_strava AS (SELECT \"user\" AS user_id, slug AS goal_id, createdat AS created_at, metric AS metrics,"
+    " \"activityTypes\" AS activity_type FROM strava_autodata)"
+)
+
+CLEAN_GOALS = (
+    "clean_goals AS (SELECT user_id, "
+    + flag("has_credit_card") + " AS has_credit_card, nullif(premium_plan, '') AS premium_plan, goal_id, "
+    + utc("created_at") + " AS created_at, "
+    "CAST(CASE lower(end_state) WHEN 'lost' THEN 0 WHEN 'won' THEN 1 ELSE 2 END AS INTEGER) AS completion_status, "
+    + utc("end_date", fraction=True) + " AS end_date, "
+    + flag("is_archived") + " AS is_archived, goal_type, slope, "
+    + utc("target_date") + " AS target_date, respite_days, "
+    + flag("has_no_excuses") + " AS has_no_excuses, nullif(autodata_source, '') AS autodata_source, "
+    + utc("updated_at") + " AS updated_at, data_source FROM staged_goals)"
+)
+
+CLEAN_DATAPOINTS = (
+    "clean_datapoints AS (SELECT user_id, goal_id, "
+    + utc("created_at") + " AS created_at, " + zulu("logged_at") + " AS logged_at, value, "
+    + day("entry_date") + " AS entry_date, data_source FROM staged_datapoints)"
+)
+
+CLEAN_PLEDGES = (
+    "clean_pledges AS (SELECT user_id, goal_id, "
+    + utc("created_at") + " AS created_at, " + epoch("logged_at") + " AS logged_at, "
+    "CASE WHEN new_amount <> '-' THEN " + money("new_amount") + " END AS new_amount, "
+    "CASE WHEN event <> '-' THEN event END AS event, data_source FROM staged_pledges)"
+)
+
+CLEAN_SLOPE = (
+    "clean_slope AS (SELECT user_id, goal_id, "
+    + utc("created_at") + " AS created_at, " + epoch("end_date", ("-", "61200")) + " AS end_date, "
+    + number("value") + " AS value, " + number("rate") + " AS rate, data_source FROM staged_slope)"
+)
+
+CLEAN_FITBIT = "clean_fitbit AS (SELECT user_id, goal_id, " + utc("created_at") + " AS created_at, metrics FROM staged_fitbit)"
+
+CLEAN_STRAVA = (
+    "clean_strava AS (SELECT user_id, goal_id, " + utc("created_at") + " AS created_at,"
+    " CASE WHEN metrics = 'weighted_duration2' THEN 'weighted_duration' ELSE metrics END AS metrics, "
+    + snake("activity_type") + " AS activity_type, " + group_of(snake("activity_type")) + " AS activity_group FROM staged_strava)"
+)
+
+_GOAL_TYPES = "hustler fatloser biker drinker inboxer gainer netcalorie custom".split()
+_EVENTS = "RCM P-- P++ SDN RRL SHC CRD SSD CSD".split()
+_PLANS = "beelite planbee infinibee beeplus beemium".split()
+_FITBIT_METRICS = "steps weight calories_in calories_out hours_slept fairly_active_time netcalorie activities water body_fat floors".split()
+_STRAVA_METRICS = "duration number kilometers miles calories weighted_duration".split()
+
+
+def _position(c: str, labels: list[str]) -> str:
+    """1-based position of lower(c) among the labels (compared lower-cased), NULL if absent."""
+    whens = " ".join(f"WHEN '{v.lower()}' THEN {i}" for i, v in enumerate(labels, start=1))
+    return f"CAST(CASE lower({c}) {whens} END AS INTEGER)"
+
+
+INTEGRATIONS = (
+    "integrations AS (SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, min(autodata_source), lower(autodata_source)) AS INTEGER) AS id,"
+    " min(autodata_source) AS name FROM clean_goals WHERE autodata_source IS NOT NULL GROUP BY lower(autodata_source))"
+)
+
+GOALS = (
+    "goals AS (SELECT g.user_id, g.goal_id, g.created_at, CAST(g.completion_status + 1 AS INTEGER) AS status_id, g.end_date,"
+    " g.is_archived, " + _position("g.goal_type", _GOAL_TYPES) + " AS goal_type_id, g.slope, g.target_date, g.respite_days,"
+    " g.has_no_excuses, i.id AS autodata_id, g.updated_at, "
+    + _position("g.data_source", ["main", "fitbit", "strava"])
+    + " AS data_source_id FROM clean_goals g LEFT JOIN integrations i ON lower(g.autodata_source) = lower(i.name))"
+)
+
+DATAPOINT_ROWS = "dp AS (SELECT user_id, goal_id, created_at, logged_at, value, entry_date FROM clean_datapoints)"
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + ", ".join(ctes) + " "
+
+
+_G = (STAGED_GOALS,)
+_CG = (STAGED_GOALS, CLEAN_GOALS)
+_GOALS = (STAGED_GOALS, CLEAN_GOALS, INTEGRATIONS, GOALS)
+_CD = (STAGED_DATAPOINTS, CLEAN_DATAPOINTS)
+_DP = (STAGED_DATAPOINTS, CLEAN_DATAPOINTS, DATAPOINT_ROWS)
+_CP = (STAGED_PLEDGES, CLEAN_PLEDGES)
+_CS = (STAGED_SLOPE, CLEAN_SLOPE)
+_CF = (STAGED_FITBIT, CLEAN_FITBIT)
+_CSA = (STAGED_STRAVA, CLEAN_STRAVA)
+
+
+def _dup_report(cte: str, source: str, keys: list[str], show: list[str]) -> str:
+    cols = ", ".join(keys)
+    shown = ", ".join(show)
+    order = ", ".join(
+        (f"{c} DESC NULLS LAST" if c == "created_at" else f"{c} ASC NULLS FIRST") for c in show
+    )
+    return (
+        _with(*cte)
+        + f", numbered AS (SELECT {cols}, row_number() OVER (PARTITION BY {cols}) AS rn FROM {source})"
+        f" SELECT {shown}, CAST(rn AS INTEGER) AS row_num FROM numbered WHERE rn > 1 ORDER BY {order}, row_num"
+    )
+
+
+GK = ["user_id", "goal_id", "created_at"]
+
+GOAL_DUPLICATES = _dup_report(_G, "staged_goals", GK, GK)
+DATAPOINT_DUPLICATES = _dup_report(
+    (STAGED_DATAPOINTS,), "staged_datapoints", [*GK, "logged_at", "value", "entry_date", "data_source"],
+    [*GK, "logged_at", "value", "entry_date"],
+)
+PLEDGE_DUPLICATES = _dup_report(
+    (STAGED_PLEDGES,), "staged_pledges", [*GK, "logged_at", "new_amount", "event", "data_source"],
+    [*GK, "logged_at", "new_amount", "event"],
+)
+FITBIT_DUPLICATES = _dup_report((STAGED_FITBIT,), "staged_fitbit", GK, GK)
+STRAVA_DUPLICATES = _dup_report((STAGED_STRAVA,), "staged_strava", [*GK, "activity_type"], [*GK, "activity_type"])
+SLOPE_HISTORY_DUPLICATES = _dup_report(
+    (STAGED_SLOPE,), "staged_slope", [*GK, "end_date", "value", "rate", "data_source"],
+    [*GK, "end_date", "value", "rate", "data_source"],
+)
+
+PLAN_CONFLICTS = _with(*_G) + (
+    ", r AS (SELECT user_id, premium_plan FROM staged_goals WHERE premium_plan IS NOT NULL)"
+    " SELECT a.user_id, a.premium_plan AS value_a, b.premium_plan AS value_b FROM r a JOIN r b"
+    " ON a.user_id = b.user_id AND lower(a.premium_plan) <> lower(b.premium_plan)"
+)
+
+PLAN_CONFLICT_COUNTS = _with(*_G) + (
+    ", r AS (SELECT user_id, premium_plan FROM staged_goals WHERE premium_plan IS NOT NULL)"
+    " SELECT a.user_id, a.premium_plan AS value_a, b.premium_plan AS value_b, CAST(count(*) AS BIGINT) AS pairs"
+    " FROM r a JOIN r b ON a.user_id = b.user_id AND lower(a.premium_plan) <> lower(b.premium_plan) GROUP BY ALL"
+)
+
+CLEANED_GOAL_KEY_DUPLICATES = _with(*_G) + (
+    ", c AS (SELECT user_id, goal_id, created_at AS raw, data_source, " + utc("created_at") + " AS created_at FROM staged_goals)"
+    " SELECT user_id, goal_id, created_at, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT raw) AS BIGINT) AS raw_texts,"
+    " CAST(count(DISTINCT data_source) AS BIGINT) AS feeds FROM c WHERE created_at IS NOT NULL GROUP BY ALL HAVING count(*) >= 2"
+)
+
+_RAW_TABLES = (
+    "main_goals strava_goals fitbit_goals main_datapoints strava_datapoints fitbit_datapoints main_pledges"
+    " main_slope_history fitbit_autodata strava_autodata"
+).split()
+
+RAW_REPEAT_PROFILE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM {t}) AS BIGINT) AS rows,"
+    f" CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows"
+    for t in _RAW_TABLES
+)
+
+_STRING_COLUMNS = {
+    "main_goals": [c for c in _MAIN_GOAL if c not in ("slope", "respite_days")],
+    "strava_goals": [c for c in _VENDOR_GOAL if c not in ("slope", "respite")],
+    "fitbit_goals": [c for c in _VENDOR_GOAL if c not in ("slope", "respite")],
+    "main_datapoints": ["user_id", "goal_id", "created_at", "logged_at", "entry_date"],
+    "strava_datapoints": ["username", "slug", "createdat", "loggedat", "daystamp"],
+    "fitbit_datapoints": ["username", "slug", "createdat", "loggedat", "daystamp"],
+    "main_pledges": ["user_id", "goal_id", "created_at", "logged_at", "new_amount", "event"],
+    "main_slope_history": ["user_id", "goal_id", "created_at", "end_date", "value", "rate"],
+    "fitbit_autodata": ["user", "slug", "createdat", "fitbit_field"],
+    "strava_autodata": ["user", "slug", "createdat", "metric", "activityTypes"],
+}
+
+NULL_MARKER_PROFILE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, CAST(count(*) AS BIGINT) AS rows,"
+    f" CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS nulls,"
+    f" CAST(count(*) FILTER (WHERE \"{c}\" = '') AS BIGINT) AS blanks,"
+    f" CAST(count(*) FILTER (WHERE \"{c}\" = '-') AS BIGINT) AS dashes,"
+    f" CAST(count(*) FILTER (WHERE \"{c}\" = '61200') AS BIGINT) AS epoch_markers FROM {t}"
+    for t, cols in _STRING_COLUMNS.items()
+    for c in cols
+)
+
+_TIME_COLUMNS = {
+    "main_goals": ["created_at", "end_date", "target_date", "updated_at"],
+    "strava_goals": ["createdat", "enddate", "goaldate", "updatedat"],
+    "fitbit_goals": ["createdat", "enddate", "goaldate", "updatedat"],
+    "main_datapoints": ["created_at", "logged_at", "entry_date"],
+    "strava_datapoints": ["createdat", "loggedat", "daystamp"],
+    "fitbit_datapoints": ["createdat", "loggedat", "daystamp"],
+    "main_pledges": ["created_at", "logged_at"],
+    "main_slope_history": ["created_at", "end_date"],
+    "fitbit_autodata": ["createdat"],
+    "strava_autodata": ["createdat"],
+}
+
+
+def _shape(c: str) -> str:
+    t = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return (
+        f"CASE WHEN {c} IS NULL THEN 'null' WHEN {c} = '' THEN 'blank' WHEN {c} = '-' THEN 'marker'"
+        f" WHEN regexp_matches({c}, '^{t}[+-][0-9]{{2}}:[0-9]{{2}}$') THEN 'offset'"
+        f" WHEN regexp_matches({c}, '^{t}\\.[0-9]+[+-][0-9]{{2}}:[0-9]{{2}}$') THEN 'offset_fraction'"
+        f" WHEN regexp_matches({c}, '^{t}Z$') THEN 'zulu'"
+        f" WHEN regexp_matches({c}, '^{t}\\.[0-9]+Z$') THEN 'zulu_fraction'"
+        f" WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN 'date'"
+        f" WHEN regexp_matches({c}, '^[0-9]{{8}}$') THEN 'compact_date'"
+        f" WHEN regexp_matches({c}, '^[0-9]+$') THEN 'epoch'"
+        f" WHEN regexp_matches({c}, '^[0-9]+\\.[0-9]+$') THEN 'epoch_fraction' ELSE 'other' END"
+    )
+
+
+TIMESTAMP_FORMAT_PROFILE = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {_shape(c)} AS shape, CAST(count(*) AS BIGINT) AS n FROM {t} GROUP BY ALL"
+    for t, cols in _TIME_COLUMNS.items()
+    for c in cols
+)
+
+ACTIVITY_TYPE_MAPPING = _with(STAGED_STRAVA) + (
+    "SELECT activity_type AS raw_type, " + snake("activity_type") + " AS activity_type, "
+    + group_of(snake("activity_type")) + " AS activity_group, CAST(count(*) AS BIGINT) AS n FROM staged_strava GROUP BY ALL"
+)
+
+GOAL_SUCCESS_RATE_BY_TYPE = _with(*_GOALS) + (
+    "SELECT goal_type_id, CAST(count(*) FILTER (WHERE status_id = 2) AS BIGINT) AS won,"
+    " CAST(count(*) FILTER (WHERE status_id = 1) AS BIGINT) AS lost,"
+    " CAST(count(*) FILTER (WHERE status_id = 3) AS BIGINT) AS ongoing,"
+    " CASE WHEN count(*) FILTER (WHERE status_id IN (1, 2)) > 0 THEN"
+    " CAST(count(*) FILTER (WHERE status_id = 2) AS DOUBLE) / count(*) FILTER (WHERE status_id IN (1, 2)) END AS win_rate"
+    " FROM goals GROUP BY goal_type_id"
+)
+
+WIN_RATE_BY_PLAN = _with(*_CG) + (
+    "SELECT coalesce(lower(premium_plan), 'free') AS plan, CAST(count(*) FILTER (WHERE completion_status = 1) AS BIGINT) AS won,"
+    " CAST(count(*) FILTER (WHERE completion_status = 0) AS BIGINT) AS lost,"
+    " CAST(count(*) FILTER (WHERE completion_status = 2) AS BIGINT) AS ongoing,"
+    " CASE WHEN count(*) FILTER (WHERE completion_status IN (0, 1)) > 0 THEN"
+    " CAST(count(*) FILTER (WHERE completion_status = 1) AS DOUBLE) / count(*) FILTER (WHERE completion_status IN (0, 1)) END AS win_rate"
+    " FROM clean_goals GROUP BY 1"
+)
+
+DERAILMENTS_BY_MONTH = _with(*_GOALS) + (
+    "SELECT CAST(date_trunc('month', end_date) AS DATE) AS month, CAST(count(*) AS BIGINT) AS derailments,"
+    " CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM goals WHERE status_id = 1 AND end_date IS NOT NULL GROUP BY 1"
+)
+
+PREMIUM_PLAN_SUBSCRIBERS = _with(*_CG) + (
+    ", catalog(plan, monthly_fee) AS (VALUES ('beelite', 8.00), ('planbee', 16.00), ('infinibee', 8.00),"
+    " ('beeplus', 16.00), ('beemium', 32.00), ('free', 0.00))"
+    ", held AS (SELECT coalesce(lower(premium_plan), 'free') AS plan, count(DISTINCT user_id) AS users FROM clean_goals GROUP BY 1)"
+    " SELECT c.plan, CAST(coalesce(h.users, 0) AS BIGINT) AS users, CAST(c.monthly_fee AS DECIMAL(10,2)) AS monthly_fee"
+    " FROM catalog c LEFT JOIN held h USING (plan)"
+)
+
+TRACKING_METHOD_SHARE = _with(*_GOALS) + (
+    ", m AS (SELECT coalesce(i.name, 'manual') AS method FROM goals g LEFT JOIN integrations i ON g.autodata_id = i.id)"
+    " SELECT method, CAST(count(*) AS BIGINT) AS goals, count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM m) AS share FROM m GROUP BY 1"
+)
+
+DATAPOINT_ENTRY_HOURS = _with(*_CD) + (
+    "SELECT data_source, CAST(hour(logged_at) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n"
+    " FROM clean_datapoints WHERE logged_at IS NOT NULL GROUP BY ALL"
+)
+
+MONTHLY_ACTIVE_USERS = _with(*_DP) + (
+    "SELECT CAST(date_trunc('month', logged_at) AS DATE) AS month, CAST(count(DISTINCT user_id) AS BIGINT) AS active_users,"
+    " CAST(count(*) AS BIGINT) AS datapoints FROM dp WHERE logged_at IS NOT NULL GROUP BY 1"
+)
+
+MONTHLY_COHORT_RETENTION = _with(*_CG, STAGED_DATAPOINTS, CLEAN_DATAPOINTS, DATAPOINT_ROWS) + (
+    ", cohorts AS (SELECT user_id, CAST(date_trunc('month', min(created_at)) AS DATE) AS cohort_month"
+    " FROM clean_goals WHERE created_at IS NOT NULL GROUP BY user_id)"
+    ", sizes AS (SELECT cohort_month, count(*) AS cohort_users FROM cohorts GROUP BY 1)"
+    ", active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', logged_at) AS DATE) AS activity_month FROM dp WHERE logged_at IS NOT NULL)"
+    " SELECT c.cohort_month, a.activity_month,"
+    " CAST((year(a.activity_month) - year(c.cohort_month)) * 12 + month(a.activity_month) - month(c.cohort_month) AS INTEGER) AS months_since,"
+    " CAST(s.cohort_users AS BIGINT) AS cohort_users, CAST(count(*) AS BIGINT) AS active_users,"
+    " count(*) / CAST(s.cohort_users AS DOUBLE) AS retention"
+    " FROM active a JOIN cohorts c USING (user_id) JOIN sizes s USING (cohort_month)"
+    " WHERE a.activity_month >= c.cohort_month GROUP BY c.cohort_month, a.activity_month, s.cohort_users"
+)
+
+PLEDGE_AMOUNTS_BY_EVENT = _with(*_CP) + (
+    ", e AS (SELECT coalesce(CASE lower(event) "
+    + " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in _EVENTS)
+    + " END, 'none') AS event, CAST(date_trunc('month', logged_at) AS DATE) AS month, new_amount FROM clean_pledges)"
+    " SELECT event, month, CAST(count(*) AS BIGINT) AS pledges, CAST(sum(new_amount) AS DECIMAL(20,2)) AS total_amount,"
+    " CAST(max(new_amount) AS DECIMAL(10,2)) AS max_amount FROM e GROUP BY ALL"
+)
+
+STRAVA_ACTIVITY_MIX = _with(*_CSA) + (
+    "SELECT activity_group, metrics, CAST(count(*) AS BIGINT) AS rows,"
+    " CAST(count(DISTINCT CASE WHEN user_id IS NOT NULL AND goal_id IS NOT NULL AND created_at IS NOT NULL"
+    " THEN (user_id, goal_id, created_at) END) AS BIGINT) AS goals FROM clean_strava GROUP BY ALL"
+)
+
+FITBIT_METRIC_MIX = _with(*_CF) + (
+    "SELECT metrics, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT user_id) AS BIGINT) AS users FROM clean_fitbit GROUP BY ALL"
+)
+
+BACKDATED_ENTRIES = _with(*_CD) + (
+    ", b AS (SELECT data_source, user_id, CAST(CAST(logged_at AS DATE) - entry_date AS INTEGER) AS days_back FROM clean_datapoints"
+    " WHERE logged_at IS NOT NULL AND entry_date IS NOT NULL)"
+    " SELECT data_source, days_back, CAST(count(*) AS BIGINT) AS n, CAST(count(DISTINCT user_id) AS BIGINT) AS users"
+    " FROM b WHERE days_back >= 2 GROUP BY ALL"
+)
+
+GOAL_DATAPOINT_STATS = _with(*_DP) + (
+    "SELECT user_id, goal_id, created_at, CAST(count(*) AS BIGINT) AS n, sum(CAST(value AS DOUBLE)) AS total,"
+    " min(logged_at) AS first_logged, max(logged_at) AS last_logged, CAST(count(DISTINCT entry_date) AS BIGINT) AS entry_days"
+    " FROM dp GROUP BY ALL"
+)
+
+DAILY_GOAL_TOTALS = _with(*_DP) + (
+    "SELECT user_id, goal_id, created_at, entry_date, CAST(count(*) AS BIGINT) AS n, sum(CAST(value AS DOUBLE)) AS total,"
+    " max(value) AS max_value FROM dp WHERE entry_date IS NOT NULL GROUP BY ALL"
+)
+
+_COMPLETE = "user_id IS NOT NULL AND goal_id IS NOT NULL AND created_at IS NOT NULL"
+
+GOAL_CHILDREN_COUNTS = _with(*_GOALS, *_DP, *_CP, *_CS, *_CF, *_CSA) + (
+    f", k AS (SELECT DISTINCT user_id, goal_id, created_at FROM goals WHERE {_COMPLETE})"
+    f", d AS (SELECT user_id, goal_id, created_at, count(*) AS c FROM dp WHERE {_COMPLETE} GROUP BY ALL)"
+    f", p AS (SELECT user_id, goal_id, created_at, count(*) AS c FROM clean_pledges WHERE {_COMPLETE} GROUP BY ALL)"
+    f", s AS (SELECT user_id, goal_id, created_at, count(*) AS c FROM clean_slope WHERE {_COMPLETE} GROUP BY ALL)"
+    f", sa AS (SELECT user_id, goal_id, created_at, count(*) AS c FROM clean_strava WHERE {_COMPLETE} GROUP BY ALL)"
+    f", fa AS (SELECT user_id, goal_id, created_at, count(*) AS c FROM clean_fitbit WHERE {_COMPLETE} GROUP BY ALL)"
+    " SELECT k.user_id, k.goal_id, k.created_at, CAST(coalesce(d.c, 0) AS BIGINT) AS datapoints,"
+    " CAST(coalesce(p.c, 0) AS BIGINT) AS pledges, CAST(coalesce(s.c, 0) AS BIGINT) AS slope_segments,"
+    " CAST(coalesce(sa.c, 0) AS BIGINT) AS strava_rows, CAST(coalesce(fa.c, 0) AS BIGINT) AS fitbit_rows FROM k"
+    " LEFT JOIN d USING (user_id, goal_id, created_at) LEFT JOIN p USING (user_id, goal_id, created_at)"
+    " LEFT JOIN s USING (user_id, goal_id, created_at) LEFT JOIN sa USING (user_id, goal_id, created_at)"
+    " LEFT JOIN fa USING (user_id, goal_id, created_at)"
+)
+
+USER_ENGAGEMENT = _with(*_GOALS, *_DP) + (
+    ", u AS (SELECT DISTINCT user_id FROM clean_goals)"
+    ", g AS (SELECT user_id, count(DISTINCT goal_id) AS goals,"
+    " count(DISTINCT CASE WHEN created_at IS NOT NULL THEN (goal_id, created_at) END) AS versions FROM goals GROUP BY 1)"
+    ", d AS (SELECT user_id, count(*) AS datapoints, count(DISTINCT entry_date) AS active_days, min(logged_at) AS first_logged,"
+    " max(logged_at) AS last_logged FROM dp GROUP BY 1)"
+    " SELECT u.user_id, CAST(coalesce(g.goals, 0) AS BIGINT) AS goals, CAST(coalesce(g.versions, 0) AS BIGINT) AS versions,"
+    " CAST(coalesce(d.datapoints, 0) AS BIGINT) AS datapoints, CAST(coalesce(d.active_days, 0) AS BIGINT) AS active_days,"
+    " d.first_logged, d.last_logged FROM u LEFT JOIN g USING (user_id) LEFT JOIN d USING (user_id)"
+)
+
+FIRST_ENTRY_DELAY = _with(*_GOALS, *_DP) + (
+    f", k AS (SELECT DISTINCT user_id, goal_id, created_at FROM goals WHERE {_COMPLETE})"
+    f", f AS (SELECT user_id, goal_id, created_at, min(logged_at) AS first_logged FROM dp WHERE {_COMPLETE} GROUP BY ALL)"
+    " SELECT k.user_id, k.goal_id, k.created_at, f.first_logged,"
+    " CAST(epoch(f.first_logged) - epoch(k.created_at) AS BIGINT) AS delay_seconds"
+    " FROM k LEFT JOIN f USING (user_id, goal_id, created_at)"
+)
+
+SLOPE_RATE_CHANGES = _with(*_CS) + (
+    "SELECT user_id, goal_id, created_at, CAST(count(*) AS BIGINT) AS segments, min(end_date) AS first_end, max(end_date) AS last_end,"
+    " min(rate) AS min_rate, max(rate) AS max_rate, CAST(count(DISTINCT rate) AS BIGINT) AS distinct_rates FROM clean_slope GROUP BY ALL"
+)
+
+TOP_USERS_BY_DATAPOINTS = _with(*_DP) + (
+    ", c AS (SELECT user_id, count(*) AS datapoints FROM dp GROUP BY 1)"
+    " SELECT CAST(row_number() OVER (ORDER BY datapoints DESC, user_id) AS INTEGER) AS rank, user_id,"
+    " CAST(datapoints AS BIGINT) AS datapoints FROM c ORDER BY datapoints DESC, user_id LIMIT 100"
+)
+
+USER_PLAN_SPANS = _with(*_CG) + (
+    "SELECT user_id, coalesce(lower(premium_plan), 'none') AS plan, min(created_at) AS first_seen, max(created_at) AS last_seen,"
+    " CAST(count(*) AS BIGINT) AS rows FROM clean_goals WHERE created_at IS NOT NULL GROUP BY ALL"
+)
+
+USER_ATTRIBUTE_CONFLICTS = _with(*_CG) + (
+    "SELECT user_id, CAST(count(DISTINCT lower(premium_plan)) AS BIGINT) AS plans,"
+    " CAST(count(DISTINCT has_credit_card) AS BIGINT) AS card_values, CAST(count(*) AS BIGINT) AS rows FROM clean_goals"
+    " GROUP BY user_id HAVING count(DISTINCT lower(premium_plan)) > 1 OR count(DISTINCT has_credit_card) > 1"
+)
+
+GOAL_VERSIONS = _with(*_CG) + (
+    "SELECT user_id, goal_id, CAST(count(DISTINCT created_at) AS BIGINT) AS versions, CAST(count(*) AS BIGINT) AS rows,"
+    " min(created_at) AS first_created, max(created_at) AS last_created, CAST(count(DISTINCT data_source) AS BIGINT) AS feeds"
+    " FROM clean_goals GROUP BY ALL"
+)
+
+GOAL_KEY_VIOLATIONS = _with(*_GOALS) + (
+    "SELECT user_id, goal_id, created_at, CAST(count(*) AS BIGINT) AS n FROM goals GROUP BY ALL"
+    " HAVING count(*) > 1 OR user_id IS NULL OR goal_id IS NULL OR created_at IS NULL"
+)
+
+
+def _orphans(name: str, source: str) -> str:
+    return (
+        f"SELECT '{name}' AS child_table, c.user_id, c.goal_id, c.created_at, CAST(count(*) AS BIGINT) AS n FROM {source} c"
+        " WHERE c.user_id IS NOT NULL AND c.goal_id IS NOT NULL AND c.created_at IS NOT NULL AND NOT EXISTS"
+        " (SELECT 1 FROM goals g WHERE g.user_id = c.user_id AND g.goal_id = c.goal_id AND g.created_at = c.created_at)"
+        " GROUP BY ALL"
+    )
+
+
+CHILD_GOAL_ORPHANS = _with(*_GOALS, *_DP, *_CP, *_CS, *_CF, *_CSA) + " UNION ALL ".join(
+    [
+        _orphans("datapoints", "dp"),
+        _orphans("pledges", "clean_pledges"),
+        _orphans("slope_history", "clean_slope"),
+        _orphans("strava_autodata", "clean_strava"),
+        _orphans("fitbit_autodata", "clean_fitbit"),
+    ]
+)
+
+LABEL_VOCABULARY_VIOLATIONS = _with(*_CG, *_CP, *_CF, *_CSA) + " UNION ALL ".join(
+    [
+        f"SELECT '{name}' AS column_name, {col} AS label, CAST(count(*) AS BIGINT) AS n FROM {src}"
+        f" WHERE {col} IS NOT NULL AND lower({col}) NOT IN ({', '.join(repr(v.lower()) for v in vocab)}) GROUP BY ALL"
+        for name, col, src, vocab in [
+            ("premium_plan", "premium_plan", "clean_goals", _PLANS),
+            ("goal_type", "goal_type", "clean_goals", _GOAL_TYPES),
+            ("event", "event", "clean_pledges", _EVENTS),
+            ("strava_metric", "metrics", "clean_strava", _STRAVA_METRICS),
+            ("fitbit_metric", "metrics", "clean_fitbit", _FITBIT_METRICS),
+        ]
+    ]
+    + [
+        "SELECT 'activity_type' AS column_name, activity_type AS label, CAST(count(*) AS BIGINT) AS n FROM clean_strava"
+        " WHERE activity_type IS NOT NULL AND activity_group IS NULL GROUP BY ALL"
+    ]
+)
+
+BUILD_AUTODATA_INTEGRATIONS = _with(*_CG, INTEGRATIONS) + "SELECT id, name FROM integrations"
+
+BUILD_GOALS = _with(*_GOALS) + "SELECT * FROM goals"
+
+STAGE_GOAL_FEEDS = _with(*_G) + "SELECT * FROM staged_goals"
+STAGE_DATAPOINT_FEEDS = _with(STAGED_DATAPOINTS) + "SELECT * FROM staged_datapoints"
+CLEAN_GOALS_SQL = _with(*_CG) + "SELECT * FROM clean_goals"
+CLEAN_DATAPOINTS_SQL = _with(*_CD) + "SELECT * FROM clean_datapoints"
+CLEAN_PLEDGES_SQL = _with(*_CP) + "SELECT * FROM clean_pledges"
+CLEAN_SLOPE_HISTORY_SQL = _with(*_CS) + "SELECT * FROM clean_slope"
+CLEAN_FITBIT_SQL = _with(*_CF) + "SELECT * FROM clean_fitbit"
+CLEAN_STRAVA_SQL = _with(*_CSA) + "SELECT * FROM clean_strava"
+STREAM_DATAPOINT_DEDUP = _with(STAGED_DATAPOINTS) + "SELECT DISTINCT * FROM staged_datapoints"
+
+AUDIT_STAGING = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) AS rows"
+    for name, sql in [
+        ("goal_duplicates", GOAL_DUPLICATES),
+        ("datapoint_duplicates", DATAPOINT_DUPLICATES),
+        ("pledge_duplicates", PLEDGE_DUPLICATES),
+        ("fitbit_duplicates", FITBIT_DUPLICATES),
+        ("strava_duplicates", STRAVA_DUPLICATES),
+        ("slope_history_duplicates", SLOPE_HISTORY_DUPLICATES),
+        ("plan_conflicts", PLAN_CONFLICTS),
+    ]
+)
+
+
 def reference_sql() -> dict[str, str]:
-    return {}
+    """Job name -> DuckDB SQL returning the same rows."""
+    return {
+        "stage_goal_feeds": STAGE_GOAL_FEEDS,
+        "stage_datapoint_feeds": STAGE_DATAPOINT_FEEDS,
+        "clean_goals": CLEAN_GOALS_SQL,
+        "clean_datapoints": CLEAN_DATAPOINTS_SQL,
+        "clean_pledges": CLEAN_PLEDGES_SQL,
+        "clean_slope_history": CLEAN_SLOPE_HISTORY_SQL,
+        "clean_fitbit_autodata": CLEAN_FITBIT_SQL,
+        "clean_strava_autodata": CLEAN_STRAVA_SQL,
+        "goal_duplicates": GOAL_DUPLICATES,
+        "datapoint_duplicates": DATAPOINT_DUPLICATES,
+        "pledge_duplicates": PLEDGE_DUPLICATES,
+        "fitbit_duplicates": FITBIT_DUPLICATES,
+        "strava_duplicates": STRAVA_DUPLICATES,
+        "slope_history_duplicates": SLOPE_HISTORY_DUPLICATES,
+        "plan_conflicts": PLAN_CONFLICTS,
+        "plan_conflict_counts": PLAN_CONFLICT_COUNTS,
+        "audit_staging": AUDIT_STAGING,
+        "cleaned_goal_key_duplicates": CLEANED_GOAL_KEY_DUPLICATES,
+        "raw_repeat_profile": RAW_REPEAT_PROFILE,
+        "null_marker_profile": NULL_MARKER_PROFILE,
+        "timestamp_format_profile": TIMESTAMP_FORMAT_PROFILE,
+        "activity_type_mapping": ACTIVITY_TYPE_MAPPING,
+        "build_autodata_integrations": BUILD_AUTODATA_INTEGRATIONS,
+        "build_goals": BUILD_GOALS,
+        "goal_key_violations": GOAL_KEY_VIOLATIONS,
+        "child_goal_orphans": CHILD_GOAL_ORPHANS,
+        "label_vocabulary_violations": LABEL_VOCABULARY_VIOLATIONS,
+        "user_attribute_conflicts": USER_ATTRIBUTE_CONFLICTS,
+        "goal_success_rate_by_type": GOAL_SUCCESS_RATE_BY_TYPE,
+        "win_rate_by_plan": WIN_RATE_BY_PLAN,
+        "derailments_by_month": DERAILMENTS_BY_MONTH,
+        "premium_plan_subscribers": PREMIUM_PLAN_SUBSCRIBERS,
+        "tracking_method_share": TRACKING_METHOD_SHARE,
+        "datapoint_entry_hours": DATAPOINT_ENTRY_HOURS,
+        "monthly_active_users": MONTHLY_ACTIVE_USERS,
+        "monthly_cohort_retention": MONTHLY_COHORT_RETENTION,
+        "pledge_amounts_by_event": PLEDGE_AMOUNTS_BY_EVENT,
+        "strava_activity_mix": STRAVA_ACTIVITY_MIX,
+        "fitbit_metric_mix": FITBIT_METRIC_MIX,
+        "backdated_entries": BACKDATED_ENTRIES,
+        "goal_children_counts": GOAL_CHILDREN_COUNTS,
+        "goal_datapoint_stats": GOAL_DATAPOINT_STATS,
+        "daily_goal_totals": DAILY_GOAL_TOTALS,
+        "user_engagement": USER_ENGAGEMENT,
+        "first_entry_delay": FIRST_ENTRY_DELAY,
+        "slope_rate_changes": SLOPE_RATE_CHANGES,
+        "top_users_by_datapoints": TOP_USERS_BY_DATAPOINTS,
+        "user_plan_spans": USER_PLAN_SPANS,
+        "goal_versions": GOAL_VERSIONS,
+        "stream_clean_datapoints": CLEAN_DATAPOINTS_SQL,
+        "stream_datapoint_dedup": STREAM_DATAPOINT_DEDUP,
+        "stream_daily_goal_totals": DAILY_GOAL_TOTALS,
+    }

@@ -6,11 +6,18 @@ own declared schema and the staging schema is applied by position.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, FloatType, IntegerType, StringType, StructField, StructType
 
+_TYPES = {"string": StringType(), "double": DoubleType(), "float": FloatType(), "int": IntegerType()}
 
-def _schema(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
+
+def _schema(columns: str) -> StructType:
+    """``"name type, name type"`` to a schema of nullable fields (built without a session)."""
+    fields = []
+    for item in columns.split(","):
+        name, kind = item.split()
+        fields.append(StructField(name, _TYPES[kind], True))
+    return StructType(fields)
 
 
 # Raw exports, one schema per file, in column order.

@@ -10,6 +10,8 @@ again (or use a processing-time trigger) to keep up with new files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,30 @@ from tablewright.sources.storage import TableLog
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _feed_stream(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None) -> DataFrame:
+    """A stream over a feed location: a folder that receives files, or one exported file.
+
+    A single local file is watched through its folder, filtered to its name,
+    since file streams list folders.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    local = location[len("file:"):] if location.startswith("file:") else location
+    if "://" not in local and os.path.isfile(local):
+        folder, name = os.path.split(local)
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(location)
+
+
 def staged_datapoint_stream(
     spark: SparkSession, exports: GoalExports, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The three datapoint feeds as one stream, staged by position and tagged with the feed."""
     feeds = []
     for feed, table in DATAPOINT_FEEDS:
-        reader = spark.readStream.schema(RAW_SCHEMAS[table])
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        feeds.append((feed, stage_table(reader.parquet(exports.location(table)), STAGED_DATAPOINTS)))
+        stream = _feed_stream(spark, exports.location(table), RAW_SCHEMAS[table], max_files_per_trigger)
+        feeds.append((feed, stage_table(stream, STAGED_DATAPOINTS)))
     return union_sources(feeds)
 
 
