@@ -194,7 +194,8 @@ def goal_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def child_goal_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _lazy(spark, source_dir)
+    """Child rows whose goal key matches no goal version, per child table."""
+    wh = _stored(spark, source_dir)
     children = {
         "datapoints": wh.datapoint_rows,
         "pledges": wh.pledge_rows,
@@ -206,7 +207,8 @@ def child_goal_orphans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _lazy(spark, source_dir)
+    """Child values of the sixteen single-column foreign keys with no parent row."""
+    wh = _stored(spark, source_dir)
     tables = wh.normalized_rows()
     return W.single_column_key_violations(tables)
 

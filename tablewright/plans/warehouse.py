@@ -19,7 +19,7 @@ from tablewright.plans import normalize as N
 from tablewright.plans.context import GoalRun
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.vocabularies import seed_vocabularies
-from tablewright.session import new_run_dir
+from tablewright.session import Workspace, new_run_dir
 from tablewright.sources.storage import TableLog, read_published
 
 
@@ -228,12 +228,12 @@ def build_warehouse(
         published = read_published(spark, target)
         return key_checks(published), published
     run_dir = log.new_data_path("run")
-    wh = Warehouse(spark, source_dir, store=True)
-    written = {}
-    for name, df in wh.normalized().items():
-        path = f"{run_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = spark.read.parquet(path)
+    # Every table is written once, straight into the uncommitted run folder.
+    wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=run_dir))
+    built = wh.normalized()
+    written = {
+        name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in built.items()
+    }
     checks = key_checks(written).collect()
     failing = [r for r in checks if r["violations"] > 0]
     if strict and failing:
