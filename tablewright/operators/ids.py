@@ -6,7 +6,8 @@ partial, map-side aggregate, so a hot group of copies never travels whole), the
 distinct rows are spread over hash buckets of bounded size, numbered inside each
 bucket in a total order, and shifted by the bucket's offset. Bucket sizes are a
 bounded summary (at most ``MAX_BUCKETS`` rows) collected to the driver to build
-the offsets. Each distinct row then expands back to its copies.
+the offsets. Each distinct row then expands back to its copies; a row with
+more copies than one chunk is expanded by many tasks.
 
 ``expand_counts`` turns a count column back into that many rows in chunks, so a
 group of a billion copies is generated by many tasks, never as one array.
@@ -20,11 +21,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per bucket aimed at when numbering; a bucket is sorted by one task.
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 1 << 16
+# Rows per bucket aimed at when numbering; a bucket is sorted by one task. The
+# bucket sizes (at most MAX_BUCKETS small rows) are the only data collected.
+ROWS_PER_BUCKET = 500_000
+MAX_BUCKETS = 1 << 20
+# Enough buckets to keep every core busy on small tables; a constant, so the
+# ids never depend on the cluster's size or settings.
+MIN_BUCKETS = 256
 # Copies generated per chunk when a count is expanded back into rows.
-CHUNK = 100_000
+CHUNK = 1_000_000
 # A dimension this small is numbered by one task; larger ones use a range sort.
 SMALL_DIMENSION = 200_000
 
@@ -59,7 +64,7 @@ def expand_counts(
 
 
 def _bucket_count(rows: int, rows_per_bucket: int) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
+    return max(min(MIN_BUCKETS, rows), min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
 
 
 def assign_ids(
@@ -82,19 +87,19 @@ def assign_ids(
     if rows == 0:
         return df.select(F.lit(None).cast("long").alias(name), *cols).limit(0)
     buckets = _bucket_count(rows, rows_per_bucket)
-    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets)).alias("_bucket")
-    grouped = df.groupBy(bucket, *cols).agg(F.count(F.lit(1)).alias("_copies"))
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(buckets))
+    keyed = df.withColumn("_bucket", bucket)
 
-    sizes = grouped.groupBy("_bucket").agg(
-        F.sum("_copies").alias("_size"), F.max("_copies").alias("_largest")
-    ).collect()
+    # Bucket sizes: a one-column partial count, at most MAX_BUCKETS rows.
+    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size")).collect()
     offsets, running, largest = [], start, 0
     for row in sorted(sizes, key=lambda r: r["_bucket"]):
         offsets.append((row["_bucket"], running))
         running += row["_size"]
-        largest = max(largest, row["_largest"])
+        largest = max(largest, row["_size"])
     offset_df = spark.createDataFrame(offsets, "_bucket long, _offset long")
 
+    grouped = keyed.groupBy("_bucket", *cols).agg(F.count(F.lit(1)).alias("_copies"))
     order = [F.col(c).asc_nulls_first() for c in cols]
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
@@ -103,9 +108,15 @@ def assign_ids(
         F.broadcast(offset_df), "_bucket"
     )
     first = F.col("_offset") + F.col("_end") - F.col("_copies") + 1
-    spread = ["_bucket", *cols] if largest > chunk else None
-    out = expand_counts(numbered, "_copies", name, first, spread_by=spread, chunk=chunk)
-    return out.select(F.col(name), *cols)
+    if largest <= chunk:
+        # No bucket, hence no group of copies, exceeds one chunk.
+        return expand_counts(numbered, "_copies", name, first, chunk=chunk).select(F.col(name), *cols)
+    # Groups of more than one chunk of copies are expanded by many tasks.
+    cold = expand_counts(numbered.where(F.col("_copies") <= chunk), "_copies", name, first, chunk=chunk)
+    hot = expand_counts(
+        numbered.where(F.col("_copies") > chunk), "_copies", name, first, spread_by=["_bucket", *cols], chunk=chunk
+    )
+    return cold.unionByName(hot).select(F.col(name), *cols)
 
 
 def rank_ids(df: DataFrame, order: Sequence[Column], name: str = "id", small: int = SMALL_DIMENSION) -> DataFrame:
