@@ -41,6 +41,11 @@ def foreign_key_violations(
     return counted.join(parent_keys, child_cols, "left_anti")
 
 
+def composite_key_violations(child: DataFrame, parent: DataFrame, on: Sequence[str], count: str = "n") -> DataFrame:
+    """:func:`foreign_key_violations` on a multi-column key; a reference with any NULL part is exempt."""
+    return foreign_key_violations(child, parent, list(on), count)
+
+
 def type_violations(
     df: DataFrame,
     widths: Mapping[str, int],

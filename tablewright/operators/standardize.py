@@ -1,0 +1,81 @@
+"""Whole-table standardization jobs over a list of columns.
+
+Each is one ``withColumns`` over the column expressions of
+:mod:`tablewright.functions.standardize`, so any number of them collapse into
+a single projection with no shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from tablewright.functions import standardize as S
+
+
+def flags_to_boolean(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``TRUE`` in any case becomes true; everything else, NULL and blank included, false."""
+    return df.withColumns({c: S.flag_to_boolean(c) for c in columns})
+
+
+def encode_cases(df: DataFrame, column: str, codes: Mapping[str, int], default: int) -> DataFrame:
+    """Labels (ignoring case) to integer codes; other values and NULL get ``default``."""
+    return df.withColumn(column, S.encode_cases(column, codes, default))
+
+
+def shift_codes(df: DataFrame, column: str, by: int) -> DataFrame:
+    return df.withColumn(column, S.shift_codes(column, by))
+
+
+def blank_to_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: S.blank_to_null(c) for c in columns})
+
+
+def sentinel_to_null(df: DataFrame, markers: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Per column, whole-value missing markers become NULL."""
+    return df.withColumns({c: S.markers_to_null(c, m) for c, m in markers.items()})
+
+
+def recode_values(df: DataFrame, column: str, aliases: Mapping[str, str]) -> DataFrame:
+    return df.withColumn(column, S.recode_values(column, aliases))
+
+
+def snake_case_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: S.snake_case(c) for c in columns})
+
+
+def classify_values(df: DataFrame, column: str, taxonomy: Mapping[str, Iterable[str]], into: str) -> DataFrame:
+    """Add ``into`` holding each value's group; unlisted values and NULL give NULL."""
+    return df.withColumn(into, S.classify_values(column, taxonomy))
+
+
+def offset_timestamps_to_utc(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Offset text to UTC ``timestamp_ntz`` using each row's own offset."""
+    return df.withColumns({c: S.offset_text_to_utc(c) for c in columns})
+
+
+def mixed_timestamps_to_utc(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Like :func:`offset_timestamps_to_utc`, also accepting a fraction of a second, which is dropped."""
+    return df.withColumns({c: S.offset_text_to_utc(c, allow_fraction=True) for c in columns})
+
+
+def zulu_to_timestamp(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: S.zulu_text_to_timestamp(c) for c in columns})
+
+
+def epoch_to_timestamp(df: DataFrame, columns: Sequence[str], markers: Sequence[str] = ()) -> DataFrame:
+    return df.withColumns({c: S.epoch_text_to_timestamp(c, markers) for c in columns})
+
+
+def text_to_date(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.withColumns({c: S.text_to_date(c) for c in columns})
+
+
+def text_to_money(df: DataFrame, columns: Sequence[str], markers: Sequence[str] = ("-",)) -> DataFrame:
+    return df.withColumns({c: S.text_to_money(c, markers) for c in columns})
+
+
+def text_to_float(df: DataFrame, columns: Sequence[str], markers: Sequence[str] = ("-",)) -> DataFrame:
+    return df.withColumns({c: S.text_to_float(c, markers) for c in columns})
+

@@ -147,3 +147,22 @@ def test_change_and_drop_columns(spark):
     assert moved.columns == ["a", "c2", "b"] and dict(moved.dtypes)["c2"] == "bigint"
     with pytest.raises(ValueError):
         drop_columns(df, ["nope"])
+
+
+def test_table_level_standardization(spark):
+    from tablewright.operators import standardize as T
+
+    df = spark.createDataFrame(
+        [("TRUE", "", "2019-01-01T22:30:00-05:00", "2019-12-31T23:59:59.987-08:00", "-", "StandUpPaddling")],
+        "flag string, plan string, created string, ended string, amount string, activity string",
+    )
+    out = T.flags_to_boolean(df, ["flag"])
+    out = T.blank_to_null(out, ["plan"])
+    out = T.offset_timestamps_to_utc(out, ["created"])
+    out = T.mixed_timestamps_to_utc(out, ["ended"])
+    out = T.text_to_money(out, ["amount"])
+    out = T.snake_case_values(out, ["activity"])
+    row = out.first()
+    assert row.flag is True and row.plan is None and row.amount is None
+    assert str(row.created) == "2019-01-02 03:30:00" and str(row.ended) == "2020-01-01 07:59:59"
+    assert row.activity == "stand_up_paddling"
