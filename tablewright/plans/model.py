@@ -52,21 +52,25 @@ def _encoded(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(0)).cast("double") for c in CATEGORICAL})
 
 
-def goal_outcome_scores(wh: Warehouse, folds: int = 5, seed: int = 7) -> DataFrame:
-    """``lost`` and an out-of-fold ``p_lost`` for every finished goal version."""
-    data = _encoded(finished_goal_features(wh))
+def goal_outcome_scores(wh: Warehouse, folds: int = 3, seed: int = 7) -> DataFrame:
+    """``lost`` and an out-of-fold ``p_lost`` for every finished goal version.
+
+    The feature encoding (one-hot vocabularies) never reads the label, so it
+    is fitted once on all rows; only the regression is fitted per fold.
+    """
     fold = F.pmod(F.xxhash64(*GK, F.lit(seed)), F.lit(folds))
-    data = data.withColumn("_fold", fold).checkpoint(eager=True)
+    data = _encoded(finished_goal_features(wh)).withColumn("_fold", fold).checkpoint(eager=True)
     encoder = OneHotEncoder(
         inputCols=CATEGORICAL, outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep", dropLast=False
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
-    lr = LogisticRegression(labelCol="lost", featuresCol="features", regParam=0.01, maxIter=50, standardization=True)
+    features = Pipeline(stages=[encoder, assembler]).fit(data).transform(data).select(*GK, "lost", "features", "_fold")
+    lr = LogisticRegression(labelCol="lost", featuresCol="features", regParam=0.01, maxIter=30, standardization=True)
     scored = None
     for k in range(folds):
-        train = data.where(F.col("_fold") != k)
-        test = data.where(F.col("_fold") == k)
-        model = Pipeline(stages=[encoder, assembler, lr]).fit(train)
-        part = model.transform(test).select(*GK, "lost", vector_to_array("probability")[1].alias("p_lost"))
+        model = lr.fit(features.where(F.col("_fold") != k))
+        part = model.transform(features.where(F.col("_fold") == k)).select(
+            *GK, "lost", vector_to_array("probability")[1].alias("p_lost")
+        )
         scored = part if scored is None else scored.unionByName(part)
     return scored

@@ -9,6 +9,7 @@ commit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -112,6 +113,23 @@ class Warehouse(GoalRun):
         tables.update(self.vocab)
         return tables
 
+    def build_all(self, threads: int = 4) -> None:
+        """Build every table, submitting independent tables as concurrent Spark jobs.
+
+        Tables are built in waves so that each wave only reads tables of
+        earlier waves; within a wave, jobs run side by side and fill the slots
+        that a single job's last tasks leave idle.
+        """
+        waves = [
+            ["clean_goals", "clean_datapoints", "clean_pledges", "clean_slope_history", "clean_fitbit", "clean_strava"],
+            ["autodata_integrations", "users", "activities", "datapoints", "pledges", "slope_history", "fitbit_autodata"],
+            ["goals", "strava_autodata"],
+        ]
+        self.vocab
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for wave in waves:
+                list(pool.map(lambda name: getattr(self, name), wave))
+
     def normalized(self) -> dict[str, DataFrame]:
         """All seventeen tables of the model, by name."""
         tables = {
@@ -230,6 +248,7 @@ def build_warehouse(
     run_dir = log.new_data_path("run")
     # Every table is written once, straight into the uncommitted run folder.
     wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=run_dir))
+    wh.build_all()
     built = wh.normalized()
     written = {
         name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in built.items()

@@ -176,3 +176,16 @@ def test_approximate_jobs_within_stated_error(spark):
             below = sum(x < v for x in feed) / n
             upto = sum(x <= v for x in feed) / n
             assert below - 0.01 <= q <= upto + 0.01
+
+
+@pytest.mark.parametrize("job", ["clean_goals", "clean_pledges", "clean_slope_history", "monthly_active_users"])
+def test_jobs_ignore_session_time_zone(spark, job):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            results.append(_rows(getattr(queries, job)(spark, data_dir(SMALL))))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
