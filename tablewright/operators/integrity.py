@@ -59,23 +59,30 @@ def type_violations(
     (column, value, problem) with the number of rows carrying it; the checks
     run in one pass and the failures are exploded before a partial aggregate.
     """
-    problems = []
+    problems, flagged = [], []
     for c, w in widths.items():
+        bad = F.length(F.col(c)) > F.lit(w)
+        flagged.append(bad)
         problems.append(
             F.when(
-                F.length(F.col(c)) > F.lit(w),
+                bad,
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value"), F.lit("too_wide").alias("problem")),
             )
         )
     for c, (parsed, exempt) in parsers.items():
         bad = F.col(c).isNotNull() & ~F.coalesce(exempt, F.lit(False)) & parsed.isNull()
+        flagged.append(bad)
         problems.append(
             F.when(
                 bad,
                 F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("bad_value"), F.lit("unparseable").alias("problem")),
             )
         )
-    found = df.select(F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("p"))
+    # Only rows with at least one problem build the array of problems.
+    any_bad = F.lit(False)
+    for bad in flagged:
+        any_bad = any_bad | F.coalesce(bad, F.lit(False))
+    found = df.where(any_bad).select(F.explode(F.filter(F.array(*problems), lambda x: x.isNotNull())).alias("p"))
     return (
         found.groupBy(F.col("p.column_name").alias("column_name"), F.col("p.bad_value").alias("bad_value"), F.col("p.problem").alias("problem"))
         .agg(F.count(F.lit(1)).alias("n"))
