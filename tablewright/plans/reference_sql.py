@@ -564,6 +564,94 @@ AUDIT_STAGING = " UNION ALL ".join(
 )
 
 
+def _too_wide(entity: str, source: str, widths: dict[str, int]) -> list[str]:
+    return [
+        f"SELECT '{entity}' AS entity, '{c}' AS column_name, {c} AS bad_value, 'too_wide' AS problem,"
+        f" CAST(count(*) AS BIGINT) AS n FROM {source} WHERE length({c}) > {w} GROUP BY {c}"
+        for c, w in widths.items()
+    ]
+
+
+def _unparseable(entity: str, source: str, parsers: dict[str, tuple[str, str]]) -> list[str]:
+    return [
+        f"SELECT '{entity}' AS entity, '{c}' AS column_name, {c} AS bad_value, 'unparseable' AS problem,"
+        f" CAST(count(*) AS BIGINT) AS n FROM {source} WHERE {c} IS NOT NULL AND NOT ({exempt}) AND {parsed} IS NULL GROUP BY {c}"
+        for c, (parsed, exempt) in parsers.items()
+    ]
+
+
+def _child_widths(columns: list[str]) -> dict[str, int]:
+    return {c: 64 if c in ("user_id", "goal_id") else 50 for c in columns}
+
+
+_GOAL_TEXT = [c for c in _MAIN_GOAL if c not in ("slope", "respite_days")]
+
+RAW_TYPE_VIOLATIONS = _with(STAGED_GOALS, STAGED_DATAPOINTS, STAGED_PLEDGES, STAGED_SLOPE, STAGED_FITBIT, STAGED_STRAVA) + " UNION ALL ".join(
+    _too_wide(
+        "goals", "staged_goals",
+        {c: 50 if c in ("end_state", "is_archived", "goal_type", "has_no_excuses") else 255 for c in _GOAL_TEXT},
+    )
+    + _unparseable(
+        "goals", "staged_goals",
+        {
+            "created_at": (utc("created_at"), "false"),
+            "end_date": (utc("end_date", fraction=True), "end_date = ''"),
+            "target_date": (utc("target_date"), "false"),
+            "updated_at": (utc("updated_at"), "false"),
+        },
+    )
+    + _too_wide("datapoints", "staged_datapoints", _child_widths(["user_id", "goal_id", "created_at", "logged_at", "entry_date", "data_source"]))
+    + _unparseable(
+        "datapoints", "staged_datapoints",
+        {
+            "created_at": (utc("created_at"), "false"),
+            "logged_at": (zulu("logged_at"), "logged_at = ''"),
+            "entry_date": (day("entry_date"), "entry_date = ''"),
+        },
+    )
+    + _too_wide("pledges", "staged_pledges", _child_widths(["user_id", "goal_id", "created_at", "logged_at", "new_amount", "event", "data_source"]))
+    + _unparseable(
+        "pledges", "staged_pledges",
+        {
+            "created_at": (utc("created_at"), "false"),
+            "logged_at": (epoch("logged_at"), "logged_at = '-'"),
+            "new_amount": (money("new_amount"), "new_amount = '-'"),
+        },
+    )
+    + _too_wide("slope_history", "staged_slope", _child_widths(["user_id", "goal_id", "created_at", "end_date", "value", "rate", "data_source"]))
+    + _unparseable(
+        "slope_history", "staged_slope",
+        {
+            "created_at": (utc("created_at"), "false"),
+            "end_date": (epoch("end_date", ("-", "61200")), "end_date IN ('-', '61200')"),
+            "value": (number("value"), "value = '-'"),
+            "rate": (number("rate"), "rate = '-'"),
+        },
+    )
+    + _too_wide("fitbit_autodata", "staged_fitbit", _child_widths(["user_id", "goal_id", "created_at", "metrics"]))
+    + _unparseable("fitbit_autodata", "staged_fitbit", {"created_at": (utc("created_at"), "false")})
+    + _too_wide("strava_autodata", "staged_strava", _child_widths(["user_id", "goal_id", "created_at", "metrics", "activity_type"]))
+    + _unparseable("strava_autodata", "staged_strava", {"created_at": (utc("created_at"), "false")})
+)
+
+DERAILMENT_REVENUE = _with(*_CG, *_CP) + (
+    f", lost AS (SELECT user_id, goal_id, created_at, end_date, coalesce(lower(premium_plan), 'free') AS plan FROM clean_goals"
+    f" WHERE completion_status = 0 AND end_date IS NOT NULL AND {_COMPLETE})"
+    ", keys AS (SELECT DISTINCT user_id, goal_id, created_at, end_date FROM lost)"
+    f", p AS (SELECT user_id, goal_id, created_at, logged_at, new_amount FROM clean_pledges"
+    f" WHERE new_amount IS NOT NULL AND logged_at IS NOT NULL AND {_COMPLETE})"
+    ", before AS (SELECT k.*, p.logged_at, p.new_amount FROM keys k JOIN p USING (user_id, goal_id, created_at) WHERE p.logged_at <= k.end_date)"
+    ", latest AS (SELECT user_id, goal_id, created_at, end_date, max(logged_at) AS last_at FROM before GROUP BY ALL)"
+    ", priced AS (SELECT b.user_id, b.goal_id, b.created_at, b.end_date, max(b.new_amount) AS charge FROM before b"
+    " JOIN latest l ON b.user_id = l.user_id AND b.goal_id = l.goal_id AND b.created_at = l.created_at"
+    " AND b.end_date = l.end_date AND b.logged_at = l.last_at GROUP BY ALL)"
+    " SELECT CAST(date_trunc('month', l.end_date) AS DATE) AS month, l.plan, CAST(count(*) AS BIGINT) AS derailments,"
+    " CAST(count(*) FILTER (WHERE p.charge IS NULL) AS BIGINT) AS unpriced,"
+    " CAST(coalesce(sum(p.charge), 0) AS DECIMAL(20,2)) AS revenue"
+    " FROM lost l LEFT JOIN priced p USING (user_id, goal_id, created_at, end_date) GROUP BY 1, 2"
+)
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return {
@@ -589,6 +677,8 @@ def reference_sql() -> dict[str, str]:
         "null_marker_profile": NULL_MARKER_PROFILE,
         "timestamp_format_profile": TIMESTAMP_FORMAT_PROFILE,
         "activity_type_mapping": ACTIVITY_TYPE_MAPPING,
+        "raw_type_violations": RAW_TYPE_VIOLATIONS,
+        "derailment_revenue": DERAILMENT_REVENUE,
         "build_autodata_integrations": BUILD_AUTODATA_INTEGRATIONS,
         "build_goals": BUILD_GOALS,
         "goal_key_violations": GOAL_KEY_VIOLATIONS,
