@@ -101,6 +101,13 @@ def stream_datapoint_dedup(
     return spark.read.parquet(f"{target}/table")
 
 
+TOTAL_KEYS = [*GOAL_KEY, "entry_date"]
+
+
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    return keep_first(changes, TOTAL_KEYS, [F.col("_epoch")], latest=True)
+
+
 def read_latest_totals(spark: SparkSession, target: str) -> DataFrame:
     """The totals table: for each goal key and day, the row of the latest committed micro-batch."""
     log = TableLog(spark, f"{target}/totals")
@@ -108,9 +115,24 @@ def read_latest_totals(spark: SparkSession, target: str) -> DataFrame:
     if changes is None:
         schema = "user_id string, goal_id string, created_at timestamp_ntz, entry_date date, n bigint, total double, max_value float"
         return spark.createDataFrame([], schema)
-    keys = [*GOAL_KEY, "entry_date"]
-    latest = keep_first(changes, keys, [F.col("_epoch")], latest=True)
-    return latest.drop("_epoch")
+    return _latest_changes(changes).drop("_epoch")
+
+
+def compact_totals(spark: SparkSession, target: str, batch_id: str) -> bool:
+    """Replace the visible change folders by one folder holding the latest change per key.
+
+    The compacted folder is committed as a new base version, so readers switch
+    to it atomically; later micro-batches append after it as before.
+    """
+    log = TableLog(spark, f"{target}/totals")
+    if log.has_batch(batch_id):
+        return False
+    changes = log.read()
+    if changes is None:
+        return False
+    path = log.new_data_path(batch_id)
+    _latest_changes(changes).write.mode("errorifexists").parquet(path)
+    return log.commit(batch_id, "overwrite", path)
 
 
 def stream_daily_goal_totals(
@@ -119,6 +141,7 @@ def stream_daily_goal_totals(
     target: str | None = None,
     max_files_per_trigger: int | None = None,
     rocksdb: bool = True,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep per goal key and entry day the count, total and largest value as datapoints stream in.
 
@@ -126,7 +149,9 @@ def stream_daily_goal_totals(
     values of the days it touched, however late or back-dated its rows. Those
     changes are appended to a change table, one committed folder per
     micro-batch (a replayed batch is recognized and skipped), and the current
-    totals are the latest change per key.
+    totals are the latest change per key. Every ``compact_every`` micro-batches
+    the change folders are compacted to one, so reads stay proportional to
+    the number of keys rather than to the number of batches.
     """
     if rocksdb:
         _use_rocksdb(spark)
@@ -142,6 +167,8 @@ def stream_daily_goal_totals(
         path = log.new_data_path(batch_id)
         batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists").parquet(path)
         log.commit(batch_id, "append", path)
+        if compact_every and (epoch_id + 1) % compact_every == 0:
+            compact_totals(spark, target, f"compact-{epoch_id}")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write_changes), f"{target}/_checkpoint")
     return read_latest_totals(spark, target)

@@ -189,3 +189,18 @@ def test_jobs_ignore_session_time_zone(spark, job):
         finally:
             spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_streamed_totals_compaction_keeps_results(spark):
+    source = data_dir(SMALL)
+    parts = _split_feeds(spark, source, 4)
+    arriving = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = new_run_dir(spark, "test-compact")
+    _stage_files(parts, arriving, 2)
+    streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, compact_every=2)
+    _stage_files(parts, arriving, 4)
+    final = streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, compact_every=2)
+    log = TableLog(spark, f"{target}/totals")
+    assert any(r["mode"] == "overwrite" for r in log.records())
+    assert len(log.live()) < len(log.records())
+    assert _rows(final) == _rows(queries.daily_goal_totals(spark, source))
