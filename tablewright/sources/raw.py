@@ -13,8 +13,10 @@ def read_raw(
 
     File feeds are read with ``schema`` so types never depend on sampling, and
     the scan stays lazy: Catalyst pushes later filters and column pruning into
-    it. CSV feeds keep empty quoted fields blank rather than NULL by default
-    (an unquoted empty field is still NULL there).
+    it. CSV feeds keep a quoted empty field (``""``) as blank text, while an
+    unquoted empty field is NULL: Spark's default NULL marker for CSV is the
+    empty string, which would turn both into NULL, so the marker is moved to
+    a character that does not occur in exported text.
     """
     if fmt == "table":
         return spark.table(location)
@@ -22,7 +24,7 @@ def read_raw(
         raise ValueError("file feeds need a declared schema")
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("emptyValue", "")
+        reader = reader.option("header", "true").option("nullValue", "\u0000")
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(location)

@@ -166,3 +166,15 @@ def test_table_level_standardization(spark):
     assert row.flag is True and row.plan is None and row.amount is None
     assert str(row.created) == "2019-01-02 03:30:00" and str(row.ended) == "2020-01-01 07:59:59"
     assert row.activity == "stand_up_paddling"
+
+
+def test_csv_feed_keeps_blank_apart_from_null(spark, tmp_path):
+    from pyspark.sql.types import StringType, StructField
+
+    from tablewright.sources.raw import read_raw
+
+    path = tmp_path / "feed.csv"
+    path.write_text('a,b,c\nx,"",\n"",y,z\n')
+    schema = StructType([StructField(c, StringType()) for c in "abc"])
+    rows = [tuple(r) for r in read_raw(spark, str(path), schema, "csv").collect()]
+    assert rows == [("x", "", None), ("", "y", "z")]
