@@ -47,56 +47,69 @@ def clean_goals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned datapoints (UTC parent time, UTC log time, entry date), written as a staging table."""
     return _stored(spark, source_dir).clean_datapoints
 
 
 def clean_pledges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned pledge changes (UTC times, dash markers to NULL, money), written as a staging table."""
     return _stored(spark, source_dir).clean_pledges
 
 
 def clean_slope_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned slope segments (UTC times, two end markers, float value and rate), written as a staging table."""
     return _stored(spark, source_dir).clean_slope_history
 
 
 def clean_fitbit_autodata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitbit integration rows under canonical names with UTC creation time, written as a staging table."""
     return _stored(spark, source_dir).clean_fitbit
 
 
 def clean_strava_autodata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strava integration rows with snake-case activities, merged metric alias and activity group."""
     return _stored(spark, source_dir).clean_strava
 
 
 # -- audits on staged text ---------------------------------------------------
 
 def goal_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal keys (raw text) repeated across the three goal feeds: n-1 numbered surplus rows per key."""
     return audits.goal_duplicates(_lazy(spark, source_dir))
 
 
 def datapoint_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus staged datapoint rows repeating goal, time, value, day and feed."""
     return audits.datapoint_duplicates(_lazy(spark, source_dir))
 
 
 def pledge_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus staged pledge rows repeating goal, time, amount, event and feed."""
     return audits.pledge_duplicates(_lazy(spark, source_dir))
 
 
 def fitbit_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus fitbit integration rows per raw goal key."""
     return audits.fitbit_duplicates(_lazy(spark, source_dir))
 
 
 def strava_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus strava integration rows per raw goal key and activity type."""
     return audits.strava_duplicates(_lazy(spark, source_dir))
 
 
 def slope_history_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surplus slope segment rows repeating goal, end, value, rate and feed."""
     return audits.slope_history_duplicates(_lazy(spark, source_dir))
 
 
 def plan_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every ordered pair of one user's staged goal rows whose plans differ ignoring case."""
     return audits.plan_conflicts(_lazy(spark, source_dir))
 
 
 def plan_conflict_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan-conflict pairs counted per user and plan pair, without listing them."""
     return audits.plan_conflict_counts(_lazy(spark, source_dir))
 
 
@@ -108,32 +121,39 @@ def audit_staging(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_goal_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal keys repeated after UTC conversion, with their raw texts and feeds."""
     return audits.cleaned_goal_key_duplicates(_lazy(spark, source_dir))
 
 
 def raw_repeat_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and distinct rows of each raw export."""
     return audits.raw_repeat_profile(_lazy(spark, source_dir))
 
 
 def null_marker_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, blanks, dashes and epoch markers in every raw text column."""
     return audits.null_marker_profile(_lazy(spark, source_dir))
 
 
 def timestamp_format_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Text shapes of every raw time and date column."""
     return audits.timestamp_format_profile(_lazy(spark, source_dir))
 
 
 def activity_type_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw activity spelling with its snake-case type and group."""
     return audits.activity_type_mapping(_lazy(spark, source_dir))
 
 
 def raw_type_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged values too wide for their column or not convertible to their clean type."""
     return audits.raw_type_violations(_lazy(spark, source_dir))
 
 
 # -- normalized tables -------------------------------------------------------
 
 def build_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The users table: one whole goal row's card flag and plan id per user."""
     return _stored(spark, source_dir).users
 
 
@@ -146,36 +166,43 @@ def build_goals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def build_autodata_integrations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The integration lookup table, most used first."""
     return _stored(spark, source_dir).autodata_integrations
 
 
 def build_activities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The activity lookup table, each type pointing to its group."""
     wh = _stored(spark, source_dir)
     wh.workspace.materialize(wh.vocab["activity_groups"], "activity_groups")
     return wh.activities
 
 
 def build_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The datapoint fact table with dense surrogate ids."""
     return _stored(spark, source_dir).datapoints
 
 
 def build_pledges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The pledge fact table with dense ids and event ids, written with the events table."""
     wh = _stored(spark, source_dir)
     wh.workspace.materialize(wh.vocab["events"], "events")
     return wh.pledges
 
 
 def build_slope_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The slope segment fact table with dense surrogate ids."""
     return _stored(spark, source_dir).slope_history
 
 
 def build_strava_autodata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Strava integration facts with dense ids, activity and metric ids."""
     wh = _stored(spark, source_dir)
     wh.workspace.materialize(wh.vocab["strava_metrics"], "strava_metrics")
     return wh.strava_autodata
 
 
 def build_fitbit_autodata(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fitbit integration facts with dense ids and metric ids."""
     wh = _stored(spark, source_dir)
     wh.workspace.materialize(wh.vocab["fitbit_metrics"], "fitbit_metrics")
     return wh.fitbit_autodata
@@ -190,6 +217,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- key checks --------------------------------------------------------------
 
 def goal_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Goal keys of the goals table that repeat or have a NULL part."""
     return W.goal_key_violations(_lazy(spark, source_dir).goals)
 
 
@@ -214,112 +242,139 @@ def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def label_vocabulary_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned labels that no vocabulary entry matches."""
     return A.label_vocabulary_violations(_lazy(spark, source_dir))
 
 
 def user_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users whose cleaned goal rows disagree on plan or card flag."""
     return A.user_attribute_conflicts(_lazy(spark, source_dir))
 
 
 # -- analyses ----------------------------------------------------------------
 
 def goal_success_rate_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Won, lost and ongoing goal versions and win rate per goal type."""
     return A.goal_success_rate_by_type(_lazy(spark, source_dir))
 
 
 def win_rate_by_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Won, lost and ongoing goal versions and win rate per recorded plan."""
     return A.win_rate_by_plan(_lazy(spark, source_dir))
 
 
 def derailments_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lost goal versions and affected users per month of their end."""
     return A.derailments_by_month(_lazy(spark, source_dir))
 
 
 def derailment_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated derailment charges per month and plan (pledge in force at the end)."""
     return A.derailment_revenue(_lazy(spark, source_dir))
 
 
 def premium_plan_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users per premium plan and free users, with the monthly fee."""
     return A.premium_plan_subscribers(_lazy(spark, source_dir))
 
 
 def tracking_method_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of goal versions per integration or manual entry."""
     return A.tracking_method_share(_lazy(spark, source_dir))
 
 
 def datapoint_entry_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Datapoints per feed and UTC hour of day."""
     return A.datapoint_entry_hours(_lazy(spark, source_dir))
 
 
 def monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users logging data per month."""
     return A.monthly_active_users(_lazy(spark, source_dir))
 
 
 def approx_monthly_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct users logging data per month, estimated with HyperLogLog++."""
     return A.approx_monthly_active_users(_lazy(spark, source_dir))
 
 
 def approx_value_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of values per feed."""
     return A.approx_value_quantiles(_lazy(spark, source_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each first-goal-month cohort still logging data in later months."""
     return A.monthly_cohort_retention(_lazy(spark, source_dir))
 
 
 def pledge_amounts_by_event(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pledge changes, total and largest amount per event and month."""
     return A.pledge_amounts_by_event(_lazy(spark, source_dir))
 
 
 def strava_activity_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and goals per activity group and metric."""
     return A.strava_activity_mix(_lazy(spark, source_dir))
 
 
 def fitbit_metric_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and users per fitbit metric."""
     return A.fitbit_metric_mix(_lazy(spark, source_dir))
 
 
 def backdated_entries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Datapoints entered two or more days before the day they were logged."""
     return A.backdated_entries(_lazy(spark, source_dir))
 
 
 def goal_children_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal key, its rows in each of the five child tables."""
     return A.goal_children_counts(_lazy(spark, source_dir))
 
 
 def goal_datapoint_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal key: datapoints, total value, log span and entry days."""
     return A.goal_datapoint_stats(_lazy(spark, source_dir))
 
 
 def daily_goal_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal key and entry day: rows, total and largest value."""
     return A.daily_goal_totals(_lazy(spark, source_dir).datapoint_rows)
 
 
 def user_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per user: goals, versions, datapoints, active days and logging span."""
     return A.user_engagement(_lazy(spark, source_dir))
 
 
 def first_entry_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seconds from each goal version's creation to its first datapoint."""
     return A.first_entry_delay(_lazy(spark, source_dir))
 
 
 def slope_rate_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal key: path segments, span of segment ends and range of rates."""
     return A.slope_rate_changes(_lazy(spark, source_dir))
 
 
 def top_users_by_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The hundred users with the most datapoints, ranked."""
     return A.top_users_by_datapoints(_lazy(spark, source_dir))
 
 
 def user_plan_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each plan first and last appears on a user's goal versions."""
     return A.user_plan_spans(_lazy(spark, source_dir))
 
 
 def goal_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal: versions, rows, feeds, first and last creation time."""
     return A.goal_versions(_lazy(spark, source_dir))
 
 
 def latest_goal_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The latest version of each goal, as a whole goals-table row."""
     return A.latest_goal_versions(_lazy(spark, source_dir))
 
 
@@ -331,12 +386,15 @@ def goal_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- streams -----------------------------------------------------------------
 
 def stream_clean_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean the datapoint feeds as a stream, appending to a staging table."""
     return streams.stream_clean_datapoints(spark, source_dir)
 
 
 def stream_datapoint_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Drop re-sent datapoints from the feed stream, keeping each distinct row once."""
     return streams.stream_datapoint_dedup(spark, source_dir)
 
 
 def stream_daily_goal_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain daily totals per goal key while datapoints stream in."""
     return streams.stream_daily_goal_totals(spark, source_dir)

@@ -204,3 +204,16 @@ def test_streamed_totals_compaction_keeps_results(spark):
     assert any(r["mode"] == "overwrite" for r in log.records())
     assert len(log.live()) < len(log.records())
     assert _rows(final) == _rows(queries.daily_goal_totals(spark, source))
+
+
+def test_command_line_runs_a_job_and_the_warehouse(spark, tmp_path, capsys):
+    from tablewright.__main__ import main
+
+    assert main(["list"]) == 0
+    assert "monthly_active_users" in capsys.readouterr().out
+    out = tmp_path / "mau"
+    assert main(["run", "monthly_active_users", data_dir(SMALL), "--output", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() > 0
+    target = new_run_dir(spark, "test-cli-warehouse")
+    assert main(["warehouse", data_dir(SMALL), target, "--strict"]) == 2
+    assert TableLog(spark, target).live() == []
