@@ -217,3 +217,29 @@ def test_command_line_runs_a_job_and_the_warehouse(spark, tmp_path, capsys):
     target = new_run_dir(spark, "test-cli-warehouse")
     assert main(["warehouse", data_dir(SMALL), target, "--strict"]) == 2
     assert TableLog(spark, target).live() == []
+
+
+def test_lookups_keep_rows_and_decode_to_known_labels(spark):
+    from tablewright.plans.vocabularies import DATA_SOURCES, GOAL_TYPES
+
+    folder = data_dir(SMALL)
+    clean = queries.clean_goals(spark, folder)
+    goals = queries.build_goals(spark, folder)
+    integrations = queries.build_autodata_integrations(spark, folder)
+    assert goals.count() == clean.count()
+    names = {r.id: r.name.lower() for r in integrations.collect()}
+    known_types = {t.lower() for t in GOAL_TYPES}
+    carried = Counter(
+        (r.user_id, r.goal_id, r.created_at, r.updated_at, r.data_source, r.completion_status + 1) for r in clean.collect()
+    )
+    decoded_rows = Counter(
+        (r.user_id, r.goal_id, r.created_at, r.updated_at, DATA_SOURCES[r.data_source_id - 1], r.status_id)
+        for r in goals.collect()
+    )
+    assert carried == decoded_rows
+    decoded = Counter(GOAL_TYPES[r.goal_type_id - 1] for r in goals.collect() if r.goal_type_id is not None)
+    expected = Counter(r.goal_type.lower() for r in clean.collect() if r.goal_type is not None and r.goal_type.lower() in known_types)
+    assert decoded == expected
+    decoded_sources = Counter(names[r.autodata_id] for r in goals.collect() if r.autodata_id is not None)
+    expected_sources = Counter(r.autodata_source.lower() for r in clean.collect() if r.autodata_source is not None)
+    assert decoded_sources == expected_sources
