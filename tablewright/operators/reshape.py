@@ -90,6 +90,16 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.drop(*columns)
 
 
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """``UNION ALL`` of frames with the same columns, matched by name."""
+    if not frames:
+        raise ValueError("no frames")
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def _require(df: DataFrame, columns) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:

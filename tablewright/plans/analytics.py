@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.duplicates import keep_first
+from tablewright.operators.reshape import union_all
 from tablewright.plans import vocabularies as voc
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.warehouse import Warehouse
@@ -364,10 +365,7 @@ def label_vocabulary_violations(wh: Warehouse) -> DataFrame:
         unmatched(wh.clean_fitbit, "metrics", "fitbit_metric", voc.FITBIT_METRICS),
         ungrouped,
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def latest_goal_versions(wh: Warehouse) -> DataFrame:

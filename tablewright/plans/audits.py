@@ -14,6 +14,7 @@ from tablewright.operators.duplicates import duplicate_rows, goal_report_order,
 from tablewright.operators.integrity import type_violations
 from tablewright.operators.joins import attribute_conflict_counts, attribute_conflicts
 from tablewright.operators.profile import marker_profile, repeat_profile, shape_profile
+from tablewright.operators.reshape import union_all
 from tablewright.plans import cleaning
 from tablewright.plans import schemas as sch
 from tablewright.plans import vocabularies as voc
@@ -113,10 +114,7 @@ def audit_summary(run: GoalRun, reports: dict[str, DataFrame] | None = None) ->
                 F.lit("plan_conflicts").alias("report"), "rows"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def cleaned_goal_key_duplicates(run: GoalRun) -> DataFrame:
@@ -140,20 +138,14 @@ def cleaned_goal_key_duplicates(run: GoalRun) -> DataFrame:
 def raw_repeat_profile(run: GoalRun) -> DataFrame:
     """Rows and distinct rows of each of the ten raw exports."""
     parts = [repeat_profile(run.raw[name], name) for name in sch.RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def null_marker_profile(run: GoalRun) -> DataFrame:
     """NULLs, blanks, dashes and epoch markers in every raw text column."""
     markers = {"blanks": "", "dashes": voc.DASH, "epoch_markers": voc.EPOCH_MARKER}
     parts = [marker_profile(run.raw[name], name, markers) for name in sch.RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def _time_columns(name: str) -> list[str]:
@@ -172,10 +164,7 @@ def _time_columns(name: str) -> list[str]:
 def timestamp_format_profile(run: GoalRun) -> DataFrame:
     """Text shapes found in every raw time and date column, under the table's own names."""
     parts = [shape_profile(run.raw[name], name, _time_columns(name)) for name in sch.RAW_TABLES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def activity_type_mapping(run: GoalRun) -> DataFrame:
@@ -208,7 +197,4 @@ def raw_type_violations(run: GoalRun) -> DataFrame:
     for entity, df, widths, parsers in specs:
         widths = widths if widths is not None else child(df)
         parts.append(type_violations(df, widths, parsers, entity))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.integrity import foreign_key_violations, primary_key_violations
+from tablewright.operators.reshape import union_all
 from tablewright.plans import normalize as N
 from tablewright.plans.context import GoalRun
 from tablewright.plans.schemas import GOAL_KEY
@@ -217,10 +218,7 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit("foreign_key").alias("kind"), "violations",
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 class KeyViolationError(RuntimeError):
@@ -276,10 +274,7 @@ def child_goal_orphans(wh: Warehouse, children: dict[str, DataFrame] | None = No
     for name, child in children.items():
         bad = foreign_key_violations(child, wh.goals, list(GOAL_KEY))
         parts.append(bad.select(F.lit(name).alias("child_table"), *GOAL_KEY, "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def single_column_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -293,7 +288,4 @@ def single_column_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
                 F.lit(f"{fk.child}.{col}").alias("foreign_key"), F.col(col).cast("string").alias("value"), "n"
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
