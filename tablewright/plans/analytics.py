@@ -282,6 +282,39 @@ def first_entry_delay(wh: Warehouse) -> DataFrame:
     )
 
 
+def goal_streaks(wh: Warehouse) -> DataFrame:
+    """Per goal key of the datapoints: runs of consecutive entry days.
+
+    Returns entry days, number of runs, the longest run (earliest on ties) with
+    its first and last day, and the length of the run holding the latest entry
+    day. Repeated datapoints on one day are first collapsed by a grouped
+    distinct, whose map-side phase shrinks even a goal holding a large share of
+    all rows before the shuffle; the window then sees at most one row per
+    calendar day per goal. Within a run, ``entry_date - row_number`` is
+    constant, so each run is one group.
+    """
+    days = wh.datapoint_rows.where(F.col("entry_date").isNotNull()).select(*GK, "entry_date").distinct()
+    position = F.row_number().over(Window.partitionBy(*GK).orderBy("entry_date"))
+    runs = (
+        days.withColumn("run", F.date_sub(F.col("entry_date"), position))
+        .groupBy(*GK, "run")
+        .agg(
+            F.min("entry_date").alias("first_day"),
+            F.max("entry_date").alias("last_day"),
+            F.count(F.lit(1)).alias("days"),
+        )
+    )
+    longest_first = F.struct(F.col("days"), F.negative(F.unix_date("first_day")))
+    return runs.groupBy(*GK).agg(
+        F.sum("days").cast("long").alias("entry_days"),
+        F.count(F.lit(1)).alias("streaks"),
+        F.max("days").alias("longest_streak"),
+        F.max_by("first_day", longest_first).alias("longest_start"),
+        F.max_by("last_day", longest_first).alias("longest_end"),
+        F.max_by("days", "first_day").alias("last_streak"),
+    )
+
+
 def slope_rate_changes(wh: Warehouse) -> DataFrame:
     """Per goal key: path segments, span of segment ends and range of rates."""
     return wh.clean_slope_history.groupBy(*GK).agg(

@@ -353,6 +353,11 @@ def first_entry_delay(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.first_entry_delay(_lazy(spark, source_dir))
 
 
+def goal_streaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal key: entry days, runs of consecutive days, the longest run and the latest run."""
+    return A.goal_streaks(_lazy(spark, source_dir))
+
+
 def slope_rate_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per goal key: path segments, span of segment ends and range of rates."""
     return A.slope_rate_changes(_lazy(spark, source_dir))

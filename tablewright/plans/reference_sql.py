@@ -429,6 +429,24 @@ DAILY_GOAL_TOTALS = _with(*_DP) + (
     " max(value) AS max_value FROM dp WHERE entry_date IS NOT NULL GROUP BY ALL"
 )
 
+# Runs of consecutive entry days per goal key, restated with window maxima
+# instead of arg-max aggregates.
+GOAL_STREAKS = _with(*_DP) + (
+    ", d AS (SELECT DISTINCT user_id, goal_id, created_at, entry_date FROM dp WHERE entry_date IS NOT NULL)"
+    ", r AS (SELECT user_id, goal_id, created_at, entry_date,"
+    " entry_date - CAST(row_number() OVER (PARTITION BY user_id, goal_id, created_at ORDER BY entry_date) AS INTEGER) AS run"
+    " FROM d)"
+    ", s AS (SELECT user_id, goal_id, created_at, run, min(entry_date) AS first_day, max(entry_date) AS last_day,"
+    " count(*) AS n FROM r GROUP BY ALL)"
+    ", t AS (SELECT *, max(n) OVER (PARTITION BY user_id, goal_id, created_at) AS longest,"
+    " max(first_day) OVER (PARTITION BY user_id, goal_id, created_at) AS latest FROM s)"
+    " SELECT user_id, goal_id, created_at, CAST(sum(n) AS BIGINT) AS entry_days, CAST(count(*) AS BIGINT) AS streaks,"
+    " CAST(max(n) AS BIGINT) AS longest_streak, min(first_day) FILTER (WHERE n = longest) AS longest_start,"
+    " min(last_day) FILTER (WHERE n = longest) AS longest_end,"
+    " CAST(max(n) FILTER (WHERE first_day = latest) AS BIGINT) AS last_streak"
+    " FROM t GROUP BY user_id, goal_id, created_at"
+)
+
 _COMPLETE = "user_id IS NOT NULL AND goal_id IS NOT NULL AND created_at IS NOT NULL"
 
 GOAL_CHILDREN_COUNTS = _with(*_GOALS, *_DP, *_CP, *_CS, *_CF, *_CSA) + (
@@ -702,6 +720,7 @@ def reference_sql() -> dict[str, str]:
         "daily_goal_totals": DAILY_GOAL_TOTALS,
         "user_engagement": USER_ENGAGEMENT,
         "first_entry_delay": FIRST_ENTRY_DELAY,
+        "goal_streaks": GOAL_STREAKS,
         "slope_rate_changes": SLOPE_RATE_CHANGES,
         "top_users_by_datapoints": TOP_USERS_BY_DATAPOINTS,
         "user_plan_spans": USER_PLAN_SPANS,
