@@ -283,7 +283,12 @@ def first_entry_delay(wh: Warehouse) -> DataFrame:
 
 
 def goal_streaks(wh: Warehouse) -> DataFrame:
-    """Per goal key of the datapoints: runs of consecutive entry days.
+    """Per goal key of the datapoints: runs of consecutive entry days (see :func:`entry_streaks`)."""
+    return entry_streaks(wh.datapoint_rows)
+
+
+def entry_streaks(datapoints: DataFrame) -> DataFrame:
+    """Per goal key: runs of consecutive entry days.
 
     Returns entry days, number of runs, the longest run (earliest on ties) with
     its first and last day, and the length of the run holding the latest entry
@@ -293,7 +298,7 @@ def goal_streaks(wh: Warehouse) -> DataFrame:
     calendar day per goal. Within a run, ``entry_date - row_number`` is
     constant, so each run is one group.
     """
-    days = wh.datapoint_rows.where(F.col("entry_date").isNotNull()).select(*GK, "entry_date").distinct()
+    days = datapoints.where(F.col("entry_date").isNotNull()).select(*GK, "entry_date").distinct()
     position = F.row_number().over(Window.partitionBy(*GK).orderBy("entry_date"))
     runs = (
         days.withColumn("run", F.date_sub(F.col("entry_date"), position))

@@ -19,6 +19,7 @@ FACT_JOBS = [
     "user_engagement",
     "derailment_revenue",
     "build_datapoints",
+    "goal_streaks",
 ]
 
 
