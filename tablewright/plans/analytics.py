@@ -150,6 +150,7 @@ def monthly_cohort_retention(wh: Warehouse) -> DataFrame:
     joined = active.join(cohorts, "user_id").where(F.col("activity_month") >= F.col("cohort_month"))
     counted = joined.groupBy("cohort_month", "activity_month").agg(F.count(F.lit(1)).alias("active_users"))
     months = (F.year("activity_month") - F.year("cohort_month")) * 12 + F.month("activity_month") - F.month("cohort_month")
+    # One row per cohort month: bounded by the calendar span, not by the data volume.
     return counted.join(F.broadcast(sizes), "cohort_month").select(
         "cohort_month",
         "activity_month",
@@ -163,6 +164,7 @@ def monthly_cohort_retention(wh: Warehouse) -> DataFrame:
 def pledge_amounts_by_event(wh: Warehouse) -> DataFrame:
     """Pledge changes per event label and UTC month: count, total and largest amount."""
     events = wh.vocab["events"].select(F.col("id").alias("event_id"), F.col("type").alias("event"))
+    # The event vocabulary is a fixed list of nine labels.
     p = wh.pledge_rows.join(F.broadcast(events), "event_id", "left")
     return p.groupBy(
         F.coalesce(F.col("event"), F.lit("none")).alias("event"), _month(F.col("logged_at")).alias("month")
