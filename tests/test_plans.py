@@ -46,3 +46,10 @@ def test_duplicate_report_aggregates_before_the_shuffle(spark):
     plan = _plan(queries.datapoint_duplicates(spark, data_dir("sf0.001")))
     assert "partial_count" in plan
     assert "Window" not in plan
+
+
+def test_streaks_shuffle_twice_and_collapse_days_before_the_first(spark):
+    """Distinct days are combined map-side, then one shuffle on the goal key serves the window and both aggregates."""
+    plan = _plan(queries.goal_streaks(spark, data_dir("sf0.001")))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "SinglePartition" not in plan
