@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.session import shared_dir
+
 # Rows per bucket aimed at when numbering; a bucket is sorted by one task. The
 # bucket sizes (at most MAX_BUCKETS small rows) are the only data collected.
 ROWS_PER_BUCKET = 500_000
@@ -131,6 +133,7 @@ def rank_ids(df: DataFrame, order: Sequence[Column], name: str = "id", small: in
     if rows <= small:
         return df.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *df.columns)
     cols = df.columns
+    shared_dir(df.sparkSession)  # checkpoints go to the session's shared folder
     sorted_df = df.orderBy(*order).checkpoint(eager=True)
     tagged = sorted_df.withColumn("_pos", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_pos"), 33)
