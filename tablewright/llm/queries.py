@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.line_dedup import remove_repeated_lines
+from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_dedup import near_duplicate_groups
+from tablewright.llm.token_counts import count_tokens, tokenizer_file
+from tablewright.llm.topk_search import top_inner_products
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,3 +19,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least 80 % of their distinct 4-word shingles."""
     return near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=4)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each document's tokens and mark those that exceed a context of 2,048."""
+    return count_tokens(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of three or more lines that an earlier document already holds."""
+    return remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Plan a training mix that uses every document, small sources up to four times."""
+    return mix_sources(_table(spark, folder, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the 10 highest inner products for every hundredth embedding, exactly."""
+    return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
