@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.language_id import identify_languages, in_fold, train_language_model
 from tablewright.llm.line_dedup import remove_repeated_lines
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.token_counts import count_tokens, tokenizer_file
 from tablewright.llm.topk_search import top_inner_products
+from tablewright.llm.toxicity import score_toxicity, train_toxicity_model
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +41,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Find the 10 highest inner products for every hundredth embedding, exactly."""
     return top_inner_products(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict each document's language, learning from two of three folds."""
+    documents, held_out = _table(spark, folder, "documents"), in_fold(F.col("doc_id"), 3, 1)
+    found = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each document's toxicity, learning from three of four folds of the labels."""
+    documents, held_out = _table(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
+    model = train_toxicity_model(documents, _table(spark, folder, "labels").where(~held_out))
+    return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
