@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.decontaminate import find_contamination
+from tablewright.llm.html_extract import main_texts, train_page_model
 from tablewright.llm.language_id import identify_languages, in_fold, train_language_model
 from tablewright.llm.line_dedup import remove_repeated_lines
 from tablewright.llm.mixing import mix_sources
@@ -55,3 +57,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents, held_out = _table(spark, folder, "documents"), in_fold(F.col("doc_id"), 4, 2)
     model = train_toxicity_model(documents, _table(spark, folder, "labels").where(~held_out))
     return score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the benchmark items that documents contain."""
+    return find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = _table(spark, folder, "pages")
+    return main_texts(pages, train_page_model(pages))
