@@ -11,6 +11,7 @@ from tablewright.llm.language_id import identify_languages, in_fold, train_langu
 from tablewright.llm.line_dedup import remove_repeated_lines
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_dedup import near_duplicate_groups
+from tablewright.llm.passage_dedup import remove_repeated_passages
 from tablewright.llm.token_counts import count_tokens, tokenizer_file
 from tablewright.llm.topk_search import top_inner_products
 from tablewright.llm.toxicity import score_toxicity, train_toxicity_model
@@ -68,3 +69,9 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the main text of every web page."""
     pages = _table(spark, folder, "pages")
     return main_texts(pages, train_page_model(pages))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove runs of 13 or more words that an earlier document holds; gives a digest of what is left."""
+    left = remove_repeated_passages(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
