@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A line starts after a line end, where text follows; so blank lines belong to the line before them.
-_LINE_START = r"(?<=\n)(?=[^\S\n]*\S)"
+#: The line ends that text follows; blank lines belong to the line before them.
+_LINE_END = r"\n(?=[^\S\n]*\S)"
 
 
 def split_lines(text: Column) -> Column:
-    """Lines with their line ends and the blank lines after them; joined, they give the text back."""
-    return F.split(text, _LINE_START)
+    """Lines with the blank lines after them; joined by line ends, they give the text back."""
+    return F.split(text, _LINE_END)
 
 
 def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
@@ -44,7 +44,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     lines = lines.withColumn("left", F.when(F.col("runs").isNotNull(), left))
     n_lines = F.coalesce(F.size("lines"), F.lit(0)).cast("long")
     return lines.select(
-        *[F.coalesce(F.array_join("left", ""), "text").alias("text") if c == "text" else F.col(c) for c in documents.columns],
+        *[F.coalesce(F.array_join("left", "\n"), "text").alias("text") if c == "text" else F.col(c) for c in documents.columns],
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
         F.when(F.col("left").isNull(), 0).otherwise(F.size("lines") - F.size("left")).cast("long").alias("n_removed"),
     )
@@ -52,7 +52,7 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 
 def _windows(documents: DataFrame, window: int) -> DataFrame:
     """One row per window: document, index of its first line, two 64-bit hashes."""
-    rows = documents.select("doc_id", F.transform(split_lines(F.col("text")), lambda line: F.trim(F.regexp_replace(line, r"\s+\z", ""))).alias("lines"))
+    rows = documents.select("doc_id", F.transform(split_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r\n"))).alias("lines"))
     rows = rows.where(F.size("lines") >= window).withColumn("lines", F.transform("lines", lambda line: F.struct(F.xxhash64(line).alias("a"), F.xxhash64(F.lit("second"), line).alias("b"))))
     starts = F.explode(F.sequence(F.lit(0), F.size("lines") - window))
     rows = rows.select("doc_id", "lines", starts.alias("start"))

@@ -8,7 +8,7 @@ from tablewright.llm.line_dedup import remove_repeated_lines
 def brute_force(texts: dict[int, str], window: int = 3) -> dict[int, str]:
     import re
 
-    lines = {i: re.split(r"(?<=\n)(?=[^\S\n]*\S)", t) for i, t in sorted(texts.items())}
+    lines = {i: re.split(r"\n(?=[^\S\n]*\S)", t) for i, t in sorted(texts.items())}
     seen, kept = set(), {}
     for i, own in lines.items():
         covered = set()
@@ -16,7 +16,7 @@ def brute_force(texts: dict[int, str], window: int = 3) -> dict[int, str]:
             key = tuple(x.strip() for x in own[s : s + window])
             covered |= set(range(s, s + window)) if key in seen else set()
             seen.add(key)
-        kept[i] = "".join(x for j, x in enumerate(own) if j not in covered)
+        kept[i] = "\n".join(x for j, x in enumerate(own) if j not in covered)
     return kept
 
 
