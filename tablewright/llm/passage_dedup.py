@@ -28,6 +28,7 @@ from tablewright.llm.words import WordCodes, texts_as_bytes, window_codes
 from tablewright.session import Workspace
 
 ANCHOR_WORDS = 5
+_POSITION = np.uint64(2**20 - 1)
 #: Pieces per shard, about.
 SHARD_PIECES = 25_000
 #: An anchor in more documents than this is dealt out window by window, as its pieces would fill a shard.
@@ -37,21 +38,28 @@ HOT_DOCUMENTS = 10_000
 def window_anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window, the position of its anchor; and the hash at every position."""
     hashes = window_codes(codes, ANCHOR_WORDS)
-    inside = np.lib.stride_tricks.sliding_window_view(hashes, window - ANCHOR_WORDS + 1)
-    return inside.argmin(1) + np.arange(len(inside)), hashes
+    # The low bits hold the position, so a running minimum finds hash and place at once.
+    at = np.arange(len(hashes), dtype=np.uint64)
+    best, size, wanted = (hashes & ~_POSITION) | (at & _POSITION), 1, window - ANCHOR_WORDS + 1
+    while size < wanted:
+        step = min(size, wanted - size)
+        best, size = np.minimum(best[:-step], best[step:]), size + step
+    start = at[: len(best)]
+    return (start + ((best - start) & _POSITION)).astype(np.int64), hashes
 
 
 def text_pieces(codes: np.ndarray, window: int, shared: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of text around shared anchors: first window, number of windows, and the hash that deals them out."""
     anchors, hashes = window_anchors(codes, window)
     keys = hashes[anchors]
-    by_window = np.isin(keys, hot)
+    by_window = np.isin(keys, hot) if len(hot) else np.zeros(len(keys), bool)
     new = np.r_[True, (np.diff(anchors) != 0) | by_window[1:]]
     starts = np.flatnonzero(new)
     counts = np.diff(np.r_[starts, len(anchors)])
     use = np.isin(keys[starts], shared) | by_window[starts]
     starts, counts = starts[use], counts[use]
-    return starts, counts, np.where(by_window[starts], window_codes(codes, window)[starts], keys[starts])
+    own = np.where(by_window[starts], window_codes(codes, window)[starts], keys[starts]) if len(hot) else keys[starts]
+    return starts, counts, own
 
 
 def earlier_windows(group: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -121,19 +129,22 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, width = WordCodes(), 2 * window - ANCHOR_WORDS
         for batch in batches:
-            columns = [texts_as_bytes(batch.column("text")), batch.column("doc_id").to_pylist(), batch.column("shared"), batch.column("hot")]
-            for text, doc_id, shared, hot in zip(*columns, strict=True):
+            anchors = [(np.asarray(c.flatten()).view(np.uint64), np.asarray(c.offsets)) for c in (batch.column("shared"), batch.column("hot"))]
+            out: list[tuple] = []
+            for row, text in enumerate(texts_as_bytes(batch.column("text"))):
                 own = codes.of(text.split())
-                starts, counts, keys = text_pieces(own, window, *(np.array(x.values).view(np.uint64) for x in (shared, hot)))
+                starts, counts, keys = text_pieces(own, window, *(values[ends[row] - ends[0] : ends[row + 1] - ends[0]] for values, ends in anchors))
                 padded = np.r_[(own >> np.uint64(32)).astype(np.uint32), np.zeros(width, np.uint32)]
                 words = padded[starts[:, None] + np.arange(width)]
                 words[np.arange(width) >= (counts + window - 1)[:, None]] = 0
-                ends = pa.py_buffer(np.arange(0, 4 * width * len(starts) + 1, 4 * width, dtype=np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(starts), doc_id), pa.int64()), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pa.array((keys % np.uint64(shards)).astype(np.int64)),
-                     pa.Array.from_buffers(pa.binary(), len(starts), [None, ends, pa.py_buffer(words.tobytes())])],
-                    names=["doc_id", "start", "n", "shard", "words"],
-                )
+                out.append((np.full(len(starts), row), starts, counts, keys % np.uint64(shards), words))
+                if row + 1 == batch.num_rows or row % 500 == 499:
+                    rows, starts, counts, keys, words = map(np.concatenate, zip(*out, strict=True))
+                    ends = pa.py_buffer(np.arange(0, 4 * width * len(rows) + 1, 4 * width, dtype=np.int32))
+                    binary = pa.Array.from_buffers(pa.binary(), len(rows), [None, ends, pa.py_buffer(words.tobytes())])
+                    columns = [batch.column("doc_id").take(pa.array(rows)), pa.array(starts, pa.int32()), pa.array(counts, pa.int32()), pa.array(keys.astype(np.int64)), binary]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n", "shard", "words"])
+                    out = []
 
     dealt = texts.join(wanted, "doc_id").mapInArrow(pieces, "doc_id long, start int, n int, shard long, words binary")
     covered = dealt.groupBy("shard").applyInPandas(lambda group: earlier_windows(group, window), "doc_id long, start int, covered long")
