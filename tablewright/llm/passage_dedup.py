@@ -9,6 +9,7 @@ holds it too.
    occurrences of a window meet in one shard, and no shard sees unique text.
 3. Each shard indexes its different pieces in a compressed FM-index. A backward search
    for every window gives all its occurrences and the first document among them.
+   Windows of anchors that very many documents hold are compared by hash instead.
 4. Windows with an earlier document merge into the passages to remove.
 """
 
@@ -31,7 +32,7 @@ ANCHOR_WORDS = 5
 _POSITION = np.uint64(2**20 - 1)
 #: Pieces per shard, about.
 SHARD_PIECES = 25_000
-#: An anchor in more documents than this is dealt out window by window, as its pieces would fill a shard.
+#: The pieces of an anchor in more documents than this would fill a shard; its windows are compared by hash.
 HOT_DOCUMENTS = 10_000
 
 
@@ -48,18 +49,14 @@ def window_anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
     return (start + ((best - start) & _POSITION)).astype(np.int64), hashes
 
 
-def text_pieces(codes: np.ndarray, window: int, shared: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pieces of text around shared anchors: first window, number of windows, and the hash that deals them out."""
+def text_pieces(codes: np.ndarray, window: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pieces of text around shared anchors: first window, number of windows, and the anchor's hash."""
     anchors, hashes = window_anchors(codes, window)
-    keys = hashes[anchors]
-    by_window = np.isin(keys, hot) if len(hot) else np.zeros(len(keys), bool)
-    new = np.r_[True, (np.diff(anchors) != 0) | by_window[1:]]
-    starts = np.flatnonzero(new)
+    starts = np.flatnonzero(np.r_[True, np.diff(anchors) != 0])
     counts = np.diff(np.r_[starts, len(anchors)])
-    use = np.isin(keys[starts], shared) | by_window[starts]
-    starts, counts = starts[use], counts[use]
-    own = np.where(by_window[starts], window_codes(codes, window)[starts], keys[starts]) if len(hot) else keys[starts]
-    return starts, counts, own
+    keys = hashes[anchors[starts]]
+    use = np.isin(keys, shared)
+    return starts[use], counts[use], keys[use]
 
 
 def earlier_windows(group: pd.DataFrame, window: int) -> pd.DataFrame:
@@ -121,19 +118,19 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     rows = held.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     several = rows.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
     several = work.materialize(several.select("anchor", "n"), "shared")
-    n_pieces = several.agg(F.sum("n")).first()[0] or 0
-    shards = n_pieces // SHARD_PIECES + 1
-    hot = F.when(F.col("n") > HOT_DOCUMENTS, F.col("anchor"))
-    wanted = rows.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"), F.collect_list(hot).alias("hot"))
+    usual = F.col("n") <= HOT_DOCUMENTS
+    n_pieces, n_hot = several.agg(F.sum(F.when(usual, F.col("n"))), F.count_if(~usual)).first()
+    shards = (n_pieces or 0) // SHARD_PIECES + 1
+    wanted = rows.join(several.where(usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, width = WordCodes(), 2 * window - ANCHOR_WORDS
         for batch in batches:
-            anchors = [(np.asarray(c.flatten()).view(np.uint64), np.asarray(c.offsets)) for c in (batch.column("shared"), batch.column("hot"))]
+            shared, at = np.asarray(batch.column("shared").flatten()).view(np.uint64), np.asarray(batch.column("shared").offsets) - batch.column("shared").offsets[0].as_py()
             out: list[tuple] = []
             for row, text in enumerate(texts_as_bytes(batch.column("text"))):
                 own = codes.of(text.split())
-                starts, counts, keys = text_pieces(own, window, *(values[ends[row] - ends[0] : ends[row + 1] - ends[0]] for values, ends in anchors))
+                starts, counts, keys = text_pieces(own, window, shared[at[row] : at[row + 1]])
                 padded = np.r_[(own >> np.uint64(32)).astype(np.uint32), np.zeros(width, np.uint32)]
                 words = padded[starts[:, None] + np.arange(width)]
                 words[np.arange(width) >= (counts + window - 1)[:, None]] = 0
@@ -148,6 +145,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     dealt = texts.join(wanted, "doc_id").mapInArrow(pieces, "doc_id long, start int, n int, shard long, words binary")
     covered = dealt.groupBy("shard").applyInPandas(lambda group: earlier_windows(group, window), "doc_id long, start int, covered long")
+    if n_hot:
+        hot = rows.join(several.where(~usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+        covered = covered.union(_earlier_hot_windows(texts.join(hot, "doc_id"), window, work))
     covered = covered.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("covered").alias("covered"))
     removed = work.materialize(covered.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "removed")
 
@@ -168,3 +168,34 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(left, pa.string()), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64())], names=["doc_id", "text", "n_words", "n_removed"])
 
     return texts.join(removed, "doc_id", "left").mapInArrow(remaining, "doc_id long, text string, n_words long, n_removed long")
+
+
+def _earlier_hot_windows(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
+    """What `earlier_windows` finds, for the windows of very frequent anchors.
+
+    The first document of each window is a partial aggregate over 64-bit hashes,
+    and Spark can split the join back, so no task has to hold a hot passage.
+    """
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = WordCodes()
+        for batch in batches:
+            for doc_id, text, shared in zip(batch.column("doc_id").to_pylist(), texts_as_bytes(batch.column("text")), batch.column("shared"), strict=True):
+                own = codes.of(text.split())
+                at, hashes = window_anchors(own, window)
+                starts = np.flatnonzero(np.isin(hashes[at], np.asarray(shared.values).view(np.uint64)))
+                found.append((np.full(len(starts), doc_id), starts, window_codes(own, window)[starts].view(np.int64)))
+                if len(found) == 500:
+                    yield flush()
+            yield flush()
+
+    def flush() -> pa.RecordBatch:
+        columns = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 3
+        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()), strict=True)], names=["doc_id", "start", "code"])
+        found.clear()
+        return batch
+
+    found: list[tuple] = []
+    rows = work.materialize(texts.mapInArrow(windows, "doc_id long, start int, code long"), "hot-windows")
+    first = rows.groupBy("code").agg(F.min("doc_id").alias("first_id"))
+    return rows.join(first, "code").where("doc_id > first_id").select("doc_id", "start", F.lit(1).cast("long").alias("covered"))
