@@ -159,12 +159,12 @@ def _confirmed_links(documents: DataFrame, clusters: DataFrame, shingle_words: i
 
 
 def links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: list[bytes], threshold: float, side: np.ndarray | None = None) -> pd.DataFrame:
-    """Spanning links between documents of one block, or between the two blocks told apart by `side`.
+    """Groups of one block, or of two blocks told apart by `side`, as links to each group's first document.
 
     For each document, sketches select the earlier documents that may reach the
     threshold. If one of them isn't connected yet, the intersections with all
     earlier documents are counted at once through an index from shingle to
-    documents, and true links that join two groups are kept.
+    documents, and true links join their groups.
     """
     lengths = np.array([len(s) for s in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -175,7 +175,7 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: list[bytes],
     at = np.r_[0, np.cumsum(lengths)]
     bitmaps = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sets), -1)
     least_likely = threshold - 0.3  # more than six standard errors of the estimate
-    group, found = np.arange(len(sets)), []
+    group = np.arange(len(sets))
     for i in range(1, len(sets)):
         open_ = group[:i] != group[i]
         if side is not None:
@@ -194,6 +194,6 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], sketches: list[bytes],
         union = lengths[likely] + lengths[i] - both
         for j in likely[both * 1000 >= union * round(threshold * 1000)]:
             if group[j] != group[i]:
-                found.append((ids[i], ids[j]))
-                group[group == group[i]] = group[j]
-    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+                group[group == max(group[i], group[j])] = min(group[i], group[j])
+    linked = group != np.arange(len(sets))
+    return pd.DataFrame({"a": ids[linked], "b": ids[group[linked]]})
