@@ -13,14 +13,14 @@ _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # (shape name, anchored pattern) in matching order; null, blank and marker come first.
 TEXT_SHAPES = (
-    ("offset", rf"^{_TIME}[+-][0-9]{{2}}:[0-9]{{2}}$"),
-    ("offset_fraction", rf"^{_TIME}\.[0-9]+[+-][0-9]{{2}}:[0-9]{{2}}$"),
-    ("zulu", rf"^{_TIME}Z$"),
-    ("zulu_fraction", rf"^{_TIME}\.[0-9]+Z$"),
-    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-    ("compact_date", r"^[0-9]{8}$"),
-    ("epoch", r"^[0-9]+$"),
-    ("epoch_fraction", r"^[0-9]+\.[0-9]+$"),
+    ("offset", rf"^{_TIME}[+-][0-9]{{2}}:[0-9]{{2}}\z"),
+    ("offset_fraction", rf"^{_TIME}\.[0-9]+[+-][0-9]{{2}}:[0-9]{{2}}\z"),
+    ("zulu", rf"^{_TIME}Z\z"),
+    ("zulu_fraction", rf"^{_TIME}\.[0-9]+Z\z"),
+    ("date", r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"),
+    ("compact_date", r"^[0-9]{8}\z"),
+    ("epoch", r"^[0-9]+\z"),
+    ("epoch_fraction", r"^[0-9]+\.[0-9]+\z"),
 )
 
 

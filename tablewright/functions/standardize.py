@@ -20,14 +20,15 @@ ColumnOrName = Column | str
 DATE_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
 FRACTION = r"\.[0-9]+"
 OFFSET = r"[+-][0-9]{2}:[0-9]{2}"
-OFFSET_TEXT = f"^{DATE_TIME}{OFFSET}$"
-OFFSET_TEXT_WITH_FRACTION = f"^{DATE_TIME}({FRACTION})?{OFFSET}$"
-ZULU_TEXT = f"^{DATE_TIME}({FRACTION})?Z$"
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
-EPOCH_SECONDS = r"^[0-9]+(\.[0-9]+)?$"
-DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+# Patterns end with \z, as $ would also match before a final line end.
+OFFSET_TEXT = rf"^{DATE_TIME}{OFFSET}\z"
+OFFSET_TEXT_WITH_FRACTION = rf"^{DATE_TIME}({FRACTION})?{OFFSET}\z"
+ZULU_TEXT = rf"^{DATE_TIME}({FRACTION})?Z\z"
+ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE = r"^[0-9]{8}\z"
+EPOCH_SECONDS = r"^[0-9]+(\.[0-9]+)?\z"
+DECIMAL_NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+MONEY = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 
 # Offsets in use around the world run from UTC-12:00 to UTC+14:00.
 MIN_OFFSET_MINUTES = -12 * 60
@@ -178,7 +179,7 @@ def text_to_money(c: ColumnOrName, markers: Sequence[str] = ("-",), precision: i
     an amount is never rounded.
     """
     col = _col(c)
-    pattern = MONEY if scale == 2 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?$"
+    pattern = MONEY if scale == 2 else rf"^-?[0-9]+(\.[0-9]{{1,{scale}}})?\z"
     valid = col.rlike(pattern)
     if markers:
         valid = valid & ~col.isin(list(markers))

@@ -37,12 +37,13 @@ def sort_report(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def goal_report_order(key_cols: Sequence[str], descending: str, number: str = "row_num") -> list[Column]:
-    """Order used by the audit reports: keys ascending, one column descending, then row number."""
-    order = []
-    for c in key_cols:
-        order.append(F.col(c).desc_nulls_last() if c == descending else F.col(c).asc_nulls_first())
-    order.append(F.col(number).asc_nulls_first())
-    return order
+    """Order used by the audit reports: columns up to the descending one, row number, then the other columns."""
+    at = list(key_cols).index(descending)
+    return [
+        *[F.col(c).asc_nulls_first() for c in key_cols[:at]],
+        F.col(descending).desc_nulls_last(),
+        *[F.col(c).asc_nulls_first() for c in [number, *key_cols[at + 1 :]]],
+    ]
 
 
 def keep_first(

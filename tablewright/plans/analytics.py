@@ -80,8 +80,10 @@ def premium_plan_subscribers(wh: Warehouse) -> DataFrame:
         "plan", F.lit(0).cast("decimal(10,2)").alias("monthly_fee")
     )
     catalog = plans.unionByName(free)
+    plan = F.lower("premium_plan")
     held = (
-        wh.clean_goals.select("user_id", F.coalesce(F.lower("premium_plan"), F.lit("free")).alias("plan"))
+        # NULL means free; a plan that is only called so is none of the catalog's.
+        wh.clean_goals.select("user_id", F.when(plan.isNull(), "free").when(plan != "free", plan).alias("plan"))
         .groupBy("plan")
         .agg(F.count_distinct("user_id").alias("users"))
     )
@@ -280,7 +282,7 @@ def first_entry_delay(wh: Warehouse) -> DataFrame:
     return keys.join(first, GK, "left").select(
         *GK,
         "first_logged",
-        F.timestamp_diff("SECOND", F.col("created_at"), F.col("first_logged")).cast("long").alias("delay_seconds"),
+        F.expr("CAST(CAST(first_logged - created_at AS INTERVAL SECOND) AS BIGINT)").alias("delay_seconds"),
     )
 
 
@@ -417,7 +419,8 @@ def latest_goal_versions(wh: Warehouse) -> DataFrame:
 def derailment_revenue(wh: Warehouse) -> DataFrame:
     """Estimated derailment charges per UTC month of derailment and premium plan.
 
-    A derailment is a lost goal version with an end date. It is charged the
+    A derailment is a lost goal version with an end date, counted once however
+    many copies of it were exported (with the first of their plans). It is charged the
     pledge in force when it ended: the latest non-NULL pledge amount logged at
     or before the end for that goal key (an as-of lookup). Plans are as
     recorded on the goal version, lower-cased, 'free' when none. Derailments
@@ -427,15 +430,14 @@ def derailment_revenue(wh: Warehouse) -> DataFrame:
     lost = (
         wh.clean_goals.where((F.col("completion_status") == 0) & F.col("end_date").isNotNull() & _complete(GK))
         .select(*GK, "end_date", F.coalesce(F.lower("premium_plan"), F.lit("free")).alias("plan"))
-        .groupBy(*GK, "end_date", "plan")
-        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(*GK, "end_date")
+        .agg(F.min("plan").alias("plan"))
     )
     pledges = wh.clean_pledges.where(
         F.col("new_amount").isNotNull() & F.col("logged_at").isNotNull() & _complete(GK)
     ).select(*GK, "logged_at", "new_amount")
-    keyed_lost = lost.select(*GK, "end_date").distinct()
     priced = (
-        keyed_lost.join(pledges, GK)
+        lost.join(pledges, GK)
         .where(F.col("logged_at") <= F.col("end_date"))
         .groupBy(*GK, "end_date")
         .agg(F.max_by("new_amount", F.struct("logged_at", "new_amount")).alias("charge"))
@@ -444,8 +446,8 @@ def derailment_revenue(wh: Warehouse) -> DataFrame:
     return (
         charged.groupBy(_month(F.col("end_date")).alias("month"), "plan")
         .agg(
-            F.sum("_copies").cast("long").alias("derailments"),
-            F.sum(F.when(F.col("charge").isNull(), F.col("_copies")).otherwise(0)).cast("long").alias("unpriced"),
-            F.coalesce(F.sum(F.col("charge") * F.col("_copies")), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
+            F.count("*").alias("derailments"),
+            F.count_if(F.col("charge").isNull()).alias("unpriced"),
+            F.coalesce(F.sum("charge"), F.lit(0)).cast("decimal(20,2)").alias("revenue"),
         )
     )

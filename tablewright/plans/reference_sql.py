@@ -214,13 +214,12 @@ _CSA = (STAGED_STRAVA, CLEAN_STRAVA)
 def _dup_report(cte: str, source: str, keys: list[str], show: list[str]) -> str:
     cols = ", ".join(keys)
     shown = ", ".join(show)
-    order = ", ".join(
-        (f"{c} DESC NULLS LAST" if c == "created_at" else f"{c} ASC NULLS FIRST") for c in show
-    )
+    rest = [f"{c} ASC NULLS FIRST" for c in show[3:]]
+    order = ", ".join(["user_id ASC NULLS FIRST", "goal_id ASC NULLS FIRST", "created_at DESC NULLS LAST", "row_num", *rest])
     return (
         _with(*cte)
         + f", numbered AS (SELECT {cols}, row_number() OVER (PARTITION BY {cols}) AS rn FROM {source})"
-        f" SELECT {shown}, CAST(rn AS INTEGER) AS row_num FROM numbered WHERE rn > 1 ORDER BY {order}, row_num"
+        f" SELECT {shown}, CAST(rn AS INTEGER) AS row_num FROM numbered WHERE rn > 1 ORDER BY {order}"
     )
 
 
@@ -360,7 +359,8 @@ DERAILMENTS_BY_MONTH = _with(*_GOALS) + (
 PREMIUM_PLAN_SUBSCRIBERS = _with(*_CG) + (
     ", catalog(plan, monthly_fee) AS (VALUES ('beelite', 8.00), ('planbee', 16.00), ('infinibee', 8.00),"
     " ('beeplus', 16.00), ('beemium', 32.00), ('free', 0.00))"
-    ", held AS (SELECT coalesce(lower(premium_plan), 'free') AS plan, count(DISTINCT user_id) AS users FROM clean_goals GROUP BY 1)"
+    ", held AS (SELECT coalesce(lower(premium_plan), 'free') AS plan, count(DISTINCT user_id) AS users FROM clean_goals"
+    " WHERE premium_plan IS NULL OR lower(premium_plan) <> 'free' GROUP BY 1)"
     " SELECT c.plan, CAST(coalesce(h.users, 0) AS BIGINT) AS users, CAST(c.monthly_fee AS DECIMAL(10,2)) AS monthly_fee"
     " FROM catalog c LEFT JOIN held h USING (plan)"
 )
@@ -653,8 +653,8 @@ RAW_TYPE_VIOLATIONS = _with(STAGED_GOALS, STAGED_DATAPOINTS, STAGED_PLEDGES, STA
 )
 
 DERAILMENT_REVENUE = _with(*_CG, *_CP) + (
-    f", lost AS (SELECT user_id, goal_id, created_at, end_date, coalesce(lower(premium_plan), 'free') AS plan FROM clean_goals"
-    f" WHERE completion_status = 0 AND end_date IS NOT NULL AND {_COMPLETE})"
+    f", lost AS (SELECT user_id, goal_id, created_at, end_date, min(coalesce(lower(premium_plan), 'free')) AS plan FROM clean_goals"
+    f" WHERE completion_status = 0 AND end_date IS NOT NULL AND {_COMPLETE} GROUP BY ALL)"
     ", keys AS (SELECT DISTINCT user_id, goal_id, created_at, end_date FROM lost)"
     f", p AS (SELECT user_id, goal_id, created_at, logged_at, new_amount FROM clean_pledges"
     f" WHERE new_amount IS NOT NULL AND logged_at IS NOT NULL AND {_COMPLETE})"

@@ -221,6 +221,9 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return union_all(parts)
 
 
+_CHECK_SCHEMA = "table_name string, check_name string, kind string, violations long"
+
+
 class KeyViolationError(RuntimeError):
     pass
 
@@ -230,19 +233,23 @@ def build_warehouse(
     source_dir: str,
     target: str | None = None,
     strict: bool = False,
-    batch_id: str = "warehouse",
+    batch_id: str | None = None,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Build, check and publish the seventeen tables; returns (key checks, published tables).
 
     The tables are written into an uncommitted run folder and checked there;
-    the commit record that makes them visible is written last. A rerun with
-    the same ``target`` and ``batch_id`` after a completed run rewrites nothing.
+    the commit record that makes them visible is written last. Each call builds
+    anew and replaces what ``target`` held, unless ``batch_id`` names a run that was
+    already published there: then nothing is rewritten. ``strict`` raises
+    :class:`KeyViolationError` if any key check fails, in both cases.
     """
     target = target or new_run_dir(spark, "warehouse")
     log = TableLog(spark, target)
-    if log.has_batch(batch_id):
+    if batch_id and log.has_batch(batch_id):
         published = read_published(spark, target)
-        return key_checks(published), published
+        checks = key_checks(published).collect()
+        _require_keys(checks, strict)
+        return spark.createDataFrame(checks, _CHECK_SCHEMA), published
     run_dir = log.new_data_path("run")
     # Every table is written once, straight into the uncommitted run folder.
     wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=run_dir))
@@ -252,14 +259,17 @@ def build_warehouse(
         name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in built.items()
     }
     checks = key_checks(written).collect()
+    _require_keys(checks, strict)
+    log.commit(batch_id or run_dir.rpartition("/")[2], "overwrite", run_dir, tables=",".join(written))
+    return spark.createDataFrame(checks, _CHECK_SCHEMA), read_published(spark, target)
+
+
+def _require_keys(checks: list, strict: bool) -> None:
     failing = [r for r in checks if r["violations"] > 0]
     if strict and failing:
         raise KeyViolationError(
             "key checks failed: " + ", ".join(f"{r['table_name']}->{r['check_name']}={r['violations']}" for r in failing)
         )
-    log.commit(batch_id, "overwrite", run_dir, tables=",".join(written))
-    result = spark.createDataFrame(checks, "table_name string, check_name string, kind string, violations long")
-    return result, read_published(spark, target)
 
 
 def goal_key_violations(goals: DataFrame) -> DataFrame:

@@ -26,6 +26,9 @@ from tablewright.sources.storage import TableLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+#: New files that one micro-batch takes from a feed, at most, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def _feed_stream(spark: SparkSession, location: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     """A stream over a feed location: a folder that receives files, or one exported file.
@@ -44,7 +47,7 @@ def _feed_stream(spark: SparkSession, location: str, schema, max_files_per_trigg
 
 
 def staged_datapoint_stream(
-    spark: SparkSession, exports: GoalExports, max_files_per_trigger: int | None = None
+    spark: SparkSession, exports: GoalExports, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """The three datapoint feeds as one stream, staged by position and tagged with the feed."""
     feeds = []
@@ -67,7 +70,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_clean_datapoints(
-    spark: SparkSession, source_dir: str, target: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, target: str | None = None, max_files_per_trigger: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Append cleaned datapoints to the staging table at ``target``; returns the table.
 
@@ -84,7 +87,7 @@ def stream_datapoint_dedup(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     rocksdb: bool = True,
 ) -> DataFrame:
     """Keep each distinct staged datapoint row once, however late its copy arrives.
@@ -139,7 +142,7 @@ def stream_daily_goal_totals(
     spark: SparkSession,
     source_dir: str,
     target: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
     rocksdb: bool = True,
     compact_every: int = 50,
 ) -> DataFrame:

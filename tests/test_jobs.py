@@ -30,7 +30,7 @@ def _rows(df, drop=()):
 
 def test_build_warehouse_publishes_all_tables_and_38_checks(spark):
     target = new_run_dir(spark, "test-warehouse")
-    checks, tables = W.build_warehouse(spark, data_dir(SMALL), target=target)
+    checks, tables = W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse")
     rows = checks.collect()
     assert len(rows) == 38
     assert sum(r.kind == "primary_key" for r in rows) == 17
@@ -38,11 +38,16 @@ def test_build_warehouse_publishes_all_tables_and_38_checks(spark):
     by_key = {(r.table_name, r.check_name): r.violations for r in rows}
     assert by_key[("datapoints", "primary_key")] == 0
     assert by_key[("goals", "users")] == 0
-    again, tables_again = W.build_warehouse(spark, data_dir(SMALL), target=target)
+    again, tables_again = W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse")
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
     assert TableLog(spark, target).records()[-1]["batch_id"] == "warehouse"
     assert len(TableLog(spark, target).records()) == 1
     assert set(tables_again) == set(tables)
+    with pytest.raises(W.KeyViolationError):
+        W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse", strict=True)
+    n_before = tables["goals"].count()
+    _, newer = W.build_warehouse(spark, data_dir("sf0.01"), target=target)
+    assert newer["goals"].count() > n_before
 
 
 def test_strict_warehouse_publishes_nothing_on_violations(spark):
@@ -178,7 +183,7 @@ def test_approximate_jobs_within_stated_error(spark):
             assert below - 0.01 <= q <= upto + 0.01
 
 
-@pytest.mark.parametrize("job", ["clean_goals", "clean_pledges", "clean_slope_history", "monthly_active_users"])
+@pytest.mark.parametrize("job", ["clean_goals", "clean_pledges", "clean_slope_history", "monthly_active_users", "first_entry_delay", "derailment_revenue"])
 def test_jobs_ignore_session_time_zone(spark, job):
     before = spark.conf.get("spark.sql.session.timeZone")
     results = []

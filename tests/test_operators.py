@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tablewright.operators import ids
 from tablewright.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode, seed_dimension
-from tablewright.operators.duplicates import duplicate_rows, keep_first
+from tablewright.operators.duplicates import duplicate_rows, goal_report_order, keep_first, sort_report
 from tablewright.operators.integrity import foreign_key_violations, primary_key_violations
 from tablewright.operators.joins import attribute_conflict_counts, attribute_conflicts, delete_matching
 from tablewright.operators.reshape import change_column, drop_columns
@@ -178,3 +178,10 @@ def test_csv_feed_keeps_blank_apart_from_null(spark, tmp_path):
     schema = StructType([StructField(c, StringType()) for c in "abc"])
     rows = [tuple(r) for r in read_raw(spark, str(path), schema, "csv").collect()]
     assert rows == [("x", "", None), ("", "y", "z")]
+
+
+def test_reports_sort_by_key_then_row_number(spark):
+    rows = [("u", "g", "2019", 5)] * 3 + [("u", "g", "2019", 7)] * 3 + [("u", "g", "2020", 1)] * 2
+    df = spark.createDataFrame(rows, "user_id string, goal_id string, created_at string, value int")
+    report = sort_report(duplicate_rows(df, df.columns), goal_report_order(df.columns, "created_at"))
+    assert [(r.created_at, r.row_num, r.value) for r in report.collect()] == [("2020", 2, 1), ("2019", 2, 5), ("2019", 2, 7), ("2019", 3, 5), ("2019", 3, 7)]

@@ -156,3 +156,10 @@ def test_text_shapes(spark):
         "epoch_fraction",
         "other",
     ]
+
+
+def test_a_final_line_end_makes_other_text(spark):
+    values = ["2019-06-01T12:00:00Z\n", "2019-06-01\n", "1559390400\n", "10\n"]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    parsed = df.select(S.zulu_text_to_timestamp("v").alias("a"), S.text_to_date("v").alias("b"), S.epoch_text_to_timestamp("v").alias("c"), S.text_to_money("v").alias("d"), text_shape("v").alias("e"))
+    assert [tuple(r) for r in parsed.collect()] == [(None, None, None, None, "other")] * 4
