@@ -194,16 +194,22 @@ def conventional_labels(nodes: list[Node]) -> np.ndarray | None:
     return labels.astype(float)
 
 
-def disguised(nodes: list[Node], labels: np.ndarray, rng: np.random.Generator) -> None:
-    """Change a labelled page so that the model can't rely on one convention alone.
+def disguised(nodes: list[Node], labels: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Change a labelled page so that the model can't rely on one convention alone; returns its new labels.
 
     Some surroundings move into the article, some markers vanish, and others are
-    exchanged for different ones.
+    exchanged for different ones. Some paragraphs of the article become comments or
+    the like, which look like prose and aren't part of it.
     """
     articles = [i for i, node in enumerate(nodes) if node.tag in MAIN_TAGS]
     side_words, side_tags = sorted(SIDE_WORDS), sorted(SIDE_TAGS)
+    new = labels.copy()
     for i, node in enumerate(nodes[1:], 1):
-        if not labels[i] and labels[node.parent] and node.tag != "#text":
+        if labels[i] and (not new[node.parent] or node.parent in articles and node.tag != "#text" and rng.random() < 0.15):
+            if new[node.parent]:
+                node.tag, node.words = "div", frozenset([str(rng.choice(side_words))])
+            new[i] = 0
+        elif not labels[i] and labels[node.parent] and node.tag != "#text":
             node.tag = str(rng.choice(side_tags)) if rng.random() < 0.3 else "div" if rng.random() < 0.7 else node.tag
             node.words = frozenset([str(rng.choice(side_words))]) if rng.random() < 0.7 or node.tag == "div" and rng.random() < 0.7 else frozenset()
             if articles and rng.random() < 0.5 and (node.words or node.tag in SIDE_TAGS):
@@ -211,6 +217,7 @@ def disguised(nodes: list[Node], labels: np.ndarray, rng: np.random.Generator) -
     if rng.random() < 0.5:
         for i in articles:
             nodes[i].tag, nodes[i].words = "div", frozenset(["content"]) if rng.random() < 0.5 else frozenset()
+    return new
 
 
 @dataclass
@@ -248,8 +255,8 @@ def train_page_model(pages: DataFrame, max_pages: int = 400, rounds: int = 12, d
                     rows.append(np.c_[node_features(nodes), labels])
                     for copy in range(3):
                         changed = PageTree(html).nodes
-                        disguised(changed, labels, np.random.default_rng([len(html), number, copy]))
-                        rows.append(np.c_[node_features(changed), labels])
+                        new = disguised(changed, labels, np.random.default_rng([len(html), number, copy]))
+                        rows.append(np.c_[node_features(changed), new])
             table = np.concatenate(rows) if rows else np.zeros((0, len(FEATURES) + 1))
             yield pa.RecordBatch.from_arrays([pa.array(list(table[:, :-1]), pa.list_(pa.float64())), pa.array(table[:, -1])], names=["x", "label"])
 
