@@ -10,9 +10,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tablewright.operators.ids import rank_ids
 
-# A lookup side up to this many rows is broadcast; a larger one is joined by shuffle.
-BROADCAST_ROWS = 1_000_000
-
 
 def seed_dimension(
     spark: SparkSession, rows: Sequence[tuple], schema: StructType, id_name: str = "id"
@@ -55,20 +52,17 @@ def lookup_encode(
     dim_id: str = "id",
     replace: bool = True,
     ignore_case: bool = True,
-    broadcast: bool | None = None,
+    broadcast: bool = False,
 ) -> DataFrame:
     """Replace ``column`` by the id of its label in ``dim`` (left join, every row kept).
 
     NULL and unknown labels give NULL. Labels in ``dim`` must be unique (ignoring
-    case when ``ignore_case``), so no row is multiplied. The dimension is
-    broadcast when ``broadcast`` is true (a fixed vocabulary of known size) or,
-    when it is ``None``, only after its row count is checked against
-    ``BROADCAST_ROWS``; a larger dimension is joined by shuffle.
+    case when ``ignore_case``), so no row is multiplied. ``broadcast`` is for
+    fixed vocabularies of known size; otherwise Spark picks the join by the
+    dimension's size in bytes.
     """
     norm = (lambda c: F.lower(c)) if ignore_case else (lambda c: c)
     side = dim.select(norm(F.col(label)).alias("_lookup_key"), F.col(dim_id).alias("_lookup_id"))
-    if broadcast is None:
-        broadcast = dim.count() <= BROADCAST_ROWS
     if broadcast:
         side = F.broadcast(side)
     joined = df.join(side, norm(df[column]) == side["_lookup_key"], "left")

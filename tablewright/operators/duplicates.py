@@ -7,17 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.ids import expand_counts
+from tablewright.operators.ids import CHUNK, expand_groups
 
 
 def duplicate_rows(
-    df: DataFrame, keys: Sequence[str], show: Sequence[str] | None = None, number: str = "row_num"
+    df: DataFrame, keys: Sequence[str], show: Sequence[str] | None = None, number: str = "row_num", chunk: int = CHUNK
 ) -> DataFrame:
     """Surplus rows per key: a group of n rows yields n-1 rows numbered 2..n.
 
     NULL keys group together. Groups are counted with a partial aggregate first,
     so even a key held by a third of all rows is only a count until the
-    surplus rows are generated, chunk by chunk. ``show`` picks which key
+    surplus rows are generated; a group of more than ``chunk`` of them is
+    generated by many tasks. ``show`` picks which key
     columns the report carries (all by default). Nothing is deleted.
     """
     show = list(keys) if show is None else list(show)
@@ -27,7 +28,7 @@ def duplicate_rows(
         .where(F.col("_n") > 1)
         .withColumn("_surplus", F.col("_n") - 1)
     )
-    out = expand_counts(counts, "_surplus", number, first=2)
+    out = expand_groups(counts, "_surplus", number, keys, first=2, chunk=chunk)
     return out.select(*show, F.col(number).cast("int").alias(number))
 
 

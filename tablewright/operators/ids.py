@@ -58,13 +58,28 @@ def expand_counts(
         F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(count / F.lit(chunk)).cast("long") - 1)),
     )
     if spread_by is not None:
-        chunks = chunks.repartition(*[F.col(c) for c in spread_by], F.col("_chunk"))
+        # With a stated number of partitions Spark doesn't merge them again, small as the descriptors are.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        chunks = chunks.repartition(parts, *[F.col(c) for c in spread_by], F.col("_chunk"))
     lo = F.col("_chunk") * F.lit(chunk)
     hi = F.least(count, lo + F.lit(chunk)) - 1
     out = chunks.withColumn(out_col, F.explode(F.sequence(F.col("_first") + lo, F.col("_first") + hi)))
     return out.drop("_first", "_chunk")
 
 
+def expand_groups(
+    df: DataFrame, count_col: str, out_col: str, keys: Sequence[str], first: Column | int = 0, chunk: int = CHUNK
+) -> DataFrame:
+    """:func:`expand_counts` for groups of any size: one larger than a chunk is expanded by many tasks.
+
+    ``keys`` identify a row of ``df``. Smaller groups expand where they are,
+    without a shuffle.
+    """
+    cold = expand_counts(df.where(F.col(count_col) <= chunk), count_col, out_col, first, chunk=chunk)
+    hot = expand_counts(df.where(F.col(count_col) > chunk), count_col, out_col, first, spread_by=keys, chunk=chunk)
+    return cold.unionByName(hot)
+
+
 def _bucket_count(rows: int, rows_per_bucket: int) -> int:
     return max(min(MIN_BUCKETS, rows), min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)))
 
@@ -113,12 +128,7 @@ def assign_ids(
     if largest <= chunk:
         # No bucket, hence no group of copies, exceeds one chunk.
         return expand_counts(numbered, "_copies", name, first, chunk=chunk).select(F.col(name), *cols)
-    # Groups of more than one chunk of copies are expanded by many tasks.
-    cold = expand_counts(numbered.where(F.col("_copies") <= chunk), "_copies", name, first, chunk=chunk)
-    hot = expand_counts(
-        numbered.where(F.col("_copies") > chunk), "_copies", name, first, spread_by=["_bucket", *cols], chunk=chunk
-    )
-    return cold.unionByName(hot).select(F.col(name), *cols)
+    return expand_groups(numbered, "_copies", name, ["_bucket", *cols], first, chunk).select(F.col(name), *cols)
 
 
 def rank_ids(df: DataFrame, order: Sequence[Column], name: str = "id", small: int = SMALL_DIMENSION) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.reshape import union_all
+
 
 def primary_key_violations(df: DataFrame, keys: Sequence[str], count: str = "n") -> DataFrame:
     """Distinct keys held by more than one row or with a NULL part, with their row count."""
@@ -20,9 +22,14 @@ def primary_key_violations(df: DataFrame, keys: Sequence[str], count: str = "n")
     )
 
 
-def primary_key_violation_rows(df: DataFrame, keys: Sequence[str]) -> int:
-    """How many rows break the key: rows of a repeated key or with a NULL part."""
-    return primary_key_violations(df, keys).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+def _without_parent(counted: DataFrame, parents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Counted references that no parent has.
+
+    An outer join, because Spark moves an anti-join below the count, where it
+    would meet every child row and repeat the parent's scans for each child.
+    """
+    known = parents.withColumn("_known", F.lit(True))
+    return counted.join(known, list(keys), "left").where(F.col("_known").isNull()).drop("_known")
 
 
 def foreign_key_violations(
@@ -31,19 +38,53 @@ def foreign_key_violations(
     """Distinct child references with no NULL part that match no parent key, with their row count.
 
     ``on`` lists shared column names, or maps child columns to parent columns.
-    The child is counted per reference first, so the anti-join sees distinct
+    The child is counted per reference first, so the join sees distinct
     values only; a hot reference costs one row.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {c: c for c in on}
     child_cols = list(pairs)
     counted = child.dropna(subset=child_cols).groupBy(*child_cols).agg(F.count(F.lit(1)).alias(count))
     parent_keys = parent.select(*[F.col(p).alias(c) for c, p in pairs.items()]).dropna().distinct()
-    return counted.join(parent_keys, child_cols, "left_anti")
+    return _without_parent(counted, parent_keys, child_cols)
 
 
-def composite_key_violations(child: DataFrame, parent: DataFrame, on: Sequence[str], count: str = "n") -> DataFrame:
-    """:func:`foreign_key_violations` on a multi-column key; a reference with any NULL part is exempt."""
-    return foreign_key_violations(child, parent, list(on), count)
+def shared_key_violations(children: Mapping[str, DataFrame], parent: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`foreign_key_violations` of several children of one parent, by ``child_table``.
+
+    The children are counted together and the parent's keys are built once.
+    """
+    references = union_all([df.select(F.lit(name).alias("child_table"), *keys) for name, df in children.items()])
+    counted = references.dropna(subset=list(keys)).groupBy("child_table", *keys).agg(F.count(F.lit(1)).alias("n"))
+    return _without_parent(counted, parent.select(*keys).dropna().distinct(), keys).select("child_table", *keys, "n")
+
+
+def lookup_id_violations(tables: Mapping[str, DataFrame], references: Sequence[tuple[str, str, str, str]]) -> DataFrame:
+    """Child values without a parent row, for many single-column keys in one pass.
+
+    ``references`` lists (child, column, parent, parent column). Every child is
+    read once, however many references it has: they are stacked as rows of
+    (reference, value as text), counted together and matched with the stacked
+    parent ids by one join. Returns ``child``, ``column``, ``parent``,
+    ``value`` and ``n``; NULL references are exempt.
+    """
+    children, parents = [], []
+    for child in dict.fromkeys(r[0] for r in references):
+        stacked = [
+            F.struct(F.lit(child).alias("child"), F.lit(c).alias("column"), F.lit(p).alias("parent"), F.lit(k).alias("key"), F.col(c).cast("string").alias("value"))
+            for name, c, p, k in references
+            if name == child
+        ]
+        children.append(tables[child].select(F.inline(F.array(*stacked))))
+    for parent, key in dict.fromkeys((r[2], r[3]) for r in references):
+        parents.append(tables[parent].select(F.lit(parent).alias("parent"), F.lit(key).alias("key"), F.col(key).cast("string").alias("value")))
+    counted = (
+        union_all(children)
+        .where(F.col("value").isNotNull())
+        .groupBy("child", "column", "parent", "key", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    found = _without_parent(counted, union_all(parents), ["parent", "key", "value"])
+    return found.select("child", "column", "parent", "value", "n")
 
 
 def type_violations(

@@ -39,7 +39,7 @@ def _complete(cols) -> Column:
 
 def goal_success_rate_by_type(wh: Warehouse) -> DataFrame:
     """Won, lost and ongoing goal versions per goal type, and the win rate among finished ones."""
-    g = wh.goals
+    g = wh.goal_rows
     return (
         g.groupBy("goal_type_id")
         .agg(
@@ -67,7 +67,7 @@ def win_rate_by_plan(wh: Warehouse) -> DataFrame:
 
 def derailments_by_month(wh: Warehouse) -> DataFrame:
     """Lost goal versions per calendar month of their end, with the users affected."""
-    lost = wh.goals.where((F.col("status_id") == 1) & F.col("end_date").isNotNull())
+    lost = wh.goal_rows.where((F.col("status_id") == 1) & F.col("end_date").isNotNull())
     return lost.groupBy(_month(F.col("end_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("derailments"), F.count_distinct("user_id").alias("users")
     )
@@ -209,7 +209,7 @@ def _child_counts(df: DataFrame, name: str) -> DataFrame:
 
 def goal_children_counts(wh: Warehouse) -> DataFrame:
     """Per complete goal key of the goals table, its rows in each of the five child tables."""
-    keys = wh.goals.where(_complete(GK)).select(*GK).distinct()
+    keys = wh.goal_rows.where(_complete(GK)).select(*GK).distinct()
     children = {
         "datapoints": wh.datapoint_rows,
         "pledges": wh.clean_pledges,
@@ -249,7 +249,7 @@ def daily_goal_totals(datapoints: DataFrame) -> DataFrame:
 
 def user_engagement(wh: Warehouse) -> DataFrame:
     """Per user: goals, versions, datapoints, active days and logging span."""
-    goals = wh.goals.groupBy("user_id").agg(
+    goals = wh.goal_rows.groupBy("user_id").agg(
         F.count_distinct("goal_id").alias("goals"),
         F.count_distinct(F.when(F.col("created_at").isNotNull(), F.struct("goal_id", "created_at"))).alias("versions"),
     )
@@ -277,7 +277,7 @@ def user_engagement(wh: Warehouse) -> DataFrame:
 
 def first_entry_delay(wh: Warehouse) -> DataFrame:
     """Seconds from each goal version's creation to its first datapoint."""
-    keys = wh.goals.where(_complete(GK)).select(*GK).distinct()
+    keys = wh.goal_rows.where(_complete(GK)).select(*GK).distinct()
     first = wh.datapoint_rows.where(_complete(GK)).groupBy(*GK).agg(F.min("logged_at").alias("first_logged"))
     return keys.join(first, GK, "left").select(
         *GK,

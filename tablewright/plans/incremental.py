@@ -54,12 +54,13 @@ def merge_into(
     read, never rewritten in place). A batch id already committed is skipped.
     """
     log = TableLog(spark, root)
-    if not log.has_batch(batch_id):
+    while not log.has_batch(batch_id):
+        version = log.version()
         current = log.read()
         merged = merge_latest(current.unionByName(delta), keys, version_col)
         path = log.new_data_path(batch_id)
         merged.write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, "overwrite", path)
+        log.commit(batch_id, "overwrite", path, after=version)
     return log.read()
 
 
@@ -71,15 +72,16 @@ def append_with_ids(
     Earlier rows are never rewritten. The ids of the batch are fixed when its
     data is written; the commit record stores the new last id, so a rerun of
     a committed batch adds nothing and a rerun of an unfinished one starts
-    from the same last id.
+    from the same last id. If another writer commits in the meantime, the batch
+    is numbered again from the new last id.
     """
     log = TableLog(spark, root)
-    if not log.has_batch(batch_id):
-        start = log.last_id()
+    while not log.has_batch(batch_id):
+        version, start = log.version(), log.last_id()
         numbered = assign_ids(batch, name=id_col, start=start)
         path = log.new_data_path(batch_id)
         numbered.write.mode("errorifexists").parquet(path)
         written = spark.read.parquet(path)
         rows = written.count()
-        log.commit(batch_id, "append", path, rows=rows, last_id=start + rows)
+        log.commit(batch_id, "append", path, rows=rows, last_id=start + rows, after=version)
     return log.read()

@@ -64,15 +64,19 @@ def build_autodata_integrations(clean_goals: DataFrame) -> DataFrame:
     return frequency_dimension(clean_goals, "autodata_source", name="name")
 
 
-def build_goals(clean_goals: DataFrame, vocab: dict[str, DataFrame], integrations: DataFrame) -> DataFrame:
-    """Goal versions with status, type, integration and feed as lookup ids; user attributes dropped."""
+def build_goals(clean_goals: DataFrame, vocab: dict[str, DataFrame], integrations: DataFrame | None = None) -> DataFrame:
+    """Goal versions with status, type, integration and feed as lookup ids; user attributes dropped.
+
+    Without ``integrations`` the result has no ``autodata_id``.
+    """
     df = clean_goals.drop("has_credit_card", "premium_plan")
     df = df.withColumn("completion_status", (F.col("completion_status") + 1).cast("int"))
     df = df.withColumnRenamed("completion_status", "status_id")
     df = lookup_encode(df, "goal_type", vocab["goal_types"], "name", "goal_type_id", broadcast=True)
-    df = lookup_encode(df, "autodata_source", integrations, "name", "autodata_id")
+    if integrations is not None:
+        df = lookup_encode(df, "autodata_source", integrations, "name", "autodata_id")
     df = lookup_encode(df, "data_source", vocab["data_sources"], "name", "data_source_id", broadcast=True)
-    return df.select(*GOAL_COLUMNS)
+    return df.select(*[c for c in GOAL_COLUMNS if integrations is not None or c != "autodata_id"])
 
 
 def build_activities(clean_strava: DataFrame, activity_groups: DataFrame) -> DataFrame:

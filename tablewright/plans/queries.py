@@ -218,7 +218,7 @@ def build_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def goal_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Goal keys of the goals table that repeat or have a NULL part."""
-    return W.goal_key_violations(_lazy(spark, source_dir).goals)
+    return W.goal_key_violations(_lazy(spark, source_dir).goal_rows)
 
 
 def child_goal_orphans(spark: SparkSession, source_dir: str) -> DataFrame:

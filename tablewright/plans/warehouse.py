@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.integrity import foreign_key_violations, primary_key_violations
+from tablewright.operators.integrity import lookup_id_violations, primary_key_violations, shared_key_violations
 from tablewright.operators.reshape import union_all
 from tablewright.plans import normalize as N
 from tablewright.plans.context import GoalRun
@@ -42,6 +42,13 @@ class Warehouse(GoalRun):
     def goals(self) -> DataFrame:
         return self.table("goals", lambda: N.build_goals(self.clean_goals, self.vocab, self.autodata_integrations))
 
+    @property
+    def goal_rows(self) -> DataFrame:
+        """The goals table without its integration id, for analyses that never read it."""
+        if "goals" in self._tables:
+            return self.goals.drop("autodata_id")
+        return self.table("goal_rows", lambda: N.build_goals(self.clean_goals, self.vocab), store=False)
+
     @property
     def users(self) -> DataFrame:
         return self.table("users", lambda: N.build_users(self.clean_goals, self.vocab["premium_plans"]))
@@ -189,8 +196,9 @@ FOREIGN_KEYS: tuple[ForeignKey, ...] = (
     ForeignKey("fitbit_autodata", ("metric_id",), "fitbit_metrics", ("id",)),
 )
 
-SINGLE_COLUMN_KEYS = tuple(fk for fk in FOREIGN_KEYS if len(fk.columns) == 1)
-GOAL_KEY_REFERENCES = tuple(fk for fk in FOREIGN_KEYS if fk.parent == "goals")
+LOOKUP_REFERENCES = tuple(
+    (fk.child, fk.columns[0], fk.parent, fk.parent_columns[0]) for fk in FOREIGN_KEYS if len(fk.columns) == 1
+)
 
 
 def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
@@ -198,27 +206,30 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
     A primary key's violations are the rows whose key repeats or has a NULL
     part; a foreign key's are the child rows with a complete reference that
-    matches no parent. All 38 checks run as one union, so a single job scans
-    each table for its checks.
+    matches no parent. All references of a table are checked in one pass over it.
     """
-    parts = []
-    for name, keys in PRIMARY_KEYS.items():
-        bad = primary_key_violations(tables[name], keys)
-        parts.append(
-            bad.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-                F.lit(name).alias("table_name"), F.lit("primary_key").alias("check_name"),
-                F.lit("primary_key").alias("kind"), "violations",
-            )
+    spark = tables["goals"].sparkSession
+    checks = [(name, "primary_key", "primary_key") for name in PRIMARY_KEYS]
+    checks += [(fk.child, fk.parent, "foreign_key") for fk in FOREIGN_KEYS]
+    found = [
+        primary_key_violations(tables[name], keys).select(
+            F.lit(name).alias("table_name"), F.lit("primary_key").alias("check_name"), "n"
         )
-    for fk in FOREIGN_KEYS:
-        bad = foreign_key_violations(tables[fk.child], tables[fk.parent], dict(zip(fk.columns, fk.parent_columns)))
-        parts.append(
-            bad.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")).select(
-                F.lit(fk.child).alias("table_name"), F.lit(fk.parent).alias("check_name"),
-                F.lit("foreign_key").alias("kind"), "violations",
-            )
+        for name, keys in PRIMARY_KEYS.items()
+    ]
+    found.append(
+        lookup_id_violations(tables, LOOKUP_REFERENCES).select(
+            F.col("child").alias("table_name"), F.col("parent").alias("check_name"), "n"
         )
-    return union_all(parts)
+    )
+    orphans = shared_key_violations({name: tables[name] for name in CHILD_FACTS}, tables["goals"], GOAL_KEY)
+    found.append(orphans.select(F.col("child_table").alias("table_name"), F.lit("goals").alias("check_name"), "n"))
+    totals = union_all(found).groupBy("table_name", "check_name").agg(F.sum("n").alias("_rows"))
+    return (
+        spark.createDataFrame(checks, "table_name string, check_name string, kind string")
+        .join(totals, ["table_name", "check_name"], "left")
+        .select("table_name", "check_name", "kind", F.coalesce("_rows", F.lit(0)).cast("long").alias("violations"))
+    )
 
 
 _CHECK_SCHEMA = "table_name string, check_name string, kind string, violations long"
@@ -280,22 +291,10 @@ def goal_key_violations(goals: DataFrame) -> DataFrame:
 def child_goal_orphans(wh: Warehouse, children: dict[str, DataFrame] | None = None) -> DataFrame:
     """Per child table, complete goal keys that match no goal version, with their row counts."""
     children = children or {name: getattr(wh, name) for name in CHILD_FACTS}
-    parts = []
-    for name, child in children.items():
-        bad = foreign_key_violations(child, wh.goals, list(GOAL_KEY))
-        parts.append(bad.select(F.lit(name).alias("child_table"), *GOAL_KEY, "n"))
-    return union_all(parts)
+    return shared_key_violations(children, wh.goal_rows, GOAL_KEY)
 
 
 def single_column_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Per single-column foreign key, child values with no parent, as text with their row counts."""
-    parts = []
-    for fk in SINGLE_COLUMN_KEYS:
-        col = fk.columns[0]
-        bad = foreign_key_violations(tables[fk.child], tables[fk.parent], {col: fk.parent_columns[0]})
-        parts.append(
-            bad.select(
-                F.lit(f"{fk.child}.{col}").alias("foreign_key"), F.col(col).cast("string").alias("value"), "n"
-            )
-        )
-    return union_all(parts)
+    found = lookup_id_violations(tables, LOOKUP_REFERENCES)
+    return found.select(F.concat_ws(".", "child", "column").alias("foreign_key"), "value", "n")

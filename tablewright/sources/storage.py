@@ -13,7 +13,6 @@ and transaction log do the same job.)
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 _RECORD_SCHEMA = "batch_id string, mode string, path string, rows long, last_id long, tables string"
 
 
-def copy_table(df: DataFrame, target: str, mode: str = "errorifexists") -> DataFrame:
-    """Store all rows of ``df`` with its schema at ``target`` and return the stored table."""
-    df.write.mode(mode).parquet(target)
-    return df.sparkSession.read.parquet(target)
-
-
-def create_table_as(df: DataFrame, target: str, columns: list[str] | None = None) -> DataFrame:
-    """Store a query result (optionally a column subset) as a new table."""
-    return copy_table(df.select(*columns) if columns else df, target)
-
-
 def try_read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -83,16 +71,26 @@ class TableLog:
     def new_data_path(self, label: str) -> str:
         return f"{self.root}/data/{label}-{uuid.uuid4().hex[:16]}"
 
-    def commit(self, batch_id: str, mode: str, path: str, rows: int = 0, last_id: int = 0, tables: str = "") -> bool:
-        """Write the commit record for data already stored at ``path``; False if the batch was committed."""
-        if self.has_batch(batch_id):
-            return False
-        existing = [r["v"] for r in self.records()]
-        version = (max(existing) + 1) if existing else 1
+    def version(self) -> int:
+        """Number of the last committed record, 0 for a new table."""
+        return max((r["v"] for r in self.records()), default=0)
+
+    def commit(
+        self, batch_id: str, mode: str, path: str, rows: int = 0, last_id: int = 0, tables: str = "", after: int | None = None
+    ) -> bool:
+        """Write the commit record for data already stored at ``path``.
+
+        False if the batch is committed already. Data derived from the table's
+        rows or last id names the version it was built on in ``after``; False if
+        another writer has committed since, and the caller builds it again.
+        """
         record = self.spark.createDataFrame([(batch_id, mode, path, rows, last_id, tables)], _RECORD_SCHEMA)
-        for attempt in range(version, version + 20):
+        for _ in range(20):
+            latest = self.version()
+            if self.has_batch(batch_id) or (after is not None and latest != after):
+                return False
             try:
-                record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_dir}/v={attempt:012d}")
+                record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_dir}/v={latest + 1:012d}")
                 return True
             except AnalysisException:
                 continue
@@ -106,22 +104,6 @@ class TableLog:
         return self.spark.read.parquet(*[r["path"] for r in live])
 
 
-def publish_tables(spark: SparkSession, target: str, tables: Mapping[str, DataFrame], batch_id: str) -> dict[str, DataFrame]:
-    """Write every table into one new run folder, then make the whole set visible at once.
-
-    If ``batch_id`` was already published, nothing is rewritten and the
-    published set is returned, so a rerun after a stop ends with the same
-    tables and never with part of a set.
-    """
-    log = TableLog(spark, target)
-    if not log.has_batch(batch_id):
-        run = log.new_data_path("run")
-        for name, df in tables.items():
-            df.write.mode("errorifexists").parquet(f"{run}/{name}")
-        log.commit(batch_id, "overwrite", run, tables=",".join(tables))
-    return read_published(spark, target)
-
-
 def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     live = TableLog(spark, target).live()
     if not live:

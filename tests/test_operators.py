@@ -11,9 +11,10 @@ from pyspark.sql.types import StructType
 from tablewright.operators import ids
 from tablewright.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode, seed_dimension
 from tablewright.operators.duplicates import duplicate_rows, goal_report_order, keep_first, sort_report
-from tablewright.operators.integrity import foreign_key_violations, primary_key_violations
+from tablewright.operators.integrity import foreign_key_violations, lookup_id_violations, primary_key_violations
 from tablewright.operators.joins import attribute_conflict_counts, attribute_conflicts, delete_matching
 from tablewright.operators.reshape import change_column, drop_columns
+from tablewright.plans import incremental
 from tablewright.sources.staging import stage_table, union_sources
 
 
@@ -185,3 +186,39 @@ def test_reports_sort_by_key_then_row_number(spark):
     df = spark.createDataFrame(rows, "user_id string, goal_id string, created_at string, value int")
     report = sort_report(duplicate_rows(df, df.columns), goal_report_order(df.columns, "created_at"))
     assert [(r.created_at, r.row_num, r.value) for r in report.collect()] == [("2020", 2, 1), ("2019", 2, 5), ("2019", 2, 7), ("2019", 3, 5), ("2019", 3, 7)]
+
+
+def test_large_duplicate_group_expands_in_several_tasks(spark):
+    rows = [("hot",)] * 100 + [("b",)] * 3 + [(None,)] * 2
+    report = duplicate_rows(spark.createDataFrame(rows, "k string"), ["k"], chunk=10)
+    got = report.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.row_num for r in got if r.k == "hot") == list(range(2, 101))
+    assert sorted((r.k or "", r.row_num) for r in got if r.k != "hot") == [("", 2), ("b", 2), ("b", 3)]
+    assert len({r.task for r in got if r.k == "hot"}) > 1
+
+
+def test_lookup_references_are_checked_together(spark):
+    tables = {
+        "child": spark.createDataFrame([(1, "x"), (7, "x"), (7, None), (None, "y")], "p int, q string"),
+        "numbers": spark.createDataFrame([(1,), (2,)], "id int"),
+        "names": spark.createDataFrame([("x",), ("7",)], "id string"),
+    }
+    found = lookup_id_violations(tables, [("child", "p", "numbers", "id"), ("child", "q", "names", "id")])
+    assert sorted(map(tuple, found.collect())) == [("child", "p", "numbers", "7", 2), ("child", "q", "names", "y", 1)]
+
+
+def test_two_writers_never_share_ids(spark, tmp_path, monkeypatch):
+    """A second append that commits while the first one is being numbered makes the first start over."""
+    root = str(tmp_path)
+    rows = spark.createDataFrame([("a",), ("b",), ("c",)], "v string")
+    number = incremental.assign_ids
+
+    def interrupted(*args, **kwargs):
+        monkeypatch.setattr(incremental, "assign_ids", number)
+        incremental.append_with_ids(spark, root, rows, "second")
+        return number(*args, **kwargs)
+
+    monkeypatch.setattr(incremental, "assign_ids", interrupted)
+    table = incremental.append_with_ids(spark, root, rows, "first")
+    assert sorted(r.id for r in table.collect()) == [1, 2, 3, 4, 5, 6]
+    assert incremental.append_with_ids(spark, root, rows, "first").count() == 6

@@ -53,3 +53,32 @@ def test_streaks_shuffle_twice_and_collapse_days_before_the_first(spark):
     plan = _plan(queries.goal_streaks(spark, data_dir("sf0.001")))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "SinglePartition" not in plan
+
+
+GOAL_JOBS = [
+    "goal_success_rate_by_type",
+    "derailments_by_month",
+    "goal_key_violations",
+    "child_goal_orphans",
+    "goal_children_counts",
+    "user_engagement",
+    "first_entry_delay",
+]
+
+
+def test_goal_analyses_start_no_job_before_they_are_read(spark):
+    """They need no integration ids, so nothing has to be counted or numbered to plan them."""
+    sc = spark.sparkContext
+    sc.setJobGroup("planning", "plan only")
+    try:
+        for name in GOAL_JOBS:
+            getattr(queries, name)(spark, data_dir("sf0.001"))
+        assert list(sc.statusTracker().getJobIdsForGroup("planning")) == []
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+
+
+@pytest.mark.parametrize(("name", "most"), [("child_goal_orphans", 10), ("foreign_key_violations", 26)])
+def test_key_checks_read_each_export_few_times(spark, name, most):
+    plan = _plan(getattr(queries, name)(spark, data_dir("sf0.001")))
+    assert plan.count("FileScan parquet") <= most
