@@ -113,18 +113,20 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, threshol
     work = Workspace(documents.sparkSession, label="near-duplicates")
     signatures = work.materialize(document_signatures(documents, shingle_words), "signatures")
     filled = signatures.where("n_shingles > 0")
-    first = filled.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
-    copies = work.materialize(filled.select("doc_id", "set_hash").join(first, "set_hash").select("doc_id", "first_id"), "copies")
-    different = signatures.join(copies.where("doc_id = first_id"), "doc_id", "left_semi")
+    # Written first, so that Spark knows its size and can split the join of a set that very many documents share.
+    shared = work.materialize(filled.groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1"), "shared-sets")
+    copies = work.materialize(filled.join(shared, "set_hash").where("doc_id > first_id").select("doc_id", "first_id"), "copies")
+    different = filled.join(copies, "doc_id", "left_anti")
 
     clusters = connected_components(_bucket_links(different), Workspace(documents.sparkSession, work.path("clusters")))
     clusters = work.materialize(clusters.join(signatures.select(F.col("doc_id").alias("node"), "n_shingles", "sketch"), "node"), "members")
     links = work.materialize(_confirmed_links(documents, clusters, shingle_words, threshold), "confirmed")
     groups = connected_components(links, Workspace(documents.sparkSession, work.path("groups")))
 
-    of_copy = copies.join(groups.withColumnRenamed("node", "first_id"), "first_id", "left").select("doc_id", F.coalesce("component", "first_id").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return signatures.select("doc_id", "n_shingles").join(of_copy, "doc_id", "left").select(
+    groups = work.materialize(groups, "grouped")
+    of_first = signatures.select("doc_id", "n_shingles").join(copies, "doc_id", "left").withColumn("node", F.coalesce("first_id", "doc_id"))
+    component = F.coalesce("component", "node")
+    return of_first.join(groups, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")
     )
 
