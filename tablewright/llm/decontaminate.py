@@ -33,7 +33,7 @@ _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256
 
 
 def item_words(text: bytes | None) -> list[bytes]:
-    """Lower-cased words (A-Z only); ASCII punctuation separates them."""
+    """Lower-cased words (A-Z only; Spark lowers other letters before); ASCII punctuation separates them."""
     return text.translate(_WORD_BYTES).split() if text else []
 
 
@@ -104,10 +104,10 @@ def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     of the item's BM25 score), ``question_overlap`` and ``answer_overlap``
     (shares of five-word shingles found in the passage; NULL without an answer).
     Both overlaps must reach one half. Long items are found by any of their parts. NULL
-    and empty texts match nothing. Items with equal ids count as one item.
+    and empty texts match nothing. Case is ignored. Items with equal ids count as one item.
     """
-    answer = F.col("answer").cast("string") if "answer" in items.columns else F.lit(None).cast("string")
-    items = items.select(F.col("item_id").cast("long"), F.col("text").cast("string"), answer.alias("answer")).where("text is not null and item_id is not null")
+    answer = F.lower(F.col("answer").cast("string")) if "answer" in items.columns else F.lit(None).cast("string")
+    items = items.select(F.col("item_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"), answer.alias("answer")).where("text is not null and item_id is not null")
     passes = -(-items.count() // INDEX_ITEMS) or 1
     found = None
     for number in range(passes):
@@ -131,7 +131,7 @@ def _search_documents(documents: DataFrame, items: list[tuple]) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
 
-    rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    rows = documents.select(F.col("doc_id").cast("long"), F.lower(F.col("text").cast("string")).alias("text"))
     return rows.mapInArrow(search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
 
 
