@@ -9,7 +9,7 @@ holds it too.
    occurrences of a window meet in one shard, and no shard sees unique text.
 3. Each shard indexes its different pieces in a compressed FM-index. A backward search
    for every window gives all its occurrences and the first document among them.
-   Windows of anchors that very many documents hold are compared by hash instead.
+   Windows of anchors that occur very often, also within one document, are compared by hash instead.
 4. Windows with an earlier document merge into the passages to remove.
 """
 
@@ -32,8 +32,8 @@ ANCHOR_WORDS = 5
 _POSITION = np.uint64(2**20 - 1)
 #: Pieces per shard, about.
 SHARD_PIECES = 25_000
-#: The pieces of an anchor in more documents than this would fill a shard; its windows are compared by hash.
-HOT_DOCUMENTS = 10_000
+#: An anchor with more pieces than this would fill a shard; its windows are compared by hash.
+HOT_PIECES = 10_000
 
 
 def window_anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +106,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
                 sums.append(xxhash.xxh3_128_digest(b" ".join(words)))
                 if len(words) >= window:
                     at, hashes = window_anchors(codes.of(words), window)
-                    found.append(np.unique(hashes[at]).view(np.int64))
+                    found.append(hashes[at[np.r_[True, np.diff(at) != 0]]].view(np.int64))  # one for each piece
                 else:
                     found.append(np.empty(0, np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums, pa.binary()), pa.array(found, pa.list_(pa.int64()))], names=["doc_id", "sum", "anchors"])
@@ -118,7 +118,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     rows = held.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("anchors").alias("anchor"))
     several = rows.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count("*").alias("n")).where("a < b")
     several = work.materialize(several.select("anchor", "n"), "shared")
-    usual = F.col("n") <= HOT_DOCUMENTS
+    usual = F.col("n") <= HOT_PIECES
     n_pieces, n_hot = several.agg(F.sum(F.when(usual, F.col("n"))), F.count_if(~usual)).first()
     shards = (n_pieces or 0) // SHARD_PIECES + 1
     wanted = rows.join(several.where(usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))

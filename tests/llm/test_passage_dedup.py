@@ -24,7 +24,7 @@ def brute_force(texts: dict[int, str | None], size: int) -> dict[int, str]:
 @pytest.mark.parametrize("hot", [10_000, 5])
 def test_matches_brute_force(spark, monkeypatch, hot):
     monkeypatch.setattr(passage_dedup, "SHARD_PIECES", 50)
-    monkeypatch.setattr(passage_dedup, "HOT_DOCUMENTS", hot)
+    monkeypatch.setattr(passage_dedup, "HOT_PIECES", hot)
     rng = random.Random(3)
     common = [f"w{i}" for i in range(40)] + ["é", "É", "x"]
     passages = [[rng.choice(common) for _ in range(n)] for n in (12, 13, 14, 30, 80)]
