@@ -20,7 +20,7 @@ from tablewright.plans.warehouse import Warehouse
 GK = list(GOAL_KEY)
 
 
-def _month(ts: Column) -> Column:
+def month_of(ts: Column) -> Column:
     """First day of the UTC calendar month of a ``timestamp_ntz``."""
     return F.trunc(F.to_date(ts), "month")
 
@@ -30,7 +30,7 @@ def _rate(won: str, lost: str) -> Column:
     return F.when(total > 0, F.col(won).cast("double") / total)
 
 
-def _complete(cols) -> Column:
+def complete(cols) -> Column:
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNotNull()
@@ -65,10 +65,10 @@ def win_rate_by_plan(wh: Warehouse) -> DataFrame:
     )
 
 
-def derailments_by_month(wh: Warehouse) -> DataFrame:
+def derailments_bymonth_of(wh: Warehouse) -> DataFrame:
     """Lost goal versions per calendar month of their end, with the users affected."""
     lost = wh.goal_rows.where((F.col("status_id") == 1) & F.col("end_date").isNotNull())
-    return lost.groupBy(_month(F.col("end_date")).alias("month")).agg(
+    return lost.groupBy(month_of(F.col("end_date")).alias("month")).agg(
         F.count(F.lit(1)).alias("derailments"), F.count_distinct("user_id").alias("users")
     )
 
@@ -113,7 +113,7 @@ def datapoint_entry_hours(wh: Warehouse) -> DataFrame:
 def monthly_active_users(wh: Warehouse) -> DataFrame:
     """Distinct users logging at least one datapoint per calendar month."""
     d = wh.datapoint_rows.where(F.col("logged_at").isNotNull())
-    return d.groupBy(_month(F.col("logged_at")).alias("month")).agg(
+    return d.groupBy(month_of(F.col("logged_at")).alias("month")).agg(
         F.count_distinct("user_id").alias("active_users"), F.count(F.lit(1)).alias("datapoints")
     )
 
@@ -121,7 +121,7 @@ def monthly_active_users(wh: Warehouse) -> DataFrame:
 def approx_monthly_active_users(wh: Warehouse, rsd: float = 0.01) -> DataFrame:
     """Monthly active users estimated with HyperLogLog++ (relative standard error ``rsd``)."""
     d = wh.datapoint_rows.where(F.col("logged_at").isNotNull())
-    return d.groupBy(_month(F.col("logged_at")).alias("month")).agg(
+    return d.groupBy(month_of(F.col("logged_at")).alias("month")).agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_est"),
         F.count(F.lit(1)).alias("datapoints"),
     )
@@ -141,12 +141,12 @@ def monthly_cohort_retention(wh: Warehouse) -> DataFrame:
     cohorts = (
         wh.clean_goals.where(F.col("created_at").isNotNull())
         .groupBy("user_id")
-        .agg(_month(F.min("created_at")).alias("cohort_month"))
+        .agg(month_of(F.min("created_at")).alias("cohort_month"))
     )
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_users"))
     active = (
         wh.datapoint_rows.where(F.col("logged_at").isNotNull())
-        .select("user_id", _month(F.col("logged_at")).alias("activity_month"))
+        .select("user_id", month_of(F.col("logged_at")).alias("activity_month"))
         .distinct()
     )
     joined = active.join(cohorts, "user_id").where(F.col("activity_month") >= F.col("cohort_month"))
@@ -169,7 +169,7 @@ def pledge_amounts_by_event(wh: Warehouse) -> DataFrame:
     # The event vocabulary is a fixed list of nine labels.
     p = wh.pledge_rows.join(F.broadcast(events), "event_id", "left")
     return p.groupBy(
-        F.coalesce(F.col("event"), F.lit("none")).alias("event"), _month(F.col("logged_at")).alias("month")
+        F.coalesce(F.col("event"), F.lit("none")).alias("event"), month_of(F.col("logged_at")).alias("month")
     ).agg(
         F.count(F.lit(1)).alias("pledges"),
         F.sum("new_amount").cast("decimal(20,2)").alias("total_amount"),
@@ -209,7 +209,7 @@ def _child_counts(df: DataFrame, name: str) -> DataFrame:
 
 def goal_children_counts(wh: Warehouse) -> DataFrame:
     """Per complete goal key of the goals table, its rows in each of the five child tables."""
-    keys = wh.goal_rows.where(_complete(GK)).select(*GK).distinct()
+    keys = wh.goal_rows.where(complete(GK)).select(*GK).distinct()
     children = {
         "datapoints": wh.datapoint_rows,
         "pledges": wh.clean_pledges,
@@ -219,7 +219,7 @@ def goal_children_counts(wh: Warehouse) -> DataFrame:
     }
     out = keys
     for name, df in children.items():
-        out = out.join(_child_counts(df.where(_complete(GK)), name), GK, "left")
+        out = out.join(_child_counts(df.where(complete(GK)), name), GK, "left")
     return out.select(*GK, *[F.coalesce(F.col(n), F.lit(0)).cast("long").alias(n) for n in children])
 
 
@@ -277,8 +277,8 @@ def user_engagement(wh: Warehouse) -> DataFrame:
 
 def first_entry_delay(wh: Warehouse) -> DataFrame:
     """Seconds from each goal version's creation to its first datapoint."""
-    keys = wh.goal_rows.where(_complete(GK)).select(*GK).distinct()
-    first = wh.datapoint_rows.where(_complete(GK)).groupBy(*GK).agg(F.min("logged_at").alias("first_logged"))
+    keys = wh.goal_rows.where(complete(GK)).select(*GK).distinct()
+    first = wh.datapoint_rows.where(complete(GK)).groupBy(*GK).agg(F.min("logged_at").alias("first_logged"))
     return keys.join(first, GK, "left").select(
         *GK,
         "first_logged",
@@ -416,35 +416,39 @@ def latest_goal_versions(wh: Warehouse) -> DataFrame:
     return keep_first(g, ["user_id", "goal_id"], [F.col("created_at"), F.col("updated_at")], latest=True)
 
 
-def derailment_revenue(wh: Warehouse) -> DataFrame:
-    """Estimated derailment charges per UTC month of derailment and premium plan.
+def priced_derailments(wh: Warehouse) -> DataFrame:
+    """Lost goal versions with an end date, each with the pledge in force when it ended.
 
-    A derailment is a lost goal version with an end date, counted once however
-    many copies of it were exported (with the first of their plans). It is charged the
-    pledge in force when it ended: the latest non-NULL pledge amount logged at
-    or before the end for that goal key (an as-of lookup). Plans are as
-    recorded on the goal version, lower-cased, 'free' when none. Derailments
-    with no pledge before their end count in ``derailments`` but charge
-    nothing, and are counted in ``unpriced``.
+    A derailment counts once however many copies of it were exported (with the
+    first of their plans, lower-cased, 'free' when none). Its ``charge`` is the
+    latest non-NULL pledge amount logged at or before the end for that goal key
+    (an as-of lookup), NULL if there is none.
     """
     lost = (
-        wh.clean_goals.where((F.col("completion_status") == 0) & F.col("end_date").isNotNull() & _complete(GK))
+        wh.clean_goals.where((F.col("completion_status") == 0) & F.col("end_date").isNotNull() & complete(GK))
         .select(*GK, "end_date", F.coalesce(F.lower("premium_plan"), F.lit("free")).alias("plan"))
         .groupBy(*GK, "end_date")
         .agg(F.min("plan").alias("plan"))
     )
-    pledges = wh.clean_pledges.where(
-        F.col("new_amount").isNotNull() & F.col("logged_at").isNotNull() & _complete(GK)
-    ).select(*GK, "logged_at", "new_amount")
+    pledges = wh.clean_pledges.where(complete([*GK, "logged_at", "new_amount"])).select(*GK, "logged_at", "new_amount")
     priced = (
         lost.join(pledges, GK)
         .where(F.col("logged_at") <= F.col("end_date"))
         .groupBy(*GK, "end_date")
         .agg(F.max_by("new_amount", F.struct("logged_at", "new_amount")).alias("charge"))
     )
-    charged = lost.join(priced, [*GK, "end_date"], "left")
+    return lost.join(priced, [*GK, "end_date"], "left")
+
+
+def derailment_revenue(wh: Warehouse) -> DataFrame:
+    """Estimated derailment charges per UTC month of derailment and premium plan.
+
+    Derailments with no pledge before their end count in ``derailments`` but
+    charge nothing, and are counted in ``unpriced``.
+    """
     return (
-        charged.groupBy(_month(F.col("end_date")).alias("month"), "plan")
+        priced_derailments(wh)
+        .groupBy(month_of(F.col("end_date")).alias("month"), "plan")
         .agg(
             F.count("*").alias("derailments"),
             F.count_if(F.col("charge").isNull()).alias("unpriced"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import analytics as A
-from tablewright.plans import audits
+from tablewright.plans import audits, reports
 from tablewright.plans import warehouse as W
 from tablewright.plans.model import goal_outcome_scores
 from tablewright.plans.warehouse import Warehouse
@@ -388,6 +388,44 @@ def goal_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return goal_outcome_scores(_lazy(spark, source_dir))
 
 
+# -- reports -------------------------------------------------------------------
+
+def subscription_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscribers and fee revenue per month and premium plan."""
+    return reports.subscription_revenue(_lazy(spark, source_dir))
+
+
+def pledge_escalation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal version, how often and by how much its pledge rose before it first derailed."""
+    return reports.pledge_escalation(_lazy(spark, source_dir))
+
+
+def goal_entry_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per goal version, the longest pause between entry days."""
+    return reports.goal_entry_gaps(_lazy(spark, source_dir).datapoint_rows)
+
+
+def datapoint_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Datapoints far above what their goal version usually logs."""
+    return reports.datapoint_outliers(_lazy(spark, source_dir).datapoint_rows)
+
+
+def retention_by_early_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of users still logging months later, by active days in their first month."""
+    return reports.retention_by_early_engagement(_lazy(spark, source_dir))
+
+
+def retention_after_charge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of derailed users who log data again soon after, by amount charged."""
+    return reports.retention_after_charge(_lazy(spark, source_dir))
+
+
+def monthly_platform_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Growth, engagement, outcomes and revenue per month, written as a table."""
+    wh = _lazy(spark, source_dir)
+    return wh.workspace.materialize(reports.monthly_platform_report(wh), "monthly_platform_report")
+
+
 # -- streams -----------------------------------------------------------------
 
 def stream_clean_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -670,6 +670,82 @@ DERAILMENT_REVENUE = _with(*_CG, *_CP) + (
 )
 
 
+_MONTHS_2019 = "months AS (SELECT CAST(m AS DATE) AS month FROM range(DATE '2019-01-01', DATE '2020-01-01', INTERVAL 1 MONTH) t(m))"
+_FEES = "fees(id, plan, fee) AS (VALUES (1, 'beelite', 8), (2, 'planbee', 16), (3, 'infinibee', 8), (4, 'beeplus', 16), (5, 'beemium', 32))"
+
+SUBSCRIPTION_REVENUE = _with(*_CG, _MONTHS_2019, _FEES) + """
+, held AS (
+  SELECT month, user_id, fees.plan, row_number() OVER (PARTITION BY month, user_id ORDER BY created_at DESC, coalesce(fee, 0) DESC, id) AS place
+  FROM months JOIN clean_goals ON created_at < month + INTERVAL 1 MONTH AND (end_date IS NULL OR end_date >= month)
+  LEFT JOIN fees ON lower(premium_plan) = fees.plan)
+SELECT month, plan, count(user_id) AS subscribers, CAST(count(user_id) * fee AS DECIMAL(20,2)) AS revenue
+FROM months CROSS JOIN fees LEFT JOIN (FROM held WHERE place = 1) USING (month, plan) GROUP BY month, plan, fee"""
+
+PLEDGE_ESCALATION = _with(*_CG, *_CP) + f"""
+, goal AS (
+  SELECT user_id, goal_id, created_at, min(end_date) FILTER (WHERE completion_status = 0) AS derailed_at
+  FROM clean_goals WHERE {_COMPLETE} GROUP BY ALL)
+, pledge AS (
+  SELECT user_id, goal_id, created_at, derailed_at, logged_at, max(new_amount) AS amount
+  FROM goal JOIN clean_pledges USING (user_id, goal_id, created_at)
+  WHERE new_amount IS NOT NULL AND (logged_at < derailed_at OR (derailed_at IS NULL AND logged_at IS NOT NULL)) GROUP BY ALL)
+, step AS (SELECT *, amount - lag(amount) OVER (PARTITION BY user_id, goal_id, created_at ORDER BY logged_at) AS rise FROM pledge)
+SELECT user_id, goal_id, created_at, goal.derailed_at, count(rise) AS rises, CAST(coalesce(sum(rise), 0) AS DECIMAL(20,2)) AS total_rise
+FROM goal LEFT JOIN (FROM step WHERE rise > 0) USING (user_id, goal_id, created_at) GROUP BY ALL"""
+
+GOAL_ENTRY_GAPS = _with(*_DP) + """
+, days AS (SELECT DISTINCT user_id, goal_id, created_at, entry_date FROM dp WHERE entry_date IS NOT NULL)
+, gaps AS (SELECT *, lead(entry_date) OVER (PARTITION BY user_id, goal_id, created_at ORDER BY entry_date) - entry_date AS gap FROM days)
+, placed AS (SELECT *, row_number() OVER (PARTITION BY user_id, goal_id, created_at ORDER BY gap DESC NULLS LAST, entry_date) AS place FROM gaps)
+SELECT user_id, goal_id, created_at, CAST(gap AS INTEGER) AS longest_gap, CASE WHEN gap IS NOT NULL THEN entry_date END AS gap_start
+FROM placed WHERE place = 1"""
+
+DATAPOINT_OUTLIERS = _with(*_DP) + """
+, sized AS (
+  SELECT *, median(abs(CAST(value AS DOUBLE))) OVER (PARTITION BY user_id, goal_id, created_at) AS typical FROM dp WHERE value IS NOT NULL)
+SELECT * FROM sized WHERE abs(CAST(value AS DOUBLE)) > 100 * greatest(typical, 1)"""
+
+RETENTION_BY_EARLY_ENGAGEMENT = _with(*_CG, *_DP) + """
+, starts AS (SELECT user_id, min(created_at) AS start FROM clean_goals WHERE created_at IS NOT NULL GROUP BY user_id)
+, known AS (FROM starts WHERE start + INTERVAL 180 DAY <= (SELECT max(logged_at) FROM dp))
+, users AS (
+  SELECT user_id, count(DISTINCT CAST(logged_at AS DATE)) FILTER (WHERE logged_at >= start AND logged_at < start + INTERVAL 30 DAY) AS early_days,
+    count(*) FILTER (WHERE logged_at >= start + INTERVAL 90 DAY AND logged_at < start + INTERVAL 180 DAY) > 0 AS retained
+  FROM known LEFT JOIN dp USING (user_id) GROUP BY user_id)
+SELECT CAST(early_days AS INTEGER) AS early_days, count(*) AS users, count(*) FILTER (WHERE retained) AS retained,
+  count(*) FILTER (WHERE retained) / count(*) AS retention FROM users GROUP BY early_days"""
+
+_PRICED = f"""
+, lost AS (SELECT DISTINCT user_id, goal_id, created_at, end_date FROM clean_goals WHERE completion_status = 0 AND end_date IS NOT NULL AND {_COMPLETE})
+, priced AS (
+  SELECT l.*, (SELECT p.new_amount FROM clean_pledges p WHERE p.user_id = l.user_id AND p.goal_id = l.goal_id AND p.created_at = l.created_at
+    AND p.logged_at <= l.end_date AND p.new_amount IS NOT NULL ORDER BY p.logged_at DESC, p.new_amount DESC LIMIT 1) AS amount FROM lost l)"""
+
+RETENTION_AFTER_CHARGE = _with(*_CG, *_CP, *_DP) + _PRICED + """
+, known AS (
+  SELECT amount, EXISTS (FROM dp WHERE dp.user_id = priced.user_id AND logged_at > end_date AND logged_at <= end_date + INTERVAL 30 DAY) AS back
+  FROM priced WHERE end_date + INTERVAL 30 DAY <= (SELECT max(logged_at) FROM dp))
+SELECT amount, count(*) AS derailments, count(*) FILTER (WHERE back) AS returned, count(*) FILTER (WHERE back) / count(*) AS return_rate
+FROM known GROUP BY amount"""
+
+MONTHLY_PLATFORM_REPORT = _with(*_CG, *_CP, *_DP, _MONTHS_2019) + _PRICED + f"""
+, newest AS (SELECT user_id, date_trunc('month', min(created_at)) AS month FROM clean_goals GROUP BY user_id)
+, active AS (SELECT DISTINCT user_id, date_trunc('month', logged_at) AS month FROM dp)
+, started AS (SELECT DISTINCT user_id, goal_id, created_at FROM clean_goals)
+, ended AS (SELECT DISTINCT user_id, goal_id, created_at, end_date, completion_status FROM clean_goals)
+, fees AS ({SUBSCRIPTION_REVENUE})
+SELECT month, (SELECT count(*) FROM newest n WHERE n.month = m.month) AS new_users,
+  (SELECT count(*) FROM active a WHERE a.month = m.month) AS active_users,
+  (SELECT count(*) FROM active a JOIN active b USING (user_id) WHERE a.month = m.month AND b.month = m.month - INTERVAL 1 MONTH) AS returning_users,
+  (SELECT count(*) FROM started s WHERE date_trunc('month', s.created_at) = m.month) AS goals_started,
+  (SELECT count(*) FROM ended e WHERE date_trunc('month', e.end_date) = m.month AND completion_status = 1) AS won,
+  (SELECT count(*) FROM ended e WHERE date_trunc('month', e.end_date) = m.month AND completion_status = 0) AS derailments,
+  (SELECT CAST(sum(subscribers) AS BIGINT) FROM fees f WHERE f.month = m.month) AS subscribers,
+  (SELECT CAST(sum(revenue) AS DECIMAL(20,2)) FROM fees f WHERE f.month = m.month) AS subscription_revenue,
+  (SELECT CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) FROM priced p WHERE date_trunc('month', p.end_date) = m.month) AS charge_revenue
+FROM months m"""
+
+
 def reference_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL returning the same rows."""
     return {
@@ -725,6 +801,13 @@ def reference_sql() -> dict[str, str]:
         "top_users_by_datapoints": TOP_USERS_BY_DATAPOINTS,
         "user_plan_spans": USER_PLAN_SPANS,
         "goal_versions": GOAL_VERSIONS,
+        "subscription_revenue": SUBSCRIPTION_REVENUE,
+        "pledge_escalation": PLEDGE_ESCALATION,
+        "goal_entry_gaps": GOAL_ENTRY_GAPS,
+        "datapoint_outliers": DATAPOINT_OUTLIERS,
+        "retention_by_early_engagement": RETENTION_BY_EARLY_ENGAGEMENT,
+        "retention_after_charge": RETENTION_AFTER_CHARGE,
+        "monthly_platform_report": MONTHLY_PLATFORM_REPORT,
         "stream_clean_datapoints": CLEAN_DATAPOINTS_SQL,
         "stream_datapoint_dedup": STREAM_DATAPOINT_DEDUP,
         "stream_daily_goal_totals": DAILY_GOAL_TOTALS,
