@@ -145,10 +145,11 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 
     dealt = texts.join(wanted, "doc_id").mapInArrow(pieces, "doc_id long, start int, n int, shard long, words binary")
     covered = dealt.groupBy("shard").applyInPandas(lambda group: earlier_windows(group, window), "doc_id long, start int, covered long")
+    covered = covered.select("doc_id", F.array("start").alias("starts"), F.array("covered").alias("covered"))
     if n_hot:
         hot = rows.join(several.where(~usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
         covered = covered.union(_earlier_hot_windows(texts.join(hot, "doc_id"), window, work))
-    covered = covered.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("covered").alias("covered"))
+    covered = covered.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("covered")).alias("covered"))
     removed = work.materialize(covered.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "removed")
 
     def remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,8 +174,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
 def _earlier_hot_windows(texts: DataFrame, window: int, work: Workspace) -> DataFrame:
     """What `earlier_windows` finds, for the windows of very frequent anchors.
 
-    The first document of each window is a partial aggregate over 64-bit hashes,
-    and Spark can split the join back, so no task has to hold a hot passage.
+    A document gives one row for each different window, with all its places. The
+    first document of each window is a partial aggregate over 64-bit hashes, and
+    Spark can split the join back, so no task has to hold a hot passage.
     """
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,18 +186,20 @@ def _earlier_hot_windows(texts: DataFrame, window: int, work: Workspace) -> Data
                 own = codes.of(text.split())
                 at, hashes = window_anchors(own, window)
                 starts = np.flatnonzero(np.isin(hashes[at], np.asarray(shared.values).view(np.uint64)))
-                found.append((np.full(len(starts), doc_id), starts, window_codes(own, window)[starts].view(np.int64)))
+                same = window_codes(own, window)[starts]
+                different, sizes = np.unique(same, return_counts=True)
+                found.append((np.full(len(sizes), doc_id), sizes, different.view(np.int64), starts[np.argsort(same)]))
                 if len(found) == 500:
                     yield flush()
             yield flush()
 
     def flush() -> pa.RecordBatch:
-        columns = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 3
-        batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64()), strict=True)], names=["doc_id", "start", "code"])
+        doc_ids, sizes, different, starts = map(np.concatenate, zip(*found, strict=True)) if found else [np.empty(0, np.int64)] * 4
+        places = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(starts, pa.int32()))
         found.clear()
-        return batch
+        return pa.RecordBatch.from_arrays([pa.array(doc_ids, pa.int64()), places, pa.array(different, pa.int64())], names=["doc_id", "starts", "code"])
 
     found: list[tuple] = []
-    rows = work.materialize(texts.mapInArrow(windows, "doc_id long, start int, code long"), "hot-windows")
+    rows = work.materialize(texts.mapInArrow(windows, "doc_id long, starts array<int>, code long"), "hot-windows")
     first = rows.groupBy("code").agg(F.min("doc_id").alias("first_id"))
-    return rows.join(first, "code").where("doc_id > first_id").select("doc_id", "start", F.lit(1).cast("long").alias("covered"))
+    return rows.join(first, "code").where("doc_id > first_id").select("doc_id", "starts", F.transform("starts", lambda _: F.lit(1).cast("long")).alias("covered"))
