@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import defaultdict
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
+from tablewright.plans import queries
 from tablewright.plans.analytics import entry_streaks
 
 D = dt.date
@@ -58,3 +60,10 @@ def test_entry_streaks_match_brute_force(spark):
     assert got == _brute_streaks(rows)
     assert got[("u1", "g1", c1)] == (7, 3, 3, D(2019, 1, 1), D(2019, 1, 3), 3)
     assert got[("u1", "g1", c2)] == (3, 2, 2, D(2019, 1, 31), D(2019, 2, 1), 1)
+
+
+def test_derailments_by_month_counts_lost_goals_and_their_users(spark, monkeypatch):
+    rows = [("u1", 1, T(2019, 1, 31, 23)), ("u1", 1, T(2019, 1, 2)), ("u2", 1, T(2019, 2, 1)), ("u2", 2, T(2019, 2, 1)), ("u3", 1, None)]
+    goals = spark.createDataFrame(rows, "user_id string, status_id int, end_date timestamp_ntz")
+    monkeypatch.setattr(queries, "_lazy", lambda spark, source_dir: SimpleNamespace(goal_rows=goals))
+    assert sorted(map(tuple, queries.derailments_by_month(spark, "").collect())) == [(D(2019, 1, 1), 2, 1), (D(2019, 2, 1), 1, 1)]
