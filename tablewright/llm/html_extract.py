@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose text is never shown as part of a page.
-HIDDEN = frozenset("head title script style noscript template svg math iframe object select option button textarea canvas audio video".split())
+HIDDEN = frozenset("title script style noscript noframes template svg math iframe object select datalist option button textarea canvas audio video".split())
+#: What a page's head may hold; anything else starts the body, as </head> may be left out.
+_IN_HEAD = frozenset("head title base basefont bgsound link meta style script noscript noframes template".split())
+#: Hidden elements without elements inside: their first end tag ends them.
+_RAW = frozenset("title script style noscript noframes iframe textarea".split())
+#: Hidden elements that end with the block around them, and those that the next one of their kind ends.
+_ENDED_AROUND, _ENDED_BY_NEXT = frozenset("datalist option button svg math canvas audio video".split()), frozenset("select option button".split())
+#: Drawings and formulas end at the start of a block, except in these parts of them.
+_DRAWN, _HTML_IN_DRAWN = frozenset({"svg", "math"}), frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
 #: Elements that start a block of their own.
 BLOCKS = frozenset(
     "html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption pre blockquote "
@@ -73,17 +81,21 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.nodes = [Node("#page", -1)]
         self.open = [("#page", 0)]
-        self.hidden = ""
+        self.in_head = False
+        self.hidden: list[str] = []  # the open hidden element and those open in it
         self.links = 0
         self.run: Node | None = None
         self.feed(html)
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.hidden:
+        if self.hidden and self._stays_hidden(tag):
             return
+        self.in_head = tag == "head" or self.in_head and tag in _IN_HEAD
         if tag in HIDDEN:
-            self.hidden = tag
+            self.hidden = [tag]
+        elif self.in_head:
+            return
         elif tag in BLOCKS:
             self._end_open(_ENDED_BY.get(tag, {"p"}))
             parent = self.open[-1][1]
@@ -97,6 +109,22 @@ class PageTree(HTMLParser):
             if tag == "br" and self.run:
                 self.run.parts.append(" ")
 
+    def _stays_hidden(self, tag: str) -> bool:
+        """Take a start tag in a hidden element; False if that element ends before it."""
+        if self.hidden[-1] in _RAW:
+            return True
+        if tag in _ENDED_BY_NEXT and tag in self.hidden:
+            self._end_hidden(tag)
+        elif tag in BLOCKS and self.hidden[0] in _DRAWN and _HTML_IN_DRAWN.isdisjoint(self.hidden):
+            self.hidden = []
+        if self.hidden and tag not in VOID:
+            self.hidden.append(tag)
+        return bool(self.hidden)
+
+    def _end_hidden(self, tag: str) -> None:
+        while self.hidden.pop() != tag:
+            pass
+
     def _end_open(self, tags: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i][0] in tags:
@@ -108,8 +136,14 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:
-            if tag == self.hidden:
-                self.hidden = ""
+            if tag in self.hidden:
+                self._end_hidden(tag)
+                return
+            if tag not in BLOCKS or self.hidden[0] not in _ENDED_AROUND or self.hidden[-1] in _RAW or all(tag != name for name, _ in self.open):
+                return
+            self.hidden = []
+        if tag == "head":
+            self.in_head = False
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:
@@ -120,7 +154,7 @@ class PageTree(HTMLParser):
                     break
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in HIDDEN:
+        if not self.hidden and tag not in HIDDEN:
             self.handle_starttag(tag, attrs)
 
     def handle_data(self, data: str) -> None:
@@ -129,6 +163,7 @@ class PageTree(HTMLParser):
         if self.run is None:
             if data.isspace():
                 return
+            self.in_head = False
             self.run = Node("#text", self.open[-1][1])
             self.nodes.append(self.run)
         self.run.parts.append(data)

@@ -46,3 +46,21 @@ def test_empty_tables(pages):
 def test_very_long_and_deep_pages():
     nodes = PageTree("<div>" * 3000 + "word " * 100_000).nodes
     assert len(nodes) == 3002 and len("".join(nodes[-1].parts)) == 500_000
+
+
+@pytest.mark.parametrize(
+    ("html", "shown"),
+    [
+        ("<html><head><title>T</title><meta name=a><body><p>One", ["One"]),
+        ("<head><title>T</title><link rel=x><p>One", ["One"]),
+        ("<head><style>p {}</style>One", ["One"]),
+        ("<div><datalist><option>A<option>B</datalist><p>One</div><p>Two", ["One", "Two"]),
+        ("<select><optgroup><option>A<option>B</select><p>One", ["One"]),
+        ("<div><option>A<option>B</div><p>One", ["One"]),
+        ("<div><button>A<div>B</div>C</button>One</div>", ["One"]),
+        ("<div><svg><svg><path></svg><text>A</text></svg>One</div>", ["One"]),
+        ("<div><noscript><p>A</div><noscript>B</noscript>One</div>", ["One"]),
+    ],
+)
+def test_hidden_elements_end_without_their_end_tags(html, shown):
+    assert ["".join(node.parts) for node in PageTree(html).nodes if node.parts] == shown
