@@ -102,7 +102,8 @@ def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     Documents need ``doc_id`` and ``text``; items need ``item_id`` and ``text``
     (the question) and may have ``answer``. Other columns are ignored. Returns ``doc_id``, ``item_id``, ``score`` (0 to 1, share
     of the item's BM25 score), ``question_overlap`` and ``answer_overlap``
-    (shares of five-word shingles found in the passage; NULL without an answer).
+    (shares of five-word shingles found: the question's in one passage, the answer's
+    anywhere in the document, as it may be long or stand apart; NULL without an answer).
     Both overlaps must reach one half. Long items are found by any of their parts. NULL
     and empty texts match nothing. Case is ignored. Items with equal ids count as one item.
     """
@@ -135,8 +136,13 @@ def _search_documents(documents: DataFrame, items: list[tuple]) -> DataFrame:
     return rows.mapInArrow(search, "doc_id long, item_id long, score double, question_overlap double, answer_overlap double")
 
 
+def _runs(words: list[bytes], size: int) -> set[tuple]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
 def matches_in(words: list[bytes], index: ItemIndex) -> Iterator[tuple[int, float, float, float | None]]:
-    """Items found in the overlapping passages of one text."""
+    """Items whose question is in one of the text's overlapping passages, and whose answer is in the text."""
+    whole: dict[int, set[tuple]] = {}
     terms = np.fromiter(map(index.terms.get, words, repeat(-1)), np.int64, len(words))
     for start in range(0, max(len(words) - STEP, 1), STEP):
         own = np.unique(terms[start : start + 2 * STEP])
@@ -146,8 +152,13 @@ def matches_in(words: list[bytes], index: ItemIndex) -> Iterator[tuple[int, floa
         near = None
         for part, score in index.search(own, LEAST_SCORE):
             passage = words[start : start + 2 * STEP]
-            near = near or {size: {tuple(passage[i : i + size]) for i in range(len(passage) - size + 1)} for size in range(1, SHINGLE + 1)}
+            near = near or {size: _runs(passage, size) for size in range(1, SHINGLE + 1)}
             item_id, question, answer = index.parts[part]
-            overlaps = [sum(s in near[len(s)] for s in own_shingles) / len(own_shingles) if own_shingles else None for own_shingles in (question, answer)]
-            if overlaps[0] >= LEAST_OVERLAP and (overlaps[1] is None or overlaps[1] >= LEAST_OVERLAP):
-                yield item_id, min(score, 1.0), overlaps[0], overlaps[1]
+            asked, answered = sum(s in near[len(s)] for s in question) / len(question), None
+            if asked >= LEAST_OVERLAP and answer:
+                size = len(next(iter(answer)))
+                if size not in whole:
+                    whole[size] = _runs(words, size)
+                answered = len(answer & whole[size]) / len(answer)
+            if asked >= LEAST_OVERLAP and (answered is None or answered >= LEAST_OVERLAP):
+                yield item_id, min(score, 1.0), asked, answered
