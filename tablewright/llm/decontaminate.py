@@ -9,6 +9,8 @@ Items that do reach it are checked for a real overlap of question and answer.
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
@@ -30,10 +32,28 @@ LEAST_SCORE, LEAST_OVERLAP = 0.5, 0.5
 SHINGLE = 5
 _K1, _B = 1.2, 0.75
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
+#: Spaces, punctuation and symbols beyond ASCII, and the zero-width space; pictographs are apart, as they make a set slow.
+_SEPARATORS = re.compile("[%s\u200b]+" % "".join(c for c in map(chr, range(128, 0x10000)) if unicodedata.category(c)[0] in "ZPS" or c == "\x85"))
+_PICTOGRAPHS = re.compile("[\U0001f000-\U0001faff]+")
+#: First UTF-8 bytes of pictographs and of scripts without spaces; most other texts have none.
+_RARE_BYTES = re.compile(rb"[\xe0\xe1\xe3-\xf4]")
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Tai scripts, Javanese, kana, Bopomofo and Han.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3021-\u312f\u31a0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9ff\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U0001b000-\U0001b16f\U00020000-\U0003ffff]"
+)
 
 
 def item_words(text: bytes | None) -> list[bytes]:
-    """Lower-cased words (A-Z only; Spark lowers other letters before); ASCII punctuation separates them."""
+    """Lower-cased words (A-Z only; Spark lowers other letters before), without spaces, punctuation and symbols.
+
+    In scripts that put no spaces between words, each character is a word.
+    """
+    if text and not text.isascii():
+        spaced = _SEPARATORS.sub(" ", text.decode())
+        if _RARE_BYTES.search(text):
+            spaced = _UNSPACED.sub(r" \g<0> ", _PICTOGRAPHS.sub(" ", spaced))
+        text = spaced.encode()
     return text.translate(_WORD_BYTES).split() if text else []
 
 

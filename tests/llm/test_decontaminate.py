@@ -21,3 +21,16 @@ def test_answers_may_be_long_or_stand_apart():
     question, long, short = prose(rng, 30), prose(rng, 600), prose(rng, 8)
     text = f"{prose(rng, 90)} {question} {long} {short}"
     assert found(text, (question, long), (question, short), (question, prose(rng, 8)), (question, None)) == {0, 1, 3}
+
+
+def test_items_inside_text_without_spaces():
+    chinese, thai, french = "哪一颗行星离太阳最近并且没有卫星", "ดาวเคราะห์ดวงใดอยู่ใกล้ดวงอาทิตย์มากที่สุด", "quelle planète tourne le plus vite autour du soleil"
+    other = "今天的天气很好我们去公园散步吧"
+    items = [(chinese, None), (thai, None), (french, None), (other, None)]
+    assert found(f"老师问大家{chinese}然后等待回答。", *items) == {0}
+    assert found(f"ครูถามว่า{thai}และรอคำตอบ", *items) == {1}
+    assert found("«" + french.replace(" ", "\u00a0") + "»", *items) == {2}
+
+
+def test_words_end_at_any_space_or_punctuation():
+    assert item_words("L’été\u2003«Noël»—x😀y\u3000東京、OK 한국어 हिन्दी".encode()) == [w.encode() for w in "l été noël x y 東 京 ok 한국어 हिन्दी".split()]
