@@ -44,3 +44,9 @@ def test_toxicity(spark):
     assert [r.predicted for r in score_toxicity(odd, model).orderBy("doc_id").collect()] == [0, 0, 1]
     plain = train_toxicity_model(docs, marks.limit(0))
     assert plain.weights == {} and score_toxicity(docs.limit(0), plain).count() == 0
+
+
+def test_rare_languages_are_learned(spark):
+    rows = [("common", f"the house number {i} is near") for i in range(3000)] + [("rare", f"talo {i} on lähellä") for i in range(3)]
+    model = train_language_model(spark.createDataFrame(rows, "lang string, text string"), max_documents=20, least_documents=10)
+    assert model.languages == ["common", "rare"] and "lähellä" in model.scores[0]
