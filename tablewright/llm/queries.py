@@ -12,9 +12,11 @@ from tablewright.llm.line_dedup import remove_repeated_lines
 from tablewright.llm.mixing import mix_sources
 from tablewright.llm.near_dedup import near_duplicate_groups
 from tablewright.llm.passage_dedup import remove_repeated_passages
+from tablewright.llm.perplexity_rules import apply_quality_rules
 from tablewright.llm.token_counts import count_tokens, tokenizer_file
 from tablewright.llm.topk_search import top_inner_products
 from tablewright.llm.toxicity import score_toxicity, train_toxicity_model
+from tablewright.llm.vector_codes import compress_vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -75,3 +77,13 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Remove runs of 13 or more words that an earlier document holds; gives a digest of what is left."""
     left = remove_repeated_passages(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Count words, symbols and repeats of each document, and keep those with an ordinary perplexity for their language."""
+    return apply_quality_rules(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Compress every embedding to eight codebook entries."""
+    return compress_vectors(_table(spark, folder, "embeddings"))
