@@ -38,7 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     wh.add_argument("source_dir")
     wh.add_argument("target")
     wh.add_argument("--strict", action="store_true", help="publish nothing if any key check fails")
-    wh.add_argument("--batch-id", help="name of this delivery; one that was already published is not built again")
+    wh.add_argument("--delivery", default="first", help="name of the delivery, kept with the tables")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     from tablewright.plans.warehouse import KeyViolationError, build_warehouse
 
     try:
-        checks, _ = build_warehouse(spark, args.source_dir, target=args.target, strict=args.strict, batch_id=args.batch_id)
+        checks, _ = build_warehouse(spark, args.source_dir, target=args.target, strict=args.strict, delivery=args.delivery)
     except KeyViolationError as exc:
         print(exc, file=sys.stderr)
         return 2

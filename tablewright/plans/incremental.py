@@ -1,9 +1,9 @@
-"""Incremental loads: merging goal versions by key, appending facts with continuing ids.
+"""Incremental loads: merging rows by key, appending facts with continuing ids.
 
-Both keep a :class:`~tablewright.sources.storage.TableLog` beside the table. A
-batch is applied once: its data is written to a fresh folder and becomes
-visible only when its commit record is written, so a stop at any point leaves
-the table as it was, and rerunning a committed batch changes nothing.
+Each takes a published set and a batch and publishes the next set in a folder of its own. The
+new set shares the files that the batch leaves alone. A batch is named, and a
+set that holds it already comes back as it is; a stop at any point leaves nothing
+visible, and a rerun starts again.
 """
 
 from __future__ import annotations
@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from tablewright.operators.duplicates import keep_first
 from tablewright.operators.ids import assign_ids
-from tablewright.sources.storage import TableLog
+from tablewright.sources.storage import Part, TableSet, new_files, open_set, publish_set, write_counted
+
+#: Folders that a merged table is dealt to by its key. A merge rewrites those that it touches, so
+#: tables of many terabytes want more of them.
+BUCKETS = 64
 
 
 def _complete(cols) -> F.Column:
@@ -35,53 +39,64 @@ def merge_latest(rows: DataFrame, keys: list[str], version_col: str) -> DataFram
     return latest.unionByName(loose)
 
 
-def write_base(spark: SparkSession, root: str, base: DataFrame, batch_id: str = "base") -> TableLog:
-    """Publish ``base`` as the first version of the table at ``root``."""
-    log = TableLog(spark, root)
-    if not log.has_batch(batch_id):
-        path = log.new_data_path(batch_id)
-        base.write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, "overwrite", path)
-    return log
+def merged_parts(
+    known: list[Part], batch: DataFrame, keys: list[str], version_col: str, name: str, delivery: str, folder: str, buckets: int = BUCKETS
+) -> list[Part]:
+    """Parts of a table after a merge: buckets without a key of the batch keep their files.
+
+    ``buckets`` is fixed when a table is first written; the same number is needed for every merge.
+    """
+    spark = batch.sparkSession
+    bucketed = batch.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    touched = {row.bucket for row in bucketed.select("bucket").distinct().collect()}  # at most `buckets` numbers
+    if not touched:
+        return known or [Part(name, delivery, _empty(batch, folder, name), 0)]
+    stored = [part.path for part in known if part.bucket in touched]
+    if stored:
+        old = spark.read.parquet(*stored)
+        bucketed = old.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")).unionByName(bucketed)
+    merged = merge_latest(bucketed, ["bucket", *keys], version_col).select(*batch.columns, "bucket")
+    path = new_files(folder, name)
+    merged.hint("rebalance", "bucket").write.partitionBy("bucket").mode("errorifexists").parquet(path)
+    # Counted from file footers: no column is read.
+    counts = spark.read.parquet(path).groupBy("bucket").count().collect()
+    fresh = [Part(name, delivery, f"{path}/bucket={row.bucket}", row["count"], bucket=row.bucket) for row in counts]
+    return [part for part in known if part.bucket not in touched] + fresh
+
+
+def _empty(batch: DataFrame, folder: str, name: str) -> str:
+    path = new_files(folder, name)
+    batch.limit(0).write.mode("errorifexists").parquet(path)
+    return path
+
+
+def appended_parts(known: list[Part], batch: DataFrame, name: str, delivery: str, folder: str, id_col: str = "id") -> list[Part]:
+    """Parts of a fact table after an append: ids continue from the largest, and stored rows aren't touched."""
+    start = max((part.last_id for part in known), default=0)
+    path = new_files(folder, name)
+    rows = write_counted(assign_ids(batch, name=id_col, start=start), path)
+    return [*known, Part(name, delivery, path, rows, last_id=start + rows)]
+
+
+def _next_set(spark: SparkSession, folder: str, previous: TableSet | None, delivery: str, parts) -> TableSet:
+    if previous is not None and delivery in previous.deliveries():
+        return previous
+    return open_set(spark, folder) or publish_set(spark, folder, parts(previous.of("table") if previous else []))
 
 
 def merge_into(
-    spark: SparkSession, root: str, delta: DataFrame, keys: list[str], version_col: str, batch_id: str
-) -> DataFrame:
-    """Merge ``delta`` into the table at ``root`` by ``keys``, keeping the latest row per key.
+    spark: SparkSession, folder: str, previous: TableSet | None, batch: DataFrame, keys: list[str], version_col: str, delivery: str, buckets: int = BUCKETS
+) -> TableSet:
+    """Publish, in ``folder``, the previous table with ``batch`` merged in: one row per key, the latest.
 
-    The merged result is written as a new full version (the current table is
-    read, never rewritten in place). A batch id already committed is skipped.
+    Without a previous set the batch is the whole table. The table is named ``table``.
     """
-    log = TableLog(spark, root)
-    while not log.has_batch(batch_id):
-        version = log.version()
-        current = log.read()
-        merged = merge_latest(current.unionByName(delta), keys, version_col)
-        path = log.new_data_path(batch_id)
-        merged.write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, "overwrite", path, after=version)
-    return log.read()
-
-
-def append_with_ids(
-    spark: SparkSession, root: str, batch: DataFrame, batch_id: str, id_col: str = "id"
-) -> DataFrame:
-    """Append ``batch`` to the fact table at ``root`` with ids continuing after the last one.
-
-    Earlier rows are never rewritten. The ids of the batch are fixed when its
-    data is written; the commit record stores the new last id, so a rerun of
-    a committed batch adds nothing and a rerun of an unfinished one starts
-    from the same last id. If another writer commits in the meantime, the batch
-    is numbered again from the new last id.
+    return _next_set(spark, folder, previous, delivery, lambda known: merged_parts(known, batch, keys, version_col, "table", delivery, folder, buckets))
+
+
+def append_with_ids(spark: SparkSession, folder: str, previous: TableSet | None, batch: DataFrame, delivery: str) -> TableSet:
+    """Publish, in ``folder``, the previous fact table with ``batch`` added under new ids.
+
+    Without a previous set the batch is the whole table. The table is named ``table``.
     """
-    log = TableLog(spark, root)
-    while not log.has_batch(batch_id):
-        version, start = log.version(), log.last_id()
-        numbered = assign_ids(batch, name=id_col, start=start)
-        path = log.new_data_path(batch_id)
-        numbered.write.mode("errorifexists").parquet(path)
-        written = spark.read.parquet(path)
-        rows = written.count()
-        log.commit(batch_id, "append", path, rows=rows, last_id=start + rows, after=version)
-    return log.read()
+    return _next_set(spark, folder, previous, delivery, lambda known: appended_parts(known, batch, "table", delivery, folder))

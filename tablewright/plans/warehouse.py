@@ -1,10 +1,9 @@
 """The normalized warehouse: seventeen tables, their key graph and its checks.
 
 :class:`Warehouse` extends a run with the built tables. ``build_warehouse``
-writes all seventeen into one run folder, checks the 17 primary and 21 foreign
-keys on the written tables, and only then commits the set, so readers see all
-tables of a run or none; in strict mode any violation stops the run before the
-commit.
+writes all seventeen, checks the 17 primary and 21 foreign keys on the written
+tables, and only then publishes the set, so readers see all tables of a run or
+none; in strict mode any violation stops the run before that.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from tablewright.plans.context import GoalRun
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.vocabularies import seed_vocabularies
 from tablewright.session import Workspace, new_run_dir
-from tablewright.sources.storage import TableLog, read_published
+from tablewright.sources.storage import Part, TableSet, new_files, open_set, publish_set
 
 
 class Warehouse(GoalRun):
@@ -240,47 +239,38 @@ class KeyViolationError(RuntimeError):
 
 
 def build_warehouse(
-    spark: SparkSession,
-    source_dir: str,
-    target: str | None = None,
-    strict: bool = False,
-    batch_id: str | None = None,
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Build, check and publish the seventeen tables; returns (key checks, published tables).
-
-    The tables are written into an uncommitted run folder and checked there;
-    the commit record that makes them visible is written last. Each call builds
-    anew and replaces what ``target`` held, unless ``batch_id`` names a run that was
-    already published there: then nothing is rewritten. ``strict`` raises
-    :class:`KeyViolationError` if any key check fails, in both cases.
+    spark: SparkSession, source_dir: str, target: str | None = None, strict: bool = False, delivery: str = "first"
+) -> tuple[DataFrame, TableSet]:
+    """Build, check and publish the seventeen tables in ``target``; returns (key checks, published tables).
+
+    A folder holds one set. If ``target`` has one already, it is checked and returned, and
+    nothing is built; a run that stopped on its way is built again from the
+    start. ``strict`` raises :class:`KeyViolationError` if any key check fails, in both cases.
     """
     target = target or new_run_dir(spark, "warehouse")
-    log = TableLog(spark, target)
-    if batch_id and log.has_batch(batch_id):
-        published = read_published(spark, target)
-        checks = key_checks(published).collect()
-        _require_keys(checks, strict)
-        return spark.createDataFrame(checks, _CHECK_SCHEMA), published
-    run_dir = log.new_data_path("run")
-    # Every table is written once, straight into the uncommitted run folder.
-    wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=run_dir))
+    published = open_set(spark, target)
+    if published:
+        return checked(published.tables(), strict), published
+    wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=new_files(target, "build")))
     wh.build_all()
-    built = wh.normalized()
-    written = {
-        name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in built.items()
-    }
-    checks = key_checks(written).collect()
-    _require_keys(checks, strict)
-    log.commit(batch_id or run_dir.rpartition("/")[2], "overwrite", run_dir, tables=",".join(written))
-    return spark.createDataFrame(checks, _CHECK_SCHEMA), read_published(spark, target)
-
-
-def _require_keys(checks: list, strict: bool) -> None:
+    written = {name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in wh.normalized().items()}
+    checks = checked(written, strict)
+    parts = []
+    for name, df in written.items():
+        rows = df.count()  # from file footers
+        parts.append(Part(name, delivery, wh.workspace.path(name), rows, last_id=0 if name in ("users", "goals") else rows))
+    return checks, publish_set(spark, target, parts)
+
+
+def checked(tables: dict[str, DataFrame], strict: bool = False) -> DataFrame:
+    """The key checks of written tables, computed once; with ``strict``, violations raise."""
+    checks = key_checks(tables).collect()
     failing = [r for r in checks if r["violations"] > 0]
     if strict and failing:
         raise KeyViolationError(
             "key checks failed: " + ", ".join(f"{r['table_name']}->{r['check_name']}={r['violations']}" for r in failing)
         )
+    return tables["goals"].sparkSession.createDataFrame(checks, _CHECK_SCHEMA)
 
 
 def goal_key_violations(goals: DataFrame) -> DataFrame:

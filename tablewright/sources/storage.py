@@ -1,113 +1,93 @@
-"""Writing tables, and a small commit log that makes multi-file publishes all-or-nothing.
-
-Spark's Parquet writer commits one table atomically per job, but a set of
-tables, an append to an existing table, or a merge is several jobs. The
-:class:`TableLog` records each finished step as a tiny commit record written
-*after* the data: readers only see data named by a commit record, so a run that
-stops half-way leaves nothing visible, and a rerun that finds its batch already
-committed does nothing. Data of an unfinished attempt stays in its own folder
-and is never read. (Where Delta Lake or Iceberg is available, their ``MERGE``
-and transaction log do the same job.)
+"""Sets of tables that are published together.
+
+A published set is a folder with an index, a small Parquet table that names the
+folders of each table's files. The index is written once, after all files, so a
+set is there as a whole or not at all, and it never changes. A later set can
+share files with an earlier one: an append adds a folder to the list, and a merge
+replaces only the folders of key buckets that it touches. Nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from dataclasses import astuple, dataclass, fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Part:
+    """A folder with rows of one table: which delivery brought it, how many rows, the largest id, the key bucket."""
+
+    table_name: str
+    delivery: str
+    path: str
+    rows: int
+    last_id: int = 0
+    bucket: int | None = None
+
+
+_INDEX = "table_name string, delivery string, path string, rows long, last_id long, bucket int"
+
+
+@dataclass(frozen=True)
+class TableSet:
+    """Tables as one publication left them."""
+
+    spark: SparkSession
+    parts: tuple[Part, ...]
 
-_RECORD_SCHEMA = "batch_id string, mode string, path string, rows long, last_id long, tables string"
+    def of(self, name: str) -> list[Part]:
+        return [part for part in self.parts if part.table_name == name]
 
+    def names(self) -> list[str]:
+        return list(dict.fromkeys(part.table_name for part in self.parts))
 
-def try_read(spark: SparkSession, path: str) -> DataFrame | None:
+    def deliveries(self) -> set[str]:
+        return {part.delivery for part in self.parts}
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(*[part.path for part in self.of(name)])
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in self.names()}
+
+    def rows(self, name: str) -> int:
+        return sum(part.rows for part in self.of(name))
+
+    def last_id(self, name: str) -> int:
+        return max((part.last_id for part in self.of(name)), default=0)
+
+
+def open_set(spark: SparkSession, folder: str) -> TableSet | None:
+    """The set published in a folder; None if there is none (yet)."""
     try:
-        return spark.read.parquet(path)
+        index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     except AnalysisException:
         return None
+    # One row for each folder of files, so the index is small however large the tables are.
+    parts = tuple(Part(*row) for row in index.select(*[f.name for f in fields(Part)]).collect())
+    return TableSet(spark, parts) if parts else None
+
+
+def publish_set(spark: SparkSession, folder: str, parts: Iterable[Part]) -> TableSet:
+    """Make tables visible together, in a folder that has no set yet."""
+    parts = tuple(parts)
+    index = spark.createDataFrame([astuple(part) for part in parts], _INDEX)
+    index.coalesce(1).write.mode("errorifexists").parquet(f"{folder}/index")
+    return TableSet(spark, parts)
+
 
+def new_files(folder: str, name: str) -> str:
+    """A fresh path for files of one table, so that what an unfinished attempt left is never read."""
+    return f"{folder}/files/{name}-{uuid.uuid4().hex[:16]}"
 
-class TableLog:
-    """Commit records for one logical table or table set under ``root``.
-
-    Each record has a version (its folder name), a ``batch_id`` naming the step
-    (so a step is applied once), a ``mode`` (``overwrite`` replaces everything
-    before it, ``append`` adds to it), the data ``path``, the row count and the
-    last surrogate id, plus free ``tables`` text for table sets.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def log_dir(self) -> str:
-        return f"{self.root}/_log"
-
-    def records(self) -> list[dict]:
-        """Committed records, oldest first (the log is a handful of rows per table)."""
-        df = try_read(self.spark, self.log_dir)
-        if df is None:
-            return []
-        return [r.asDict() for r in df.orderBy("v").collect()]
-
-    def has_batch(self, batch_id: str) -> bool:
-        return any(r["batch_id"] == batch_id for r in self.records())
-
-    def live(self) -> list[dict]:
-        """Records whose data is visible now: the last overwrite and the appends after it."""
-        out: list[dict] = []
-        for r in self.records():
-            if r["mode"] == "overwrite":
-                out = [r]
-            else:
-                out.append(r)
-        return out
-
-    def last_id(self) -> int:
-        live = self.live()
-        return live[-1]["last_id"] if live else 0
-
-    def new_data_path(self, label: str) -> str:
-        return f"{self.root}/data/{label}-{uuid.uuid4().hex[:16]}"
-
-    def version(self) -> int:
-        """Number of the last committed record, 0 for a new table."""
-        return max((r["v"] for r in self.records()), default=0)
-
-    def commit(
-        self, batch_id: str, mode: str, path: str, rows: int = 0, last_id: int = 0, tables: str = "", after: int | None = None
-    ) -> bool:
-        """Write the commit record for data already stored at ``path``.
-
-        False if the batch is committed already. Data derived from the table's
-        rows or last id names the version it was built on in ``after``; False if
-        another writer has committed since, and the caller builds it again.
-        """
-        record = self.spark.createDataFrame([(batch_id, mode, path, rows, last_id, tables)], _RECORD_SCHEMA)
-        for _ in range(20):
-            latest = self.version()
-            if self.has_batch(batch_id) or (after is not None and latest != after):
-                return False
-            try:
-                record.coalesce(1).write.mode("errorifexists").parquet(f"{self.log_dir}/v={latest + 1:012d}")
-                return True
-            except AnalysisException:
-                continue
-        raise RuntimeError(f"could not commit {batch_id} under {self.root}")
-
-    def read(self) -> DataFrame | None:
-        """The visible rows: union of the live data folders."""
-        live = self.live()
-        if not live:
-            return None
-        return self.spark.read.parquet(*[r["path"] for r in live])
-
-
-def read_published(spark: SparkSession, target: str) -> dict[str, DataFrame]:
-    live = TableLog(spark, target).live()
-    if not live:
-        return {}
-    record = live[-1]
-    return {name: spark.read.parquet(f"{record['path']}/{name}") for name in record["tables"].split(",") if name}
 
+def write_counted(df: DataFrame, path: str) -> int:
+    """Write a table and count its rows on the way."""
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+    return seen.get.get("rows", 0)

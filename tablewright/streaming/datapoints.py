@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from tablewright.plans.context import GoalExports
 from tablewright.plans.schemas import DATAPOINT_FEEDS, GOAL_KEY, RAW_SCHEMAS, STAGED_DATAPOINTS
 from tablewright.session import new_run_dir
 from tablewright.sources.staging import stage_table, union_sources
-from tablewright.sources.storage import TableLog
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -107,35 +107,42 @@ def stream_datapoint_dedup(
 TOTAL_KEYS = [*GOAL_KEY, "entry_date"]
 
 
+#: Micro-batches whose changes are put together to one table of totals.
+ERA = 50
+
+
 def _latest_changes(changes: DataFrame) -> DataFrame:
     return keep_first(changes, TOTAL_KEYS, [F.col("_epoch")], latest=True)
 
 
-def read_latest_totals(spark: SparkSession, target: str) -> DataFrame:
-    """The totals table: for each goal key and day, the row of the latest committed micro-batch."""
-    log = TableLog(spark, f"{target}/totals")
-    changes = log.read()
-    if changes is None:
-        schema = "user_id string, goal_id string, created_at timestamp_ntz, entry_date date, n bigint, total double, max_value float"
-        return spark.createDataFrame([], schema)
-    return _latest_changes(changes).drop("_epoch")
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
 
 
-def compact_totals(spark: SparkSession, target: str, batch_id: str) -> bool:
-    """Replace the visible change folders by one folder holding the latest change per key.
+def _changes_until(spark: SparkSession, target: str, era: int | None = None) -> DataFrame | None:
+    """Totals of the latest era that has been put together, and all changes since, up to an era."""
+    changes, totals = _stored(spark, f"{target}/changes"), _stored(spark, f"{target}/totals")
+    if changes is None:
+        return None
+    until = F.lit(True) if era is None else F.col("_era") <= era
+    if totals is None:
+        return changes.where(until)
+    done = totals.where(until).agg(F.max("_era")).first()[0]
+    if done is None:
+        return changes.where(until)
+    return totals.where(F.col("_era") == done).unionByName(changes.where(until & (F.col("_era") > done)))
 
-    The compacted folder is committed as a new base version, so readers switch
-    to it atomically; later micro-batches append after it as before.
-    """
-    log = TableLog(spark, f"{target}/totals")
-    if log.has_batch(batch_id):
-        return False
-    changes = log.read()
+
+def read_latest_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The totals table: for each goal key and day, the row of the latest micro-batch that changed it."""
+    changes = _changes_until(spark, target)
     if changes is None:
-        return False
-    path = log.new_data_path(batch_id)
-    _latest_changes(changes).write.mode("errorifexists").parquet(path)
-    return log.commit(batch_id, "overwrite", path)
+        schema = "user_id string, goal_id string, created_at timestamp_ntz, entry_date date, n bigint, total double, max_value float"
+        return spark.createDataFrame([], schema)
+    return _latest_changes(changes).drop("_epoch", "_era")
 
 
 def stream_daily_goal_totals(
@@ -144,34 +151,29 @@ def stream_daily_goal_totals(
     target: str | None = None,
     max_files_per_trigger: int | None = FILES_PER_BATCH,
     rocksdb: bool = True,
-    compact_every: int = 50,
+    era: int = ERA,
 ) -> DataFrame:
     """Keep per goal key and entry day the count, total and largest value as datapoints stream in.
 
     The aggregation runs in update mode: each micro-batch emits the new
     values of the days it touched, however late or back-dated its rows. Those
-    changes are appended to a change table, one committed folder per
-    micro-batch (a replayed batch is recognized and skipped), and the current
-    totals are the latest change per key. Every ``compact_every`` micro-batches
-    the change folders are compacted to one, so reads stay proportional to
-    the number of keys rather than to the number of batches.
+    changes are appended under the batch's number, and the current totals are the latest
+    change per key. A micro-batch that is repeated after a stop appends the same values again,
+    which changes no total. After every ``era`` micro-batches the latest changes are written together, so
+    reads stay proportional to the number of keys rather than to the number of batches.
     """
     if rocksdb:
         _use_rocksdb(spark)
     target = target or new_run_dir(spark, "stream-totals")
     cleaned = cleaning.clean_datapoints(staged_datapoint_stream(spark, GoalExports(spark, source_dir), max_files_per_trigger))
     totals = daily_goal_totals(cleaned)
-    log = TableLog(spark, f"{target}/totals")
 
     def write_changes(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id}"
-        if log.has_batch(batch_id):
-            return
-        path = log.new_data_path(batch_id)
-        batch.withColumn("_epoch", F.lit(epoch_id).cast("long")).write.mode("errorifexists").parquet(path)
-        log.commit(batch_id, "append", path)
-        if compact_every and (epoch_id + 1) % compact_every == 0:
-            compact_totals(spark, target, f"compact-{epoch_id}")
+        numbered = batch.withColumns({"_epoch": F.lit(epoch_id).cast("long"), "_era": F.lit(epoch_id // era)})
+        numbered.write.partitionBy("_era").mode("append").parquet(f"{target}/changes")
+        if (epoch_id + 1) % era == 0:
+            latest = _latest_changes(_changes_until(spark, target, epoch_id // era)).withColumn("_era", F.lit(epoch_id // era))
+            latest.write.partitionBy("_era").mode("append").parquet(f"{target}/totals")
 
     _run(totals.writeStream.outputMode("update").foreachBatch(write_changes), f"{target}/_checkpoint")
     return read_latest_totals(spark, target)

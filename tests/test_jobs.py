@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tablewright.plans import queries
 from tablewright.plans import warehouse as W
-from tablewright.plans.incremental import append_with_ids, merge_into, write_base
+from tablewright.plans.incremental import append_with_ids, merge_into
 from tablewright.plans.schemas import RAW_TABLES
-from tablewright.session import new_run_dir
-from tablewright.sources.storage import TableLog
+from tablewright.session import Workspace, new_run_dir
+from tablewright.sources.storage import open_set
 from tablewright.streaming import datapoints as streams
 
 from .conftest import data_dir
@@ -30,31 +30,27 @@ def _rows(df, drop=()):
 
 def test_build_warehouse_publishes_all_tables_and_38_checks(spark):
     target = new_run_dir(spark, "test-warehouse")
-    checks, tables = W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse")
+    checks, tables = W.build_warehouse(spark, data_dir(SMALL), target=target)
     rows = checks.collect()
     assert len(rows) == 38
     assert sum(r.kind == "primary_key" for r in rows) == 17
-    assert len(tables) == 17
+    assert len(tables.names()) == 17
     by_key = {(r.table_name, r.check_name): r.violations for r in rows}
     assert by_key[("datapoints", "primary_key")] == 0
     assert by_key[("goals", "users")] == 0
-    again, tables_again = W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse")
+    assert all(tables.rows(name) == tables.read(name).count() for name in tables.names())
+    again, tables_again = W.build_warehouse(spark, data_dir("sf0.01"), target=target)  # a published folder stays as it is
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
-    assert TableLog(spark, target).records()[-1]["batch_id"] == "warehouse"
-    assert len(TableLog(spark, target).records()) == 1
-    assert set(tables_again) == set(tables)
+    assert tables_again == tables == open_set(spark, target)
     with pytest.raises(W.KeyViolationError):
-        W.build_warehouse(spark, data_dir(SMALL), target=target, batch_id="warehouse", strict=True)
-    n_before = tables["goals"].count()
-    _, newer = W.build_warehouse(spark, data_dir("sf0.01"), target=target)
-    assert newer["goals"].count() > n_before
+        W.build_warehouse(spark, data_dir(SMALL), target=target, strict=True)
 
 
 def test_strict_warehouse_publishes_nothing_on_violations(spark):
     target = new_run_dir(spark, "test-strict")
     with pytest.raises(W.KeyViolationError):
         W.build_warehouse(spark, data_dir(SMALL), target=target, strict=True)
-    assert TableLog(spark, target).live() == []
+    assert open_set(spark, target) is None
 
 
 def test_fact_ids_are_dense(spark):
@@ -130,25 +126,46 @@ def test_merge_is_idempotent_and_keeps_unkeyed_rows(spark):
     schema = "k string, v int, payload string"
     base = spark.createDataFrame([("a", 1, "old"), (None, 1, "loose"), ("b", 5, "keep")], schema)
     delta = spark.createDataFrame([("a", 2, "new"), ("b", None, "older"), (None, 1, "loose")], schema)
-    write_base(spark, root, base)
-    once = merge_into(spark, root, delta, ["k"], "v", batch_id="d1")
-    twice = merge_into(spark, root, delta, ["k"], "v", batch_id="d1")
-    want = Counter([("a", 2, "new"), ("b", 5, "keep"), (None, 1, "loose"), (None, 1, "loose")])
-    assert _rows(once) == want == _rows(twice)
+    first = merge_into(spark, f"{root}/1", None, base, ["k"], "v", "base")
+    once = merge_into(spark, f"{root}/2", first, delta, ["k"], "v", "d1")
+    assert merge_into(spark, f"{root}/3", once, delta, ["k"], "v", "d1") == once
+    assert merge_into(spark, f"{root}/2", first, base, ["k"], "v", "d2") == once  # this folder is taken
+    assert _rows(once.read("table")) == Counter([("a", 2, "new"), ("b", 5, "keep"), (None, 1, "loose"), (None, 1, "loose")])
+    assert _rows(first.read("table")) == _rows(base)  # the earlier set stays readable
+
+
+def test_merge_rewrites_touched_buckets_only(spark):
+    root = new_run_dir(spark, "test-buckets")
+    base = spark.range(500).selectExpr("id as k", "1 as v")
+    first = merge_into(spark, f"{root}/1", None, base, ["k"], "v", "base")
+    second = merge_into(spark, f"{root}/2", first, spark.createDataFrame([(7, 2), (900, 2)], "k long, v int"), ["k"], "v", "delta")
+    kept = {part.path for part in second.parts} & {part.path for part in first.parts}
+    assert len(kept) >= len(first.parts) - 2 and len(first.parts) > 50
+    assert _rows(second.read("table")) == Counter((k, 2 if k in (7, 900) else 1) for k in [*range(500), 900])
+    assert second.rows("table") == 501
+
+
+def test_merge_and_append_of_nothing(spark):
+    root = new_run_dir(spark, "test-nothing")
+    empty = spark.createDataFrame([], "k string, v int")
+    assert merge_into(spark, f"{root}/1", None, empty, ["k"], "v", "base").read("table").count() == 0
+    appended = append_with_ids(spark, f"{root}/2", None, empty, "base")
+    assert (appended.rows("table"), appended.last_id("table")) == (0, 0)
 
 
 def test_append_continues_ids_and_applies_once(spark):
     root = new_run_dir(spark, "test-append")
     base = spark.createDataFrame([("x",), ("x",), ("y",)], "v string")
     delta = spark.createDataFrame([("z",), ("x",)], "v string")
-    first = append_with_ids(spark, root, base, "base")
-    assert sorted(r.id for r in first.collect()) == [1, 2, 3]
-    append_with_ids(spark, root, delta, "delta")
-    final = append_with_ids(spark, root, delta, "delta")
-    got = final.collect()
+    first = append_with_ids(spark, f"{root}/1", None, base, "base")
+    stored = {r.id: r.v for r in first.read("table").collect()}
+    assert sorted(stored) == [1, 2, 3]
+    second = append_with_ids(spark, f"{root}/2", first, delta, "delta")
+    assert append_with_ids(spark, f"{root}/3", second, delta, "delta") == second
+    got = second.read("table").collect()
     assert sorted(r.id for r in got) == [1, 2, 3, 4, 5]
     assert Counter(r.v for r in got if r.id > 3) == Counter(["z", "x"])
-    assert {r.id: r.v for r in got if r.id <= 3} == {r.id: r.v for r in first.collect()}
+    assert {r.id: r.v for r in got if r.id <= 3} == stored
 
 
 def test_goal_outcome_model_beats_chance(spark):
@@ -196,19 +213,23 @@ def test_jobs_ignore_session_time_zone(spark, job):
     assert results[0] == results[1] == results[2]
 
 
-def test_streamed_totals_compaction_keeps_results(spark):
+def test_streamed_totals_are_put_together_by_era(spark):
     source = data_dir(SMALL)
     parts = _split_feeds(spark, source, 4)
     arriving = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    target = new_run_dir(spark, "test-compact")
+    target = new_run_dir(spark, "test-eras")
     _stage_files(parts, arriving, 2)
-    streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, compact_every=2)
+    streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, era=2)
     _stage_files(parts, arriving, 4)
-    final = streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, compact_every=2)
-    log = TableLog(spark, f"{target}/totals")
-    assert any(r["mode"] == "overwrite" for r in log.records())
-    assert len(log.live()) < len(log.records())
-    assert _rows(final) == _rows(queries.daily_goal_totals(spark, source))
+    final = streams.stream_daily_goal_totals(spark, arriving, target=target, max_files_per_trigger=1, era=2)
+    assert spark.read.parquet(f"{target}/totals").select("_era").distinct().count() > 1
+    want = _rows(queries.daily_goal_totals(spark, source))
+    assert _rows(final) == want
+    # A micro-batch that is repeated after a stop writes its changes twice.
+    changes = spark.read.parquet(f"{target}/changes")
+    last = changes.where(F.col("_epoch") == changes.agg(F.max("_epoch")).first()[0])
+    Workspace(spark, label="test-repeat").materialize(last, "last").write.partitionBy("_era").mode("append").parquet(f"{target}/changes")
+    assert _rows(streams.read_latest_totals(spark, target)) == want
 
 
 def test_command_line_runs_a_job_and_the_warehouse(spark, tmp_path, capsys):
@@ -221,7 +242,7 @@ def test_command_line_runs_a_job_and_the_warehouse(spark, tmp_path, capsys):
     assert spark.read.parquet(str(out)).count() > 0
     target = new_run_dir(spark, "test-cli-warehouse")
     assert main(["warehouse", data_dir(SMALL), target, "--strict"]) == 2
-    assert TableLog(spark, target).live() == []
+    assert open_set(spark, target) is None
 
 
 def test_lookups_keep_rows_and_decode_to_known_labels(spark):
