@@ -59,13 +59,15 @@ class GoalRun:
         store: bool = True,
         workspace: Workspace | None = None,
         exports: GoalExports | None = None,
+        staged: dict[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.exports = exports or GoalExports(spark, source_dir)
         self.raw = _Raw(self.exports)
         self.store = store
         self.workspace = workspace or Workspace(spark, label="goals")
-        self._tables: dict[str, DataFrame] = {}
+        #: Tables that exist already, such as staging tables that an import has stored.
+        self._tables: dict[str, DataFrame] = dict(staged or {})
 
     def table(self, name: str, build: Callable[[], DataFrame], store: bool | None = None) -> DataFrame:
         if name not in self._tables:

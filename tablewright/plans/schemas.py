@@ -92,6 +92,22 @@ STAGED_SLOPE_HISTORY = _schema(
     "user_id string, goal_id string, created_at string, end_date string, value string, rate string"
 )
 
+# Feeds of a CSV delivery by staging table: (feed, file name, columns of the file, staging schema).
+_BY_ENTITY = {
+    "goals": ("main_goals", _VENDOR_GOALS, STAGED_GOALS),
+    "datapoints": ("main_datapoints", _VENDOR_DATAPOINTS, STAGED_DATAPOINTS),
+    "pledges": ("main_pledges", RAW_SCHEMAS["main_pledges"], STAGED_PLEDGES),
+    "slope_history": ("main_slope_history", RAW_SCHEMAS["main_slope_history"], STAGED_SLOPE_HISTORY),
+}
+DELIVERY_FEEDS: dict[str, list[tuple[str, str, StructType, StructType]]] = {
+    entity: [(feed, f"{feed}_{entity}", RAW_SCHEMAS[main] if feed == "main" else vendor, staged) for feed in FEEDS]
+    for entity, (main, vendor, staged) in _BY_ENTITY.items()
+}
+_STAGED_FITBIT = _schema("user_id string, goal_id string, created_at string, metrics string")
+_STAGED_STRAVA = _schema("user_id string, goal_id string, created_at string, metrics string, activity_type string")
+DELIVERY_FEEDS["fitbit_autodata"] = [("fitbit", "fitbit_autodata", RAW_SCHEMAS["fitbit_autodata"], _STAGED_FITBIT)]
+DELIVERY_FEEDS["strava_autodata"] = [("strava", "strava_autodata", RAW_SCHEMAS["strava_autodata"], _STAGED_STRAVA)]
+
 # Integration tables load by name: raw name -> staging name.
 FITBIT_NAMES = {"user_id": "user", "goal_id": "slug", "created_at": "createdat", "metrics": "fitbit_field"}
 STRAVA_NAMES = {

@@ -3,7 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+
+#: How exported CSV files are read. A quoted empty field (``""``) is blank text and an unquoted one is
+#: NULL: Spark's default NULL marker, the empty string, would make both NULL, so the marker is
+#: moved to a character that does not occur in exported text.
+CSV_OPTIONS = {"header": "true", "nullValue": "\u0000", "escape": '"'}
+
+_BROKEN = "_broken_line"
+
+
+def read_csv_lines(spark: SparkSession, location: str, schema: StructType) -> tuple[DataFrame, str]:
+    """Scan a CSV feed in which lines may be broken; returns the rows and the name of a column that holds such lines.
+
+    A line is broken if it has too few or too many fields, or one that its type can't
+    hold. Values may contain line breaks, so a file is read by one task: large feeds
+    should come as many files.
+    """
+    reader = spark.read.schema(StructType([*schema.fields, StructField(_BROKEN, StringType())])).options(**CSV_OPTIONS)
+    rows = reader.option("multiLine", "true").option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _BROKEN).csv(location)
+    return rows, _BROKEN
 
 
 def read_raw(
@@ -13,10 +33,7 @@ def read_raw(
 
     File feeds are read with ``schema`` so types never depend on sampling, and
     the scan stays lazy: Catalyst pushes later filters and column pruning into
-    it. CSV feeds keep a quoted empty field (``""``) as blank text, while an
-    unquoted empty field is NULL: Spark's default NULL marker for CSV is the
-    empty string, which would turn both into NULL, so the marker is moved to
-    a character that does not occur in exported text.
+    it. CSV feeds have a header and quotes doubled inside quotes; see :data:`CSV_OPTIONS`.
     """
     if fmt == "table":
         return spark.table(location)
@@ -24,7 +41,7 @@ def read_raw(
         raise ValueError("file feeds need a declared schema")
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("nullValue", "\u0000")
+        reader = reader.options(**CSV_OPTIONS)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.load(location)
