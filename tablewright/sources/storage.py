@@ -13,7 +13,6 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, fields
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,11 +61,17 @@ class TableSet:
         return max((part.last_id for part in self.of(name)), default=0)
 
 
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None where nothing is stored. Asks the path's file system, as a failed read logs an error."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    stored = place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(spark._jvm.org.apache.hadoop.fs.Path(place, "_SUCCESS"))
+    return spark.read.parquet(path) if stored else None
+
+
 def open_set(spark: SparkSession, folder: str) -> TableSet | None:
     """The set published in a folder; None if there is none (yet)."""
-    try:
-        index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
-    except AnalysisException:
+    index = read_if_stored(spark, f"{folder}/index")
+    if index is None:
         return None
     # One row for each folder of files, so the index is small however large the tables are.
     parts = tuple(Part(*row) for row in index.select(*[f.name for f in fields(Part)]).collect())

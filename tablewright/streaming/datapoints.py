@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from tablewright.plans.context import GoalExports
 from tablewright.plans.schemas import DATAPOINT_FEEDS, GOAL_KEY, RAW_SCHEMAS, STAGED_DATAPOINTS
 from tablewright.session import new_run_dir
 from tablewright.sources.staging import stage_table, union_sources
+from tablewright.sources.storage import read_if_stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -115,16 +115,9 @@ def _latest_changes(changes: DataFrame) -> DataFrame:
     return keep_first(changes, TOTAL_KEYS, [F.col("_epoch")], latest=True)
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _changes_until(spark: SparkSession, target: str, era: int | None = None) -> DataFrame | None:
     """Totals of the latest era that has been put together, and all changes since, up to an era."""
-    changes, totals = _stored(spark, f"{target}/changes"), _stored(spark, f"{target}/totals")
+    changes, totals = read_if_stored(spark, f"{target}/changes"), read_if_stored(spark, f"{target}/totals")
     if changes is None:
         return None
     until = F.lit(True) if era is None else F.col("_era") <= era
