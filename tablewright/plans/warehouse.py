@@ -243,6 +243,8 @@ def build_warehouse(
 ) -> tuple[DataFrame, TableSet]:
     """Build, check and publish the seventeen tables in ``target``; returns (key checks, published tables).
 
+    The cleaned staging tables are published beside them, in :func:`staging_folder`.
+
     A folder holds one set. If ``target`` has one already, it is checked and returned, and
     nothing is built; a run that stopped on its way is built again from the
     start. ``strict`` raises :class:`KeyViolationError` if any key check fails, in both cases.
@@ -251,15 +253,27 @@ def build_warehouse(
     published = open_set(spark, target)
     if published:
         return checked(published.tables(), strict), published
+
+    def part(name: str, rows: int, with_ids: bool) -> Part:
+        return Part(name, delivery, wh.workspace.path(name), rows, last_id=rows if with_ids else 0)
+
     wh = Warehouse(spark, source_dir, store=True, workspace=Workspace(spark, root=new_files(target, "build")))
     wh.build_all()
     written = {name: (wh.workspace.materialize(df, name) if name in wh.vocab else df) for name, df in wh.normalized().items()}
     checks = checked(written, strict)
-    parts = []
-    for name, df in written.items():
-        rows = df.count()  # from file footers
-        parts.append(Part(name, delivery, wh.workspace.path(name), rows, last_id=0 if name in ("users", "goals") else rows))
-    return checks, publish_set(spark, target, parts)
+    # Rows are counted from file footers.
+    if open_set(spark, staging_folder(target)) is None:
+        publish_set(spark, staging_folder(target), [part(name, wh.workspace.read(name).count(), False) for name in STAGING])
+    return checks, publish_set(spark, target, [part(name, df.count(), name not in ("users", "goals")) for name, df in written.items()])
+
+
+#: The cleaned staging tables, as a run stores them.
+STAGING = ("stg_goals", "stg_datapoints", "stg_pledges", "stg_slope_history", "stg_fitbit_autodata", "stg_strava_autodata")
+
+
+def staging_folder(target: str) -> str:
+    """Where a build publishes the staging tables behind the set in ``target``."""
+    return f"{target}/staging"
 
 
 def checked(tables: dict[str, DataFrame], strict: bool = False) -> DataFrame:
