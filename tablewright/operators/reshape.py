@@ -28,7 +28,7 @@ def map_columns(df: DataFrame, mapping: Mapping[str, str | None], types: Mapping
 
 def filter_rows(df: DataFrame, predicate: Column) -> DataFrame:
     """Rows where the predicate is true; NULL counts as not true."""
-    return df.where(F.coalesce(predicate, F.lit(False)))
+    return df.where(predicate)
 
 
 def update_columns(df: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:

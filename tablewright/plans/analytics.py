@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.duplicates import keep_first
-from tablewright.operators.reshape import union_all
+from tablewright.operators.reshape import filter_rows, union_all
 from tablewright.plans import vocabularies as voc
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.warehouse import Warehouse
@@ -380,39 +380,60 @@ def goal_versions(wh: Warehouse) -> DataFrame:
     )
 
 
+#: Labels that each column is looked up among.
+VOCABULARIES = {
+    "premium_plan": [plan for plan, _ in voc.PREMIUM_PLANS],
+    "goal_type": voc.GOAL_TYPES,
+    "event": voc.EVENTS,
+    "strava_metric": voc.STRAVA_METRICS,
+    "fitbit_metric": voc.FITBIT_METRICS,
+    "activity_type": [activity for group in voc.ACTIVITY_TAXONOMY.values() for activity in group],
+}
+
+
 def label_vocabulary_violations(wh: Warehouse) -> DataFrame:
     """Cleaned labels that a vocabulary lookup cannot match, per column, with row counts."""
-    def unmatched(df: DataFrame, column: str, name: str, vocabulary) -> DataFrame:
-        known = [v.lower() for v in vocabulary]
+    def unmatched(df: DataFrame, column: str, name: str) -> DataFrame:
+        known = [v.lower() for v in VOCABULARIES[name]]
         c = F.col(column)
+        # Activities are grouped by their exact spelling.
+        unknown = F.col("activity_group").isNull() if name == "activity_type" else ~F.lower(c).isin(known)
         return (
-            df.where(c.isNotNull() & ~F.lower(c).isin(known))
+            df.where(c.isNotNull() & unknown)
             .groupBy(c.alias("label"))
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.lit(name).alias("column_name"), "label", "n")
         )
 
-    plans = [p for p, _ in voc.PREMIUM_PLANS]
-    ungrouped = (
-        wh.clean_strava.where(F.col("activity_type").isNotNull() & F.col("activity_group").isNull())
-        .groupBy(F.col("activity_type").alias("label"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("activity_type").alias("column_name"), "label", "n")
-    )
     parts = [
-        unmatched(wh.clean_goals, "premium_plan", "premium_plan", plans),
-        unmatched(wh.clean_goals, "goal_type", "goal_type", voc.GOAL_TYPES),
-        unmatched(wh.clean_pledges, "event", "event", voc.EVENTS),
-        unmatched(wh.clean_strava, "metrics", "strava_metric", voc.STRAVA_METRICS),
-        unmatched(wh.clean_fitbit, "metrics", "fitbit_metric", voc.FITBIT_METRICS),
-        ungrouped,
+        unmatched(wh.clean_goals, "premium_plan", "premium_plan"),
+        unmatched(wh.clean_goals, "goal_type", "goal_type"),
+        unmatched(wh.clean_pledges, "event", "event"),
+        unmatched(wh.clean_strava, "metrics", "strava_metric"),
+        unmatched(wh.clean_fitbit, "metrics", "fitbit_metric"),
+        unmatched(wh.clean_strava, "activity_type", "activity_type"),
     ]
     return union_all(parts)
 
 
+def suggest_label_aliases(wh: Warehouse) -> DataFrame:
+    """For each label without a vocabulary entry, the entry that takes the fewest changes of a character.
+
+    Case doesn't count; of equally near entries the first in code-point order is suggested.
+    """
+    labels = label_vocabulary_violations(wh)
+    entries = F.create_map(*[x for name, own in VOCABULARIES.items() for x in (F.lit(name), F.array(*map(F.lit, own)))])
+    ranked = F.transform(
+        entries[F.col("column_name")],
+        lambda entry: F.struct(F.levenshtein(F.lower("label"), F.lower(entry)).alias("distance"), entry.alias("suggestion")),
+    )
+    nearest = labels.withColumn("nearest", F.array_min(ranked))
+    return nearest.select("column_name", "label", "n", "nearest.suggestion", "nearest.distance")
+
+
 def latest_goal_versions(wh: Warehouse) -> DataFrame:
     """Per goal, the whole goal row with the latest creation time, then the latest update."""
-    g = wh.goals.where(F.col("created_at").isNotNull())
+    g = filter_rows(wh.goals, F.col("created_at").isNotNull())
     return keep_first(g, ["user_id", "goal_id"], [F.col("created_at"), F.col("updated_at")], latest=True)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import standardize as S
-from tablewright.operators.reshape import map_columns
+from tablewright.operators.reshape import add_column, map_columns, rename_columns, update_columns, update_where
 from tablewright.plans import schemas as sch
 from tablewright.plans import vocabularies as voc
 from tablewright.sources.staging import stage_table, union_sources
@@ -61,85 +61,69 @@ def stage_strava_autodata(raw: RawTables) -> DataFrame:
 # -- cleaning --------------------------------------------------------------
 
 def clean_goals(staged: DataFrame) -> DataFrame:
-    """Flags to booleans, end state to a status code, four times to UTC, blank labels to NULL."""
-    c = F.col
-    return staged.select(
-        c("user_id"),
-        S.flag_to_boolean("has_credit_card").alias("has_credit_card"),
-        S.blank_to_null("premium_plan").alias("premium_plan"),
-        c("goal_id"),
-        S.offset_text_to_utc("created_at").alias("created_at"),
-        S.encode_cases("end_state", voc.END_STATE_CODES, voc.ONGOING_CODE).alias("completion_status"),
-        S.offset_text_to_utc("end_date", allow_fraction=True).alias("end_date"),
-        S.flag_to_boolean("is_archived").alias("is_archived"),
-        c("goal_type"),
-        c("slope"),
-        S.offset_text_to_utc("target_date").alias("target_date"),
-        c("respite_days"),
-        S.flag_to_boolean("has_no_excuses").alias("has_no_excuses"),
-        S.blank_to_null("autodata_source").alias("autodata_source"),
-        S.offset_text_to_utc("updated_at").alias("updated_at"),
-        c("data_source"),
+    """Three flags to booleans, end state to a status code, four times to UTC, blank labels to NULL."""
+    cleaned = update_columns(
+        staged,
+        {
+            **{c: S.flag_to_boolean(c) for c in ("has_credit_card", "is_archived", "has_no_excuses")},
+            **{c: S.blank_to_null(c) for c in ("premium_plan", "autodata_source")},
+            **{c: S.offset_text_to_utc(c) for c in ("created_at", "target_date", "updated_at")},
+            "end_date": S.offset_text_to_utc("end_date", allow_fraction=True),
+            "end_state": S.encode_cases("end_state", voc.END_STATE_CODES, voc.ONGOING_CODE),
+        },
     )
+    return rename_columns(cleaned, {"end_state": "completion_status"})
 
 
 def clean_datapoints(staged: DataFrame) -> DataFrame:
     """Parent creation time to UTC, logged time from UTC text, entry day to a date."""
-    return staged.select(
-        "user_id",
-        "goal_id",
-        S.offset_text_to_utc("created_at").alias("created_at"),
-        S.zulu_text_to_timestamp("logged_at").alias("logged_at"),
-        "value",
-        S.text_to_date("entry_date").alias("entry_date"),
-        "data_source",
+    return update_columns(
+        staged,
+        {
+            "created_at": S.offset_text_to_utc("created_at"),
+            "logged_at": S.zulu_text_to_timestamp("logged_at"),
+            "entry_date": S.text_to_date("entry_date"),
+        },
     )
 
 
 def clean_pledges(staged: DataFrame) -> DataFrame:
     """Creation time to UTC, epoch log time, dash markers to NULL, amount to money."""
-    return staged.select(
-        "user_id",
-        "goal_id",
-        S.offset_text_to_utc("created_at").alias("created_at"),
-        S.epoch_text_to_timestamp("logged_at", markers=[voc.DASH]).alias("logged_at"),
-        S.text_to_money("new_amount", markers=[voc.DASH]).alias("new_amount"),
-        S.markers_to_null("event", [voc.DASH]).alias("event"),
-        "data_source",
+    return update_columns(
+        staged,
+        {
+            "created_at": S.offset_text_to_utc("created_at"),
+            "logged_at": S.epoch_text_to_timestamp("logged_at", markers=[voc.DASH]),
+            "new_amount": S.text_to_money("new_amount", markers=[voc.DASH]),
+            "event": S.markers_to_null("event", [voc.DASH]),
+        },
     )
 
 
 def clean_slope_history(staged: DataFrame) -> DataFrame:
     """Creation time to UTC, segment end from epoch with two missing markers, numbers to floats."""
-    return staged.select(
-        "user_id",
-        "goal_id",
-        S.offset_text_to_utc("created_at").alias("created_at"),
-        S.epoch_text_to_timestamp("end_date", markers=[voc.DASH, voc.EPOCH_MARKER]).alias("end_date"),
-        S.text_to_float("value", markers=[voc.DASH]).alias("value"),
-        S.text_to_float("rate", markers=[voc.DASH]).alias("rate"),
-        "data_source",
+    return update_columns(
+        staged,
+        {
+            "created_at": S.offset_text_to_utc("created_at"),
+            "end_date": S.epoch_text_to_timestamp("end_date", markers=[voc.DASH, voc.EPOCH_MARKER]),
+            "value": S.text_to_float("value", markers=[voc.DASH]),
+            "rate": S.text_to_float("rate", markers=[voc.DASH]),
+        },
     )
 
 
 def clean_fitbit_autodata(staged: DataFrame) -> DataFrame:
     """Creation time to UTC; metric names unchanged."""
-    return staged.select(
-        "user_id", "goal_id", S.offset_text_to_utc("created_at").alias("created_at"), "metrics"
-    )
+    return update_columns(staged, {"created_at": S.offset_text_to_utc("created_at")})
 
 
 def clean_strava_autodata(staged: DataFrame) -> DataFrame:
     """Creation time to UTC, metric alias merged, activity snake-cased and grouped."""
-    activity = S.snake_case("activity_type")
-    return staged.select(
-        "user_id",
-        "goal_id",
-        S.offset_text_to_utc("created_at").alias("created_at"),
-        S.recode_values("metrics", voc.STRAVA_METRIC_ALIASES).alias("metrics"),
-        activity.alias("activity_type"),
-        S.classify_values(activity, voc.ACTIVITY_TAXONOMY).alias("activity_group"),
-    )
+    cleaned = update_columns(staged, {"created_at": S.offset_text_to_utc("created_at"), "activity_type": S.snake_case("activity_type")})
+    for alias, metric in voc.STRAVA_METRIC_ALIASES.items():
+        cleaned = update_where(cleaned, F.col("metrics") == alias, {"metrics": F.lit(metric)})
+    return add_column(cleaned, "activity_group", S.classify_values("activity_type", voc.ACTIVITY_TAXONOMY))
 
 
 # -- parsers, for the type-violation report --------------------------------

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.standardize import classify_values
+from tablewright.functions.standardize import classify_values, shift_codes
 from tablewright.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode
 from tablewright.operators.duplicates import keep_first
 from tablewright.operators.ids import assign_ids
+from tablewright.operators.reshape import drop_columns, rename_columns, retype_columns, update_columns
 from tablewright.plans import vocabularies as voc
 
 GOAL_COLUMNS = [
@@ -69,9 +70,9 @@ def build_goals(clean_goals: DataFrame, vocab: dict[str, DataFrame], integration
 
     Without ``integrations`` the result has no ``autodata_id``.
     """
-    df = clean_goals.drop("has_credit_card", "premium_plan")
-    df = df.withColumn("completion_status", (F.col("completion_status") + 1).cast("int"))
-    df = df.withColumnRenamed("completion_status", "status_id")
+    df = drop_columns(clean_goals, ["has_credit_card", "premium_plan"])
+    df = update_columns(df, {"completion_status": shift_codes("completion_status", 1)})
+    df = rename_columns(df, {"completion_status": "status_id"})
     df = lookup_encode(df, "goal_type", vocab["goal_types"], "name", "goal_type_id", broadcast=True)
     if integrations is not None:
         df = lookup_encode(df, "autodata_source", integrations, "name", "autodata_id")
@@ -89,13 +90,13 @@ def build_activities(clean_strava: DataFrame, activity_groups: DataFrame) -> Dat
 
 def build_datapoints(clean_datapoints: DataFrame) -> DataFrame:
     """The datapoint fact table: dense id, no feed tag, repeats kept."""
-    return assign_ids(clean_datapoints.drop("data_source"))
+    return assign_ids(drop_columns(clean_datapoints, ["data_source"]))
 
 
 def encode_pledges(clean_pledges: DataFrame, events: DataFrame) -> DataFrame:
     """Pledge rows with the event code as a lookup id, before surrogate ids."""
     df = lookup_encode(clean_pledges.drop("data_source"), "event", events, "type", "event_id", broadcast=True)
-    return df.withColumn("event_id", F.col("event_id").cast("int"))
+    return retype_columns(df, {"event_id": "int"})
 
 
 def build_pledges(clean_pledges: DataFrame, events: DataFrame) -> DataFrame:
@@ -105,7 +106,7 @@ def build_pledges(clean_pledges: DataFrame, events: DataFrame) -> DataFrame:
 
 def build_slope_history(clean_slope_history: DataFrame) -> DataFrame:
     """The slope segment fact table: dense id, no feed tag."""
-    return assign_ids(clean_slope_history.drop("data_source"))
+    return assign_ids(drop_columns(clean_slope_history, ["data_source"]))
 
 
 def encode_strava_autodata(clean_strava: DataFrame, activities: DataFrame, strava_metrics: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def build_strava_autodata(clean_strava: DataFrame, activities: DataFrame, strava
 def encode_fitbit_autodata(clean_fitbit: DataFrame, fitbit_metrics: DataFrame) -> DataFrame:
     """Fitbit integration rows with the metric as a lookup id, before surrogate ids."""
     df = lookup_encode(clean_fitbit, "metrics", fitbit_metrics, "type", "metric_id", broadcast=True)
-    return df.withColumn("metric_id", F.col("metric_id").cast("int"))
+    return retype_columns(df, {"metric_id": "int"})
 
 
 def build_fitbit_autodata(clean_fitbit: DataFrame, fitbit_metrics: DataFrame) -> DataFrame:

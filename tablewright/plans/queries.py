@@ -246,6 +246,11 @@ def label_vocabulary_violations(spark: SparkSession, source_dir: str) -> DataFra
     return A.label_vocabulary_violations(_lazy(spark, source_dir))
 
 
+def suggest_label_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The most similar vocabulary entry for each label that no lookup matches."""
+    return A.suggest_label_aliases(_lazy(spark, source_dir))
+
+
 def user_attribute_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Users whose cleaned goal rows disagree on plan or card flag."""
     return A.user_attribute_conflicts(_lazy(spark, source_dir))

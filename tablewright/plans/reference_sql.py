@@ -9,6 +9,8 @@ have no entry.
 
 from __future__ import annotations
 
+from tablewright.plans import vocabularies as voc
+
 
 def _offset_sign(c: str) -> str:
     return f"(CASE WHEN substr(right({c}, 6), 1, 1) = '-' THEN -1 ELSE 1 END)"
@@ -69,20 +71,9 @@ def snake(c: str) -> str:
     return f"lower(regexp_replace({c}, '([a-z])([A-Z])', '\\1_\\2', 'g'))"
 
 
-_GROUPS = {
-    "foot_sports": "run hike walk",
-    "cycle_sports": "ride virtual_ride",
-    "water_sports": "swim canoeing stand_up_paddling surfing rowing windsurf kayaking kitesurf",
-    "winter_sports": "ice_skate alpine_ski backcountry_ski nordic_ski snowboard snowshoe",
-    "adaptive_sports": "wheel_chair handcycle",
-    "fitness_training": "crossfit elliptical stair_stepper weight_training workout yoga",
-    "other": "inline_skate rock_climbing",
-}
-
-
 def group_of(c: str) -> str:
     whens = " ".join(
-        f"WHEN {c} IN ({', '.join(repr(t) for t in types.split())}) THEN '{g}'" for g, types in _GROUPS.items()
+        f"WHEN {c} IN ({', '.join(repr(t) for t in types)}) THEN '{g}'" for g, types in voc.ACTIVITY_TAXONOMY.items()
     )
     return f"(CASE {whens} END)"
 
@@ -167,11 +158,6 @@ CLEAN_STRAVA = (
     + snake("activity_type") + " AS activity_type, " + group_of(snake("activity_type")) + " AS activity_group FROM staged_strava)"
 )
 
-_GOAL_TYPES = "hustler fatloser biker drinker inboxer gainer netcalorie custom".split()
-_EVENTS = "RCM P-- P++ SDN RRL SHC CRD SSD CSD".split()
-_PLANS = "beelite planbee infinibee beeplus beemium".split()
-_FITBIT_METRICS = "steps weight calories_in calories_out hours_slept fairly_active_time netcalorie activities water body_fat floors".split()
-_STRAVA_METRICS = "duration number kilometers miles calories weighted_duration".split()
 
 
 def _position(c: str, labels: list[str]) -> str:
@@ -187,7 +173,7 @@ INTEGRATIONS = (
 
 GOALS = (
     "goals AS (SELECT g.user_id, g.goal_id, g.created_at, CAST(g.completion_status + 1 AS INTEGER) AS status_id, g.end_date,"
-    " g.is_archived, " + _position("g.goal_type", _GOAL_TYPES) + " AS goal_type_id, g.slope, g.target_date, g.respite_days,"
+    " g.is_archived, " + _position("g.goal_type", voc.GOAL_TYPES) + " AS goal_type_id, g.slope, g.target_date, g.respite_days,"
     " g.has_no_excuses, i.id AS autodata_id, g.updated_at, "
     + _position("g.data_source", ["main", "fitbit", "strava"])
     + " AS data_source_id FROM clean_goals g LEFT JOIN integrations i ON lower(g.autodata_source) = lower(i.name))"
@@ -395,7 +381,7 @@ MONTHLY_COHORT_RETENTION = _with(*_CG, STAGED_DATAPOINTS, CLEAN_DATAPOINTS, DATA
 
 PLEDGE_AMOUNTS_BY_EVENT = _with(*_CP) + (
     ", e AS (SELECT coalesce(CASE lower(event) "
-    + " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in _EVENTS)
+    + " ".join(f"WHEN '{v.lower()}' THEN '{v}'" for v in voc.EVENTS)
     + " END, 'none') AS event, CAST(date_trunc('month', logged_at) AS DATE) AS month, new_amount FROM clean_pledges)"
     " SELECT event, month, CAST(count(*) AS BIGINT) AS pledges, CAST(sum(new_amount) AS DECIMAL(20,2)) AS total_amount,"
     " CAST(max(new_amount) AS DECIMAL(10,2)) AS max_amount FROM e GROUP BY ALL"
@@ -541,11 +527,11 @@ LABEL_VOCABULARY_VIOLATIONS = _with(*_CG, *_CP, *_CF, *_CSA) + " UNION ALL ".joi
         f"SELECT '{name}' AS column_name, {col} AS label, CAST(count(*) AS BIGINT) AS n FROM {src}"
         f" WHERE {col} IS NOT NULL AND lower({col}) NOT IN ({', '.join(repr(v.lower()) for v in vocab)}) GROUP BY ALL"
         for name, col, src, vocab in [
-            ("premium_plan", "premium_plan", "clean_goals", _PLANS),
-            ("goal_type", "goal_type", "clean_goals", _GOAL_TYPES),
-            ("event", "event", "clean_pledges", _EVENTS),
-            ("strava_metric", "metrics", "clean_strava", _STRAVA_METRICS),
-            ("fitbit_metric", "metrics", "clean_fitbit", _FITBIT_METRICS),
+            ("premium_plan", "premium_plan", "clean_goals", [plan for plan, _ in voc.PREMIUM_PLANS]),
+            ("goal_type", "goal_type", "clean_goals", voc.GOAL_TYPES),
+            ("event", "event", "clean_pledges", voc.EVENTS),
+            ("strava_metric", "metrics", "clean_strava", voc.STRAVA_METRICS),
+            ("fitbit_metric", "metrics", "clean_fitbit", voc.FITBIT_METRICS),
         ]
     ]
     + [
@@ -554,6 +540,16 @@ LABEL_VOCABULARY_VIOLATIONS = _with(*_CG, *_CP, *_CF, *_CSA) + " UNION ALL ".joi
     ]
 )
 
+_ENTRIES = [("premium_plan", plan) for plan, _ in voc.PREMIUM_PLANS]
+_ENTRIES += [("goal_type", x) for x in voc.GOAL_TYPES] + [("event", x) for x in voc.EVENTS]
+_ENTRIES += [("strava_metric", x) for x in voc.STRAVA_METRICS] + [("fitbit_metric", x) for x in voc.FITBIT_METRICS]
+_ENTRIES += [("activity_type", x) for group in voc.ACTIVITY_TAXONOMY.values() for x in group]
+SUGGEST_LABEL_ALIASES = (
+    "SELECT column_name, label, n, entry AS suggestion, CAST(levenshtein(lower(label), lower(entry)) AS INTEGER) AS distance"
+    f" FROM ({LABEL_VOCABULARY_VIOLATIONS}) JOIN (VALUES {', '.join(map(repr, _ENTRIES))}) AS entries(column_name, entry) USING (column_name)"
+    " QUALIFY row_number() OVER (PARTITION BY column_name, label ORDER BY levenshtein(lower(label), lower(entry)), entry) = 1"
+)
+
 BUILD_AUTODATA_INTEGRATIONS = _with(*_CG, INTEGRATIONS) + "SELECT id, name FROM integrations"
 
 BUILD_GOALS = _with(*_GOALS) + "SELECT * FROM goals"
@@ -778,6 +774,7 @@ def reference_sql() -> dict[str, str]:
         "goal_key_violations": GOAL_KEY_VIOLATIONS,
         "child_goal_orphans": CHILD_GOAL_ORPHANS,
         "label_vocabulary_violations": LABEL_VOCABULARY_VIOLATIONS,
+        "suggest_label_aliases": SUGGEST_LABEL_ALIASES,
         "user_attribute_conflicts": USER_ATTRIBUTE_CONFLICTS,
         "goal_success_rate_by_type": GOAL_SUCCESS_RATE_BY_TYPE,
         "win_rate_by_plan": WIN_RATE_BY_PLAN,

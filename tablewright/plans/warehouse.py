@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.integrity import lookup_id_violations, primary_key_violations, shared_key_violations
+from tablewright.operators.integrity import lookup_id_violations, primary_key_violations, repeated_id_violations, shared_key_violations
 from tablewright.operators.reshape import union_all
 from tablewright.plans import normalize as N
 from tablewright.plans.context import GoalRun
@@ -205,7 +205,8 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
     A primary key's violations are the rows whose key repeats or has a NULL
     part; a foreign key's are the child rows with a complete reference that
-    matches no parent. All references of a table are checked in one pass over it.
+    matches no parent. All references of a table are checked in one pass over it, and the ids
+    of fact tables without being shuffled.
     """
     spark = tables["goals"].sparkSession
     checks = [(name, "primary_key", "primary_key") for name in PRIMARY_KEYS]
@@ -215,7 +216,9 @@ def key_checks(tables: dict[str, DataFrame]) -> DataFrame:
             F.lit(name).alias("table_name"), F.lit("primary_key").alias("check_name"), "n"
         )
         for name, keys in PRIMARY_KEYS.items()
+        if name not in CHILD_FACTS
     ]
+    found.append(repeated_id_violations({name: tables[name] for name in CHILD_FACTS}).select("table_name", F.lit("primary_key").alias("check_name"), "n"))
     found.append(
         lookup_id_violations(tables, LOOKUP_REFERENCES).select(
             F.col("child").alias("table_name"), F.col("parent").alias("check_name"), "n"

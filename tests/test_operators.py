@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewright.operators import ids
 from tablewright.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode, seed_dimension
 from tablewright.operators.duplicates import duplicate_rows, goal_report_order, keep_first, sort_report
-from tablewright.operators.integrity import foreign_key_violations, lookup_id_violations, primary_key_violations
+from tablewright.operators.integrity import foreign_key_violations, lookup_id_violations, primary_key_violations, repeated_id_violations
 from tablewright.operators.joins import attribute_conflict_counts, attribute_conflicts, delete_matching
-from tablewright.operators.reshape import change_column, drop_columns
+from tablewright.operators.reshape import add_column, change_column, drop_columns, filter_rows, rename_columns, retype_columns, update_columns, update_where
 from tablewright.plans import incremental
 from tablewright.sources.staging import stage_table, union_sources
 
@@ -150,23 +151,20 @@ def test_change_and_drop_columns(spark):
         drop_columns(df, ["nope"])
 
 
-def test_table_level_standardization(spark):
-    from tablewright.operators import standardize as T
-
-    df = spark.createDataFrame(
-        [("TRUE", "", "2019-01-01T22:30:00-05:00", "2019-12-31T23:59:59.987-08:00", "-", "StandUpPaddling")],
-        "flag string, plan string, created string, ended string, amount string, activity string",
-    )
-    out = T.flags_to_boolean(df, ["flag"])
-    out = T.blank_to_null(out, ["plan"])
-    out = T.offset_timestamps_to_utc(out, ["created"])
-    out = T.mixed_timestamps_to_utc(out, ["ended"])
-    out = T.text_to_money(out, ["amount"])
-    out = T.snake_case_values(out, ["activity"])
-    row = out.first()
-    assert row.flag is True and row.plan is None and row.amount is None
-    assert str(row.created) == "2019-01-02 03:30:00" and str(row.ended) == "2020-01-01 07:59:59"
-    assert row.activity == "stand_up_paddling"
+def test_updates_and_schema_changes(spark):
+    df = spark.createDataFrame([(1, "5", "x"), (2, "?", None), (None, None, "y")], "a int, b string, c string")
+    swapped = update_columns(df, {"b": F.col("c"), "c": F.col("b")})  # both read the old values
+    assert [tuple(r) for r in swapped.collect()] == [(1, "x", "5"), (2, None, "?"), (None, "y", None)]
+    some = update_where(df, F.col("a") > 1, {"c": F.lit("new"), "b": F.col("c")})  # an unknown condition changes nothing
+    assert [tuple(r) for r in some.collect()] == [(1, "5", "x"), (2, None, "new"), (None, None, "y")]
+    assert [r.b for r in retype_columns(df, {"b": "int"}).collect()] == [5, None, None]
+    assert rename_columns(df, {"b": "n"}).columns == ["a", "n", "c"]
+    assert [r.d for r in add_column(df, "d", F.col("a") + 1).collect()] == [2, 3, None]
+    assert add_column(df, "d", dtype="date", first=True).dtypes[0] == ("d", "date")
+    assert filter_rows(df, F.col("a") > 1).count() == 1
+    for change in (lambda: update_columns(df, {"z": F.lit(1)}), lambda: rename_columns(df, {"z": "y"}), lambda: retype_columns(df, {"a": "int"}, on_error="ignore")):
+        with pytest.raises(ValueError):
+            change()
 
 
 def test_csv_feed_keeps_blank_apart_from_null(spark, tmp_path):
@@ -207,18 +205,26 @@ def test_lookup_references_are_checked_together(spark):
     assert sorted(map(tuple, found.collect())) == [("child", "p", "numbers", "7", 2), ("child", "q", "names", "y", 1)]
 
 
-def test_two_writers_never_share_ids(spark, tmp_path, monkeypatch):
-    """A second append that commits while the first one is being numbered makes the first start over."""
-    root = str(tmp_path)
+def test_two_writers_never_share_a_folder(spark, tmp_path, monkeypatch):
+    """Of two appends that publish in the same folder, the later one fails and changes nothing."""
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "v string")
     number = incremental.assign_ids
 
     def interrupted(*args, **kwargs):
         monkeypatch.setattr(incremental, "assign_ids", number)
-        incremental.append_with_ids(spark, root, rows, "second")
+        incremental.append_with_ids(spark, str(tmp_path), None, rows, "second")
         return number(*args, **kwargs)
 
     monkeypatch.setattr(incremental, "assign_ids", interrupted)
-    table = incremental.append_with_ids(spark, root, rows, "first")
-    assert sorted(r.id for r in table.collect()) == [1, 2, 3, 4, 5, 6]
-    assert incremental.append_with_ids(spark, root, rows, "first").count() == 6
+    with pytest.raises(AnalysisException):
+        incremental.append_with_ids(spark, str(tmp_path), None, rows, "first")
+    table = incremental.append_with_ids(spark, str(tmp_path), None, rows, "first")
+    assert table.deliveries() == {"second"} and table.rows("table") == 3
+
+
+def test_repeated_ids_are_found_by_bitmaps(spark):
+    dense = spark.range(1, 100_001).repartition(5)
+    assert repeated_id_violations({"a": dense, "b": dense.limit(0)}).count() == 0
+    planted = dense.union(spark.createDataFrame([(40_000,), (40_000,), (None,), (32_768,)], "id long"))
+    found = repeated_id_violations({"a": dense, "b": planted})
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([("b", 40_000, 3), ("b", 32_768, 2), ("b", None, 1)], key=str)
