@@ -30,6 +30,9 @@ from tablewright.session import Workspace
 
 ANCHOR_WORDS = 5
 _POSITION = np.uint64(2**20 - 1)
+#: Bits that tell anchors apart. Two that agree by chance are searched in vain, and at a hundred
+#: terabytes few do; fewer bits make smaller shuffles.
+_ANCHOR = np.uint64(2**48 - 1)
 #: Pieces per shard, about.
 SHARD_PIECES = 25_000
 #: An anchor with more pieces than this would fill a shard; its windows are compared by hash.
@@ -46,7 +49,7 @@ def window_anchors(codes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarr
         step = min(size, wanted - size)
         best, size = np.minimum(best[:-step], best[step:]), size + step
     start = at[: len(best)]
-    return (start + ((best - start) & _POSITION)).astype(np.int64), hashes
+    return (start + ((best - start) & _POSITION)).astype(np.int64), hashes & _ANCHOR
 
 
 def text_pieces(codes: np.ndarray, window: int, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,7 +124,13 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     usual = F.col("n") <= HOT_PIECES
     n_pieces, n_hot = several.agg(F.sum(F.when(usual, F.col("n"))), F.count_if(~usual)).first()
     shards = (n_pieces or 0) // SHARD_PIECES + 1
-    wanted = rows.join(several.where(usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+    every = held.select("doc_id", F.explode("anchors").alias("anchor"))
+
+    def shared_by(anchors: DataFrame) -> DataFrame:
+        """Each searched document's anchors among those given. Copies leave when the lists are short."""
+        return every.join(anchors, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared")).join(copies, "doc_id", "left_anti")
+
+    wanted = shared_by(several.where(usual))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, width = WordCodes(), 2 * window - ANCHOR_WORDS
@@ -147,7 +156,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13) -> DataFram
     covered = dealt.groupBy("shard").applyInPandas(lambda group: earlier_windows(group, window), "doc_id long, start int, covered long")
     covered = covered.select("doc_id", F.array("start").alias("starts"), F.array("covered").alias("covered"))
     if n_hot:
-        hot = rows.join(several.where(~usual), "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+        hot = shared_by(several.where(~usual))
         covered = covered.union(_earlier_hot_windows(texts.join(hot, "doc_id"), window, work))
     covered = covered.groupBy("doc_id").agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("covered")).alias("covered"))
     removed = work.materialize(covered.withColumn("copy", F.lit(False)).unionByName(copies.withColumn("copy", F.lit(True)), allowMissingColumns=True), "removed")
