@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.llm.words import free_name
+from tablewright.session import Workspace
+
 #: The line ends that text follows; blank lines belong to the line before them.
 _LINE_END = r"\n(?=[^\S\n]*\S)"
 
@@ -34,19 +37,22 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     all documents share is no burden for one task.
     """
     documents = documents.drop("n_lines", "n_removed")
+    runs, all_lines, kept = (free_name(documents.columns, name) for name in ("runs", "lines", "left"))
     windows = _windows(documents, window)
     repeated = windows.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written first, so that Spark can split the join on a passage that very many documents hold.
+    repeated = Workspace(documents.sparkSession, label="lines").materialize(repeated, "repeated")
     later = windows.join(repeated, ["h1", "h2"]).where(F.struct("doc_id", "start") > F.col("first"))
-    removed = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts")).select("doc_id", _merged("starts", window).alias("runs"))
+    removed = later.groupBy("doc_id").agg(F.sort_array(F.collect_list("start")).alias("starts")).select("doc_id", _merged("starts", window).alias(runs))
 
-    lines = documents.join(removed, "doc_id", "left").withColumn("lines", split_lines(F.col("text")))
-    left = F.filter("lines", lambda _, i: ~F.exists("runs", lambda run: (i >= run["from"]) & (i < run["to"])))
-    lines = lines.withColumn("left", F.when(F.col("runs").isNotNull(), left))
-    n_lines = F.coalesce(F.size("lines"), F.lit(0)).cast("long")
+    lines = documents.join(removed, "doc_id", "left").withColumn(all_lines, split_lines(F.col("text")))
+    left = F.filter(all_lines, lambda _, i: ~F.exists(runs, lambda run: (i >= run["from"]) & (i < run["to"])))
+    lines = lines.withColumn(kept, F.when(F.col(runs).isNotNull(), left))
+    n_lines = F.coalesce(F.size(all_lines), F.lit(0)).cast("long")
     return lines.select(
-        *[F.coalesce(F.array_join("left", "\n"), "text").alias("text") if c == "text" else F.col(c) for c in documents.columns],
+        *[F.coalesce(F.array_join(kept, "\n"), "text").alias("text") if c == "text" else F.col(c) for c in documents.columns],
         F.when(F.col("text").isNull(), 0).otherwise(n_lines).cast("long").alias("n_lines"),
-        F.when(F.col("left").isNull(), 0).otherwise(F.size("lines") - F.size("left")).cast("long").alias("n_removed"),
+        F.when(F.col(kept).isNull(), 0).otherwise(F.size(all_lines) - F.size(kept)).cast("long").alias("n_removed"),
     )
 
 

@@ -59,3 +59,11 @@ def window_codes(codes: np.ndarray, size: int) -> np.ndarray:
 def shingle_set(codes: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct codes of the word shingles; a shorter text is one shingle, an empty one none."""
     return np.unique(window_codes(codes, min(size, len(codes)))) if len(codes) else codes
+
+
+def free_name(columns: list[str], name: str) -> str:
+    """`name` for a helper column, lengthened until no given column has it (case doesn't count in Spark)."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

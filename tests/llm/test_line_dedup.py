@@ -34,3 +34,11 @@ def test_matches_brute_force(spark):
     assert (found[12].text, found[12].n_lines, found[12].n_removed) == (None, 0, 0)
     assert (found[2].n_lines, found[2].n_removed) == (5, 5)
     assert remove_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_come_through(spark):
+    names = ["runs", "lines", "LEFT", "left_", "start", "h1"]
+    rows = spark.createDataFrame([(1, "a\nb\nc"), (2, "a\nb\nc\nd")], "doc_id long, text string").withColumns({name: F.lit(name) for name in names})
+    got = remove_repeated_lines(rows).orderBy("doc_id").collect()
+    assert [r.text for r in got] == ["a\nb\nc", "d"]
+    assert all(r[name] == name for r in got for name in names)
