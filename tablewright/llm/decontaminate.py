@@ -30,6 +30,8 @@ BLOCK_ITEMS = 16
 #: Share of an item's own BM25 score that a passage must reach, and share of its shingles that must recur.
 LEAST_SCORE, LEAST_OVERLAP = 0.5, 0.5
 SHINGLE = 5
+#: Items of fewer words must be there in full, as half of a short question is everyday language.
+SHORT_ITEM = 13
 _K1, _B = 1.2, 0.75
 _WORD_BYTES = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)).lower()
 #: Spaces, punctuation and symbols beyond ASCII, and the zero-width space; pictographs are apart, as they make a set slow.
@@ -66,14 +68,14 @@ class ItemIndex:
     """Inverted index of item parts of up to STEP words, with impacts relative to each part's own score."""
 
     def __init__(self, items: list[tuple[int, bytes | None, bytes | None]]):
-        self.parts: list[tuple[int, set[tuple], set[tuple]]] = []
+        self.parts: list[tuple[int, set[tuple], set[tuple], int]] = []
         counts: list[Counter] = []
         for item_id, question, answer in items:
-            words = item_words(question)
+            words, answer_words = item_words(question), item_words(answer)
             for start in range(0, len(words), STEP):
                 part = words[max(0, min(start, len(words) - STEP)) : start + STEP]  # the last part is full as well
                 if part:
-                    self.parts.append((item_id, shingles(part), shingles(item_words(answer))))
+                    self.parts.append((item_id, shingles(part), shingles(answer_words), len(words) + len(answer_words)))
                     counts.append(Counter(part))
         lists = defaultdict(list)
         for number, own in enumerate(counts):
@@ -124,7 +126,8 @@ def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     of the item's BM25 score), ``question_overlap`` and ``answer_overlap``
     (shares of five-word shingles found: the question's in one passage, the answer's
     anywhere in the document, as it may be long or stand apart; NULL without an answer).
-    Both overlaps must reach one half. Long items are found by any of their parts. NULL
+    Both overlaps must reach one half. Items of fewer than 13 words, answer included, must be there in full, and those of fewer than
+    five match only a text of nothing else: a word or two prove no leak. Long items are found by any of their parts. NULL
     and empty texts match nothing. Case is ignored. Items with equal ids count as one item.
     """
     answer = F.lower(F.col("answer").cast("string")) if "answer" in items.columns else F.lit(None).cast("string")
@@ -133,7 +136,7 @@ def find_contamination(documents: DataFrame, items: DataFrame) -> DataFrame:
     found = None
     for number in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).collect()  # about INDEX_ITEMS rows
-        part = _search_documents(documents, [(r.item_id, r.text.encode(), r.answer.encode() if r.answer else None) for r in sorted(rows)])
+        part = _search_documents(documents, [(r.item_id, r.text.encode(), r.answer.encode() if r.answer else None) for r in sorted(rows, key=lambda r: (r.item_id, r.text, r.answer or ""))])
         found = part if found is None else found.union(part)
     best = F.max(F.struct("question_overlap", "score", "answer_overlap"))
     return found.groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.score", "best.question_overlap", "best.answer_overlap")
@@ -173,12 +176,15 @@ def matches_in(words: list[bytes], index: ItemIndex) -> Iterator[tuple[int, floa
         for part, score in index.search(own, LEAST_SCORE):
             passage = words[start : start + 2 * STEP]
             near = near or {size: _runs(passage, size) for size in range(1, SHINGLE + 1)}
-            item_id, question, answer = index.parts[part]
+            item_id, question, answer, n_words = index.parts[part]
+            least = LEAST_OVERLAP if n_words >= SHORT_ITEM else 1
+            if n_words < SHINGLE and len(words) > n_words:
+                continue
             asked, answered = sum(s in near[len(s)] for s in question) / len(question), None
-            if asked >= LEAST_OVERLAP and answer:
+            if asked >= least and answer:
                 size = len(next(iter(answer)))
                 if size not in whole:
                     whole[size] = _runs(words, size)
                 answered = len(answer & whole[size]) / len(answer)
-            if asked >= LEAST_OVERLAP and (answered is None or answered >= LEAST_OVERLAP):
+            if asked >= least and (answered is None or answered >= least):
                 yield item_id, min(score, 1.0), asked, answered

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from tablewright.llm.decontaminate import ItemIndex, item_words, matches_in
+from tablewright.llm.decontaminate import ItemIndex, find_contamination, item_words, matches_in
 
 
 def found(text, *items):
@@ -34,3 +34,13 @@ def test_items_inside_text_without_spaces():
 
 def test_words_end_at_any_space_or_punctuation():
     assert item_words("L’été\u2003«Noël»—x😀y\u3000東京、OK 한국어 हिन्दी".encode()) == [w.encode() for w in "l été noël x y 東 京 ok 한국어 हिन्दी".split()]
+
+
+def test_short_items_need_their_whole_text(spark):
+    items = [(1, "Who is the president of France?", None), (2, "whale", None), (3, "What is the capital of Peru", "Lima"), (1, "Who is the president of France?", None), (1, "Who is the president of France?", "Nobody")]
+    docs = [
+        (1, "Who is the president of the chess club?"), (2, "He asked: who is the president of France, and left."), (3, "The whale swam."), (4, "Whale!"),
+        (5, "What is the capital of Peru? It is Lima."), (6, "What is the capital of Peru? Nobody knew."), (7, "the president of France is who"),
+    ]
+    found = find_contamination(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string, answer string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (4, 2), (5, 3)}
