@@ -2,7 +2,7 @@
 
 Each feed is parsed once. Its sound lines become rows of a staging table, under that table's
 column names by position; its broken lines go to a quarantine table with the file they
-stand in. Rows, missing fields and broken lines are counted while they are written.
+stand in. Rows, missing fields and broken lines are counted per feed.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from tablewright.operators.reshape import union_all
 from tablewright.plans.schemas import DELIVERY_FEEDS
@@ -26,6 +26,20 @@ _ORIGIN = [StructField("line", StringType()), StructField("file", StringType())]
 _REPORT = "staging_table string, data_source string, rows long, nulls long, blanks long, quarantined long"
 
 
+def _counts(spark: SparkSession, path: str, table: str, feeds: list) -> list[tuple]:
+    """Per feed of a written staging table: sound rows, NULL and blank fields in them, and broken lines."""
+    staging = feeds[0][3]
+    nulls = reduce(add, [F.col(c).isNull().cast("int") for c in staging.names])
+    blanks = reduce(add, [F.coalesce((F.col(f.name) == "").cast("int"), F.lit(0)) for f in staging.fields if f.dataType.typeName() == "string"])
+    schema = StructType([*staging.fields, *_ORIGIN, StructField("data_source", StringType()), StructField("broken", BooleanType())])
+    stored = spark.read.schema(schema).parquet(path)
+    # A broken line may have filled the columns before its fault.
+    sound = ~F.col("broken")
+    counts = stored.groupBy("data_source").agg(F.count_if(sound), F.sum(F.when(sound, nulls)), F.sum(F.when(sound, blanks)), F.count_if("broken"))
+    by_feed = {row[0]: [n or 0 for n in row[1:]] for row in counts.collect()}
+    return [(table, feed, *by_feed.get(feed, [0] * 4)) for feed, *_ in feeds]
+
+
 def import_csv_exports(spark: SparkSession, source: str, folder: str, delivery: str = "first") -> TableSet:
     """Load the CSV files ``{feed}_{entity}.csv`` of ``source`` and publish the staging tables in ``folder``.
 
@@ -38,28 +52,15 @@ def import_csv_exports(spark: SparkSession, source: str, folder: str, delivery:
         return published
     parts, broken, report = [], [], []
     for table, feeds in DELIVERY_FEEDS.items():
-        frames, counts = [], []
+        frames = []
         for feed, name, columns, staging in feeds:
             lines, line = read_csv_lines(spark, f"{source}/{name}.csv", columns)
-            # A broken line may have filled the columns before the fault.
-            sound = F.col(line).isNull()
-            nulls = reduce(add, [F.col(c).isNull().cast("int") for c in columns.names])
-            texts = [f.name for f in columns.fields if f.dataType.typeName() == "string"]
-            blanks = reduce(add, [F.coalesce((F.col(c) == "").cast("int"), F.lit(0)) for c in texts])
-            seen = Observation()
-            lines = lines.withColumn("_file", F.col("_metadata.file_path")).observe(
-                seen,
-                F.count_if(sound).alias("rows"),
-                F.coalesce(F.sum(F.when(sound, nulls)), F.lit(0)).alias("nulls"),
-                F.coalesce(F.sum(F.when(sound, blanks)), F.lit(0)).alias("blanks"),
-                F.count_if(~sound).alias("quarantined"),
-            )
-            staged = stage_table(lines.select(*columns.names, line, "_file"), StructType([*staging.fields, *_ORIGIN]))
+            lines = lines.select(*columns.names, line, F.col("_metadata.file_path").alias("_file"))
+            staged = stage_table(lines, StructType([*staging.fields, *_ORIGIN]))
             frames.append(staged.withColumns({"data_source": F.lit(feed), "broken": F.col("line").isNotNull()}))
-            counts.append((table, feed, seen))
         path = new_files(folder, table)
         union_all(frames).write.partitionBy("broken").mode("errorifexists").parquet(path)
-        found = [(table, feed, *(seen.get.get(c, 0) for c in ("rows", "nulls", "blanks", "quarantined"))) for table, feed, seen in counts]
+        found = _counts(spark, path, table, feeds)
         report += found
         rows, lost = sum(row[2] for row in found), sum(row[5] for row in found)
         if rows == 0:

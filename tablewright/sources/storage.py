@@ -13,8 +13,7 @@ import uuid
 from collections.abc import Iterable
 from dataclasses import astuple, dataclass, fields
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -92,7 +91,9 @@ def new_files(folder: str, name: str) -> str:
 
 
 def write_counted(df: DataFrame, path: str) -> int:
-    """Write a table and count its rows on the way."""
-    seen = Observation()
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-    return seen.get.get("rows", 0)
+    """Write a table and give its number of rows, which Spark reads from the files' footers.
+
+    Observed metrics would save that look, but they leave the session unable to train models.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path).count()
