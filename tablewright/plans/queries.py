@@ -400,6 +400,27 @@ def subscription_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.subscription_revenue(_lazy(spark, source_dir))
 
 
+def subscription_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Users who start, change or cancel a premium plan per month, and the change in revenue."""
+    return reports.subscription_changes(_lazy(spark, source_dir))
+
+
+def revenue_by_engagement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What users paid in the year, by the number of months in which they logged data."""
+    return reports.revenue_by_engagement(_lazy(spark, source_dir))
+
+
+def derailment_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated share of goals still on track by age and goal type, running goals taken into account."""
+    return reports.derailment_survival(_lazy(spark, source_dir))
+
+
+def goal_analysis_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The wide table for dashboards: each goal version with labels and measures of all child tables."""
+    wh = _lazy(spark, source_dir)
+    return wh.workspace.materialize(reports.goal_analysis_table(wh), "goal_analysis")
+
+
 def pledge_escalation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per goal version, how often and by how much its pledge rose before it first derailed."""
     return reports.pledge_escalation(_lazy(spark, source_dir))

@@ -677,6 +677,61 @@ SUBSCRIPTION_REVENUE = _with(*_CG, _MONTHS_2019, _FEES) + """
 SELECT month, plan, count(user_id) AS subscribers, CAST(count(user_id) * fee AS DECIMAL(20,2)) AS revenue
 FROM months CROSS JOIN fees LEFT JOIN (FROM held WHERE place = 1) USING (month, plan) GROUP BY month, plan, fee"""
 
+SUBSCRIPTION_CHANGES = _with(*_CG, _MONTHS_2019, _FEES) + """
+, spans AS (SELECT month FROM months UNION ALL SELECT DATE '2018-12-01')
+, held AS (
+  SELECT month, user_id, fees.plan, coalesce(fee, 0) AS fee,
+    row_number() OVER (PARTITION BY month, user_id ORDER BY created_at DESC, coalesce(fee, 0) DESC, id) AS place
+  FROM spans JOIN clean_goals ON created_at < month + INTERVAL 1 MONTH AND (end_date IS NULL OR end_date >= month)
+  LEFT JOIN fees ON lower(premium_plan) = fees.plan)
+, every AS (
+  SELECT m.month, u.user_id, n.plan AS new_plan, coalesce(n.fee, 0) AS new_fee, o.plan AS old_plan, coalesce(o.fee, 0) AS old_fee
+  FROM months m CROSS JOIN (SELECT DISTINCT user_id FROM clean_goals) u
+  LEFT JOIN held n ON n.place = 1 AND n.user_id = u.user_id AND n.month = m.month
+  LEFT JOIN held o ON o.place = 1 AND o.user_id = u.user_id AND o.month = m.month - INTERVAL 1 MONTH)
+, kinds(change) AS (VALUES ('started'), ('cancelled'), ('upgraded'), ('downgraded'), ('switched'))
+SELECT m.month, k.change, count(e.user_id) AS users, CAST(coalesce(sum(new_fee - old_fee), 0) AS DECIMAL(20,2)) AS revenue_change
+FROM months m CROSS JOIN kinds k LEFT JOIN every e ON e.month = m.month AND CASE k.change
+  WHEN 'started' THEN old_fee = 0 AND new_fee > 0 WHEN 'cancelled' THEN old_fee > 0 AND new_fee = 0
+  WHEN 'upgraded' THEN old_fee > 0 AND new_fee > old_fee WHEN 'downgraded' THEN new_fee > 0 AND new_fee < old_fee
+  ELSE new_fee > 0 AND new_fee = old_fee AND new_plan <> old_plan END
+GROUP BY ALL"""
+
+DERAILMENT_SURVIVAL = _with(*_GOALS) + """
+, version AS (
+  SELECT DISTINCT user_id, goal_id, created_at, goal_type_id, status_id, end_date,
+    CASE WHEN end_date IS NULL AND status_id = 3 THEN (SELECT max(updated_at) FROM goals) ELSE end_date END AS until
+  FROM goals WHERE created_at IS NOT NULL)
+, aged AS (
+  SELECT goal_type_id, status_id, CAST(floor((epoch(until) - epoch(created_at)) / 604800) AS INTEGER) AS week FROM version WHERE until >= created_at)
+, steps AS (
+  SELECT goal_type_id, week, count(*) AS derailed,
+    (SELECT count(*) FROM aged a WHERE a.goal_type_id IS NOT DISTINCT FROM d.goal_type_id AND a.week >= d.week) AS at_risk
+  FROM aged d WHERE status_id = 1 GROUP BY goal_type_id, week)
+SELECT goal_type_id, week, at_risk, derailed,
+  (SELECT product(1 - b.derailed / b.at_risk) FROM steps b WHERE b.goal_type_id IS NOT DISTINCT FROM s.goal_type_id AND b.week <= s.week) AS survival
+FROM steps s"""
+
+GOAL_ANALYSIS_TABLE = _with(*_CG, *_DP, *_CP, *_CS, *_CF, *_CSA) + f"""
+, labelled AS (
+  SELECT user_id, goal_id, created_at, updated_at, coalesce(lower(premium_plan), 'free') AS plan,
+    CASE completion_status WHEN 0 THEN 'lost' WHEN 1 THEN 'won' ELSE 'ongoing' END AS status, end_date,
+    CASE WHEN {_position("goal_type", voc.GOAL_TYPES)} IS NOT NULL THEN lower(goal_type) END AS goal_type
+  FROM clean_goals WHERE {_COMPLETE})
+, placed AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, goal_id, created_at ORDER BY updated_at DESC NULLS LAST,
+    plan NULLS FIRST, status, end_date NULLS FIRST, goal_type NULLS FIRST) AS place FROM labelled)
+, d AS (
+  SELECT user_id, goal_id, created_at, count(*) AS entries, count(DISTINCT entry_date) AS entry_days, max(logged_at) AS last_logged FROM dp GROUP BY ALL)
+, p AS (SELECT user_id, goal_id, created_at, max(new_amount) AS top_pledge FROM clean_pledges GROUP BY ALL)
+, s AS (SELECT user_id, goal_id, created_at, max(end_date) AS path_end FROM clean_slope GROUP BY ALL)
+, sa AS (SELECT user_id, goal_id, created_at, count(DISTINCT activity_type) AS n FROM clean_strava GROUP BY ALL)
+, fa AS (SELECT user_id, goal_id, created_at, count(DISTINCT metrics) AS n FROM clean_fitbit GROUP BY ALL)
+SELECT user_id, goal_id, created_at, plan, status, end_date, goal_type, coalesce(entries, 0) AS entries, coalesce(entry_days, 0) AS entry_days,
+  last_logged, top_pledge, path_end, coalesce(sa.n, 0) + coalesce(fa.n, 0) AS tracked
+FROM (FROM placed WHERE place = 1) LEFT JOIN d USING (user_id, goal_id, created_at) LEFT JOIN p USING (user_id, goal_id, created_at)
+LEFT JOIN s USING (user_id, goal_id, created_at) LEFT JOIN sa USING (user_id, goal_id, created_at) LEFT JOIN fa USING (user_id, goal_id, created_at)"""
+
 PLEDGE_ESCALATION = _with(*_CG, *_CP) + f"""
 , goal AS (
   SELECT user_id, goal_id, created_at, min(end_date) FILTER (WHERE completion_status = 0) AS derailed_at
@@ -724,6 +779,20 @@ RETENTION_AFTER_CHARGE = _with(*_CG, *_CP, *_DP) + _PRICED + """
 SELECT amount, count(*) AS derailments, count(*) FILTER (WHERE back) AS returned, count(*) FILTER (WHERE back) / count(*) AS return_rate
 FROM known GROUP BY amount"""
 
+REVENUE_BY_ENGAGEMENT = _with(*_CG, *_CP, *_DP, _MONTHS_2019, _FEES) + _PRICED + """
+, held AS (
+  SELECT month, user_id, coalesce(fee, 0) AS fee, row_number() OVER (PARTITION BY month, user_id ORDER BY created_at DESC, coalesce(fee, 0) DESC, id) AS place
+  FROM months JOIN clean_goals ON created_at < month + INTERVAL 1 MONTH AND (end_date IS NULL OR end_date >= month)
+  LEFT JOIN fees ON lower(premium_plan) = fees.plan)
+, paid AS (
+  SELECT user_id, (SELECT count(DISTINCT month(logged_at)) FROM dp WHERE dp.user_id = u.user_id AND year(logged_at) = 2019) AS months_active,
+    (SELECT coalesce(sum(fee), 0) FROM held WHERE place = 1 AND held.user_id = u.user_id) AS fees,
+    (SELECT coalesce(sum(amount), 0) FROM priced WHERE year(end_date) = 2019 AND priced.user_id = u.user_id) AS charges
+  FROM (SELECT DISTINCT user_id FROM clean_goals) u)
+SELECT CAST(m AS INTEGER) AS months_active, count(user_id) AS users, CAST(coalesce(sum(fees), 0) AS DECIMAL(20,2)) AS subscription_revenue,
+  CAST(coalesce(sum(charges), 0) AS DECIMAL(20,2)) AS charge_revenue, CAST(sum(fees + charges) AS DOUBLE) / nullif(count(user_id), 0) AS revenue_per_user
+FROM range(13) t(m) LEFT JOIN paid ON months_active = m GROUP BY m"""
+
 MONTHLY_PLATFORM_REPORT = _with(*_CG, *_CP, *_DP, _MONTHS_2019) + _PRICED + f"""
 , newest AS (SELECT user_id, date_trunc('month', min(created_at)) AS month FROM clean_goals GROUP BY user_id)
 , active AS (SELECT DISTINCT user_id, date_trunc('month', logged_at) AS month FROM dp)
@@ -799,6 +868,10 @@ def reference_sql() -> dict[str, str]:
         "user_plan_spans": USER_PLAN_SPANS,
         "goal_versions": GOAL_VERSIONS,
         "subscription_revenue": SUBSCRIPTION_REVENUE,
+        "subscription_changes": SUBSCRIPTION_CHANGES,
+        "revenue_by_engagement": REVENUE_BY_ENGAGEMENT,
+        "derailment_survival": DERAILMENT_SURVIVAL,
+        "goal_analysis_table": GOAL_ANALYSIS_TABLE,
         "pledge_escalation": PLEDGE_ESCALATION,
         "goal_entry_gaps": GOAL_ENTRY_GAPS,
         "datapoint_outliers": DATAPOINT_OUTLIERS,

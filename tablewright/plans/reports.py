@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.plans import vocabularies as voc
 from tablewright.plans.analytics import GK, complete, derailment_revenue, month_of, priced_derailments
 from tablewright.plans.warehouse import Warehouse
 
@@ -29,14 +30,17 @@ def _zero_if_null(name: str, kind: str = "long") -> Column:
     return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
 
 
-def subscription_revenue(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
-    """Subscribers and fees per month of a year and premium plan.
+def _plans(wh: Warehouse) -> DataFrame:
+    return wh.vocab["premium_plans"].select(F.col("id").alias("plan_id"), F.col("type").alias("plan"), "monthly_fee")
+
+
+def user_plans(wh: Warehouse, months: Column) -> DataFrame:
+    """The subscription of each user in each of `months`: plan_id, plan and monthly_fee.
 
     A goal version runs from its creation to its end. In each month a user has
     the plan of the newest version that runs in it; on ties the plan with the
-    higher fee, then the one listed first. Every month and plan has a row.
+    higher fee, then the one listed first. Users without a listed plan have no row.
     """
-    plans = wh.vocab["premium_plans"].select(F.col("id").alias("plan_id"), F.col("type").alias("plan"), "monthly_fee")
     goals = wh.clean_goals.where("created_at IS NOT NULL").select("user_id", "created_at", "end_date", F.lower("premium_plan").alias("plan"))
 
     def runs_in(month: Column) -> Column:
@@ -44,15 +48,20 @@ def subscription_revenue(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
 
     newest = F.struct("created_at", F.coalesce("monthly_fee", F.lit(0)), -F.coalesce("plan_id", F.lit(0)))
     # The plans are a fixed list of five.
-    subscribers = (
-        goals.join(F.broadcast(plans), "plan", "left")
-        .withColumn("month", F.explode(F.filter(_months(year), runs_in)))
+    plans = F.broadcast(_plans(wh))
+    return (
+        goals.join(plans, "plan", "left")
+        .withColumn("month", F.explode(F.filter(months, runs_in)))
         .groupBy("user_id", "month")
         .agg(F.max_by("plan_id", newest).alias("plan_id"))
-        .groupBy("month", "plan_id")
-        .agg(F.count("*").alias("subscribers"))
+        .join(plans, "plan_id")
     )
-    listed = plans.withColumn("month", F.explode(_months(year)))
+
+
+def subscription_revenue(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
+    """Subscribers and fees per month of a year and premium plan (see :func:`user_plans`), with a row for each."""
+    subscribers = user_plans(wh, _months(year)).groupBy("month", "plan_id").agg(F.count("*").alias("subscribers"))
+    listed = _plans(wh).withColumn("month", F.explode(_months(year)))
     return listed.join(subscribers, ["month", "plan_id"], "left").select(
         "month",
         "plan",
@@ -61,6 +70,117 @@ def subscription_revenue(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
     )
 
 
+CHANGES = ["started", "upgraded", "switched", "downgraded", "cancelled"]
+
+
+def subscription_changes(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
+    """Users who start, change or cancel a premium plan in each month of a year, and what that does to revenue.
+
+    Each month is compared with the one before (see :func:`user_plans`). Every month and change has a row.
+    """
+    december = F.array(F.lit(dt.date(year - 1, 12, 1)))
+    held = user_plans(wh, F.concat(december, _months(year)))
+    # A user has at most thirteen months here.
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", F.struct("plan_id", "monthly_fee"))))
+    compared = (
+        held.groupBy("user_id")
+        .agg(by_month.alias("held"))
+        .select("held", F.explode(_months(year)).alias("month"))
+        .select("month", F.col("held")[F.col("month")].alias("new"), F.col("held")[F.add_months("month", -1)].alias("old"))
+    )
+    change = (
+        F.when(F.col("old").isNull() & F.col("new").isNotNull(), "started")
+        .when(F.col("new").isNull() & F.col("old").isNotNull(), "cancelled")
+        .when(F.col("new.monthly_fee") > F.col("old.monthly_fee"), "upgraded")
+        .when(F.col("new.monthly_fee") < F.col("old.monthly_fee"), "downgraded")
+        .when(F.col("new.plan_id") != F.col("old.plan_id"), "switched")
+    )
+    difference = F.coalesce("new.monthly_fee", F.lit(0)) - F.coalesce("old.monthly_fee", F.lit(0))
+    counted = compared.groupBy("month", change.alias("change")).agg(F.count("*").alias("users"), F.sum(difference).alias("revenue_change"))
+    listed = wh.spark.range(1).select(F.explode(_months(year)).alias("month")).withColumn("change", F.explode(F.lit(CHANGES)))
+    return listed.join(counted, ["month", "change"], "left").select(
+        "month", "change", _zero_if_null("users"), _zero_if_null("revenue_change", "decimal(20,2)")
+    )
+
+
+def revenue_by_engagement(wh: Warehouse, year: int = REPORT_YEAR) -> DataFrame:
+    """What users paid in a year, in fees and derailment charges, by the number of months in which they logged data.
+
+    Counts every user with a goal. There is a row for each number of months from 0 to 12.
+    """
+    in_year = F.year("logged_at") == year
+    # One bit for each month, so that a user with very many datapoints costs one number a task.
+    active = wh.datapoint_rows.where(in_year).groupBy("user_id").agg(F.expr("bit_count(bit_or(shiftleft(1, month(logged_at))))").alias("months_active"))
+    fees = user_plans(wh, _months(year)).groupBy("user_id").agg(F.sum("monthly_fee").alias("fees"))
+    charges = priced_derailments(wh).where(F.year("end_date") == year).groupBy("user_id").agg(F.sum("charge").alias("charges"))
+    users = wh.clean_goals.select("user_id").distinct()
+    for part in (active, fees, charges):
+        users = users.join(part, "user_id", "left")
+    totals = users.groupBy(_zero_if_null("months_active", "int")).agg(
+        F.count("*").alias("users"), F.sum("fees").alias("subscription_revenue"), F.sum("charges").alias("charge_revenue")
+    )
+    listed = wh.spark.range(13).select(F.col("id").cast("int").alias("months_active"))
+    result = listed.join(totals, "months_active", "left").select(
+        "months_active", _zero_if_null("users"), *[_zero_if_null(c, "decimal(20,2)") for c in ("subscription_revenue", "charge_revenue")]
+    )
+    paid = (F.col("subscription_revenue") + F.col("charge_revenue")).cast("double")
+    return result.withColumn("revenue_per_user", F.when(F.col("users") > 0, paid / F.col("users")))
+
+
+def derailment_survival(wh: Warehouse) -> DataFrame:
+    """Estimated share of goal versions still on track by age in weeks, per goal type (Kaplan-Meier).
+
+    A version is observed until it ends, a running one until the latest update of any goal. Ended
+    versions without an end date are left out, as are those that end before they begin.
+    There is a row for each week in which a version of the type derailed.
+    """
+    data_end = wh.goal_rows.agg(F.max("updated_at")).scalar()
+    until = F.coalesce("end_date", F.when(F.col("status_id") == 3, data_end))
+    versions = wh.goal_rows.where("created_at IS NOT NULL").select(*GK, "goal_type_id", "status_id", "end_date").distinct()
+    ages = (
+        versions.withColumn("until", until)
+        .where("until >= created_at")
+        .groupBy("goal_type_id", F.expr("CAST(extract(DAY FROM until - created_at) DIV 7 AS INT)").alias("week"))
+        .agg(F.count("*").alias("observed"), F.count_if(F.col("status_id") == 1).alias("derailed"))
+    )
+    # From here on there is one row for each type and week.
+    weeks = Window.partitionBy("goal_type_id")
+    ages = ages.withColumn("at_risk", F.sum("observed").over(weeks.orderBy(F.col("week").desc())))
+    survival = F.product(1 - F.col("derailed") / F.col("at_risk")).over(weeks.orderBy("week"))
+    return ages.withColumn("survival", survival).where("derailed > 0").select("goal_type_id", "week", "at_risk", "derailed", "survival")
+
+
+def goal_analysis_table(wh: Warehouse) -> DataFrame:
+    """Each goal version with its labels spelled out and measures from all child tables.
+
+    Labels come from the version's latest updated row; of tied rows the one whose labels sort first counts.
+    """
+    goal_type = F.lower("goal_type")
+    labels = F.struct(
+        F.coalesce(F.lower("premium_plan"), F.lit("free")).alias("plan"),
+        F.element_at(F.lit(["lost", "won", "ongoing"]), F.col("completion_status") + 1).alias("status"),
+        "end_date",
+        F.when(goal_type.isin([name.lower() for name in voc.GOAL_TYPES]), goal_type).alias("goal_type"),
+    )
+    latest_first = F.struct(F.col("updated_at").isNull(), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' - updated_at"), labels.alias("labels"))
+    goals = wh.clean_goals.where(complete(GK)).groupBy(*GK).agg(F.min(latest_first)["labels"].alias("labels")).select(*GK, "labels.*")
+    tracked = wh.clean_strava.select(*GK, F.lit("activity").alias("kind"), F.col("activity_type").alias("label")).unionByName(
+        wh.clean_fitbit.select(*GK, F.lit("metric").alias("kind"), F.col("metrics").alias("label"))
+    )
+    measures = [
+        (wh.datapoint_rows, [F.count("*").alias("entries"), F.count_distinct("entry_date").alias("entry_days"), F.max("logged_at").alias("last_logged")]),
+        (wh.clean_pledges, [F.max("new_amount").alias("top_pledge")]),
+        (wh.clean_slope_history.withColumnRenamed("end_date", "path_end"), [F.max("path_end").alias("path_end")]),
+        (tracked, [F.count_distinct("kind", "label").alias("tracked")]),
+    ]
+    for child, measured in measures:
+        goals = goals.join(child.where(complete(GK)).groupBy(*GK).agg(*measured), GK, "left")
+    return goals.select(
+        *GK, "plan", "status", "end_date", "goal_type", _zero_if_null("entries"), _zero_if_null("entry_days"),
+        "last_logged", "top_pledge", "path_end", _zero_if_null("tracked"),
+    )
+
+
 def pledge_escalation(wh: Warehouse) -> DataFrame:
     """How often and by how much each goal version's pledge rose before its first derailment.
 
