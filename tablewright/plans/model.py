@@ -1,22 +1,26 @@
-"""Which goal versions derail: a logistic model on attributes known when a goal starts.
+"""Which goal versions derail, and which users stop logging data.
 
-Rows are finished goal versions (every row of the key lost, or every row won).
+Goals are scored by a logistic model on attributes known when a goal starts. Rows are finished goal versions (every row of the key lost, or every row won).
 Each row is scored by a model fitted on the other folds only (cross-fitting on
 a hash of the goal key), so no score has seen its own label. Features are the
 goal type, slope, respite days, no-excuses flag, feed, integration, and the
 user's card flag and plan; nothing known only later (end date, updates,
-outcome) enters. Training uses Spark ML, which fits on the executors.
+outcome) enters. Users are scored in the same way by a random forest, on what they
+did before a cutoff. Training uses Spark ML, which fits on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+import datetime as dt
+
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.reshape import union_all
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.warehouse import Warehouse
 
@@ -66,11 +70,57 @@ def goal_outcome_scores(wh: Warehouse, folds: int = 3, seed: int = 7) -> DataFra
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     features = Pipeline(stages=[encoder, assembler]).fit(data).transform(data).select(*GK, "lost", "features", "_fold")
     lr = LogisticRegression(labelCol="lost", featuresCol="features", regParam=0.01, maxIter=30, standardization=True)
-    scored = None
+    return _scored_out_of_fold(features, lr, [*GK, "lost"], "p_lost", folds)
+
+
+def _scored_out_of_fold(features: DataFrame, classifier: Estimator, keep: list[str], name: str, folds: int) -> DataFrame:
+    """Each row's chance of label 1 by a model fitted on the rows of the other folds."""
+    parts = []
     for k in range(folds):
-        model = lr.fit(features.where(F.col("_fold") != k))
-        part = model.transform(features.where(F.col("_fold") == k)).select(
-            *GK, "lost", vector_to_array("probability")[1].alias("p_lost")
-        )
-        scored = part if scored is None else scored.unionByName(part)
-    return scored
+        model = classifier.fit(features.where(F.col("_fold") != k))
+        part = model.transform(features.where(F.col("_fold") == k))
+        parts.append(part.select(*keep, vector_to_array("probability")[1].alias(name)))
+    return union_all(parts)
+
+
+#: Days before the cutoff over which a user's active days are counted.
+SPANS = (7, 14, 30, 60, 90)
+
+
+def active_user_features(wh: Warehouse, cutoff: dt.date, days: int = 90) -> DataFrame:
+    """One row per user who logged data in the `days` before the cutoff (00:00 UTC).
+
+    ``churned`` is 1 if nothing follows in as many days from the cutoff on. All other columns
+    only use datapoints logged, and goal versions created, before the cutoff.
+    """
+    # Days until the cutoff: 1 for the day before it, 0 and less from the cutoff on.
+    ago = F.datediff(F.lit(cutoff), F.to_date("logged_at"))
+    logged = wh.datapoint_rows.where(ago > -days).groupBy("user_id", ago.alias("ago")).agg(F.count("*").alias("n"))
+    before = F.col("ago") > 0
+    per_user = logged.groupBy("user_id").agg(
+        F.min(F.when(before, F.col("ago"))).alias("last_ago"),
+        F.max(F.when(before, F.col("ago"))).alias("first_ago"),
+        F.count_if(before).alias("days_ever"),
+        F.log1p(F.sum(F.when(before & (F.col("ago") <= days), F.col("n")))).alias("entries"),
+        *[F.count_if(before & (F.col("ago") <= span)).alias(f"days_{span}") for span in SPANS],
+        F.when(F.count_if(~before) > 0, 0).otherwise(1).alias("churned"),
+    ).where(F.col("last_ago") <= days)
+    age = F.datediff(F.lit(cutoff), "created_at")
+    goals = wh.goal_rows.where(age > 0).groupBy("user_id").agg(
+        F.count_distinct("goal_id", "created_at").alias("versions"), F.min(age).alias("newest_goal"), F.max(age).alias("oldest_goal")
+    )
+    return per_user.join(goals, "user_id", "left")
+
+
+def churn_scores(wh: Warehouse, cutoff: dt.date = dt.date(2019, 7, 1), folds: int = 3, seed: int = 7) -> DataFrame:
+    """``churned`` and an out-of-fold ``p_churn`` for every user active before the cutoff.
+
+    Fitting needs users with either label among those of any two folds.
+    """
+    data = active_user_features(wh, cutoff).fillna(0)
+    inputs = [c for c in data.columns if c not in ("user_id", "churned")]
+    fold = F.pmod(F.xxhash64("user_id", F.lit(seed)), F.lit(folds))
+    features = VectorAssembler(inputCols=inputs, outputCol="features").transform(data.withColumn("_fold", fold))
+    features = features.select("user_id", "churned", "features", "_fold").checkpoint(eager=True)
+    trees = RandomForestClassifier(labelCol="churned", featuresCol="features", numTrees=60, maxDepth=6, minInstancesPerNode=10, seed=seed)
+    return _scored_out_of_fold(features, trees, ["user_id", "churned"], "p_churn", folds)

@@ -9,13 +9,18 @@ Parquet scans.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewright.plans import analytics as A
 from tablewright.plans import audits, reports
 from tablewright.plans import warehouse as W
-from tablewright.plans.model import goal_outcome_scores
+from tablewright.plans.model import churn_scores, goal_outcome_scores
+from tablewright.plans.pseudonyms import pseudonymize
 from tablewright.plans.warehouse import Warehouse
+from tablewright.session import new_run_dir
 from tablewright.streaming import datapoints as streams
 
 
@@ -388,6 +393,11 @@ def latest_goal_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.latest_goal_versions(_lazy(spark, source_dir))
 
 
+def user_churn_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which active users stopped logging data, and an out-of-fold estimate of the chance for each."""
+    return churn_scores(_lazy(spark, source_dir))
+
+
 def goal_outcome_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Out-of-fold derailment probabilities for finished goal versions."""
     return goal_outcome_scores(_lazy(spark, source_dir))
@@ -452,6 +462,18 @@ def monthly_platform_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.workspace.materialize(reports.monthly_platform_report(wh), "monthly_platform_report")
 
 
+def pseudonymize_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish a copy of the warehouse in which pseudonyms replace user and goal names.
+
+    The secret key is read from the environment variable ``PSEUDONYM_KEY``. Without it, the copy gets a
+    random key of its own, and its pseudonyms match those of no other copy.
+    """
+    key = os.environ.get("PSEUDONYM_KEY", "").encode() or secrets.token_bytes(32)
+    _, tables = W.build_warehouse(spark, source_dir)
+    report, _ = pseudonymize(spark, new_run_dir(spark, "pseudonymized"), tables, key)
+    return report
+
+
 # -- streams -----------------------------------------------------------------
 
 def stream_clean_datapoints(spark: SparkSession, source_dir: str) -> DataFrame:

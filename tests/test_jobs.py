@@ -200,7 +200,7 @@ def test_approximate_jobs_within_stated_error(spark):
             assert below - 0.01 <= q <= upto + 0.01
 
 
-@pytest.mark.parametrize("job", ["clean_goals", "clean_pledges", "clean_slope_history", "monthly_active_users", "first_entry_delay", "derailment_revenue"])
+@pytest.mark.parametrize("job", ["clean_goals", "clean_pledges", "clean_slope_history", "monthly_active_users", "first_entry_delay", "derailment_revenue", "derailment_survival", "goal_analysis_table"])
 def test_jobs_ignore_session_time_zone(spark, job):
     before = spark.conf.get("spark.sql.session.timeZone")
     results = []
