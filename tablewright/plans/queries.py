@@ -1,5 +1,7 @@
 """Runnable jobs over a folder of raw exports: each takes ``(spark, source_dir)``.
 
+Batch jobs also take the other inputs that :func:`~tablewright.plans.locations.open_run` knows.
+
 Jobs whose purpose is to publish a table (staging, cleaning, building) write
 it into a fresh run folder under the session's shared folder and return the
 stored table. Reports and analyses build their inputs as lazy plans instead,
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.plans import analytics as A
 from tablewright.plans import audits, reports
 from tablewright.plans import warehouse as W
+from tablewright.plans.locations import open_run
 from tablewright.plans.model import churn_scores, goal_outcome_scores
 from tablewright.plans.pseudonyms import pseudonymize
 from tablewright.plans.warehouse import Warehouse
@@ -25,11 +28,11 @@ from tablewright.streaming import datapoints as streams
 
 
 def _stored(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir, store=True)
+    return open_run(spark, source_dir, store=True)
 
 
 def _lazy(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse(spark, source_dir, store=False)
+    return open_run(spark, source_dir, store=False)
 
 
 # -- staging and cleaning ---------------------------------------------------
