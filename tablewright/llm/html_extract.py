@@ -219,7 +219,7 @@ def conventional_labels(nodes: list[Node]) -> np.ndarray | None:
     """
     inside, outside = np.zeros(len(nodes), bool), np.zeros(len(nodes), bool)
     for i, node in enumerate(nodes[1:], 1):
-        inside[i] = inside[node.parent] or node.tag in MAIN_TAGS or "articlebody" in node.words
+        inside[i] = inside[node.parent] or node.tag in MAIN_TAGS or {"article", "body"} <= node.words
         outside[i] = outside[node.parent] or node.tag in SIDE_TAGS or bool(node.words & SIDE_WORDS)
     labels = inside & ~outside
     if not labels.any():
@@ -271,10 +271,14 @@ class BoostedTrees:
         return 2 * total
 
 
+#: Numbers that a page can draw: many more than there are pages, so that any share of them can be chosen.
+_DRAWS = 2**48
+
+
 def train_page_model(pages: DataFrame, max_pages: int = 400, rounds: int = 12, depth: int = 4) -> BoostedTrees:
-    """Learn from about ``max_pages`` pages, chosen by a hash of ``html``, whose markup names the article.
+    """Learn from about ``max_pages`` pages, chosen by a hash of ``page_id``, whose markup names the article.
 
-    Each page is used as it is and disguised. Without any such page the model
+    Each copy of a repeated page is chosen or left out on its own. Each page is used as it is and disguised. Without any such page the model
     is empty and `main_texts` keeps what the conventions of markup leave.
     """
     from pyspark.ml.classification import GBTClassifier
@@ -283,20 +287,21 @@ def train_page_model(pages: DataFrame, max_pages: int = 400, rounds: int = 12, d
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[np.ndarray] = []
-            for number, html in enumerate(batch.column("html").to_pylist()):
+            for html, draw in zip(batch.column("html").to_pylist(), batch.column("draw").to_pylist(), strict=True):
                 nodes = PageTree(html).nodes
                 labels = conventional_labels(nodes)
                 if labels is not None:
                     rows.append(np.c_[node_features(nodes), labels])
                     for copy in range(3):
                         changed = PageTree(html).nodes
-                        new = disguised(changed, labels, np.random.default_rng([len(html), number, copy]))
+                        new = disguised(changed, labels, np.random.default_rng([draw, copy]))
                         rows.append(np.c_[node_features(changed), new])
             table = np.concatenate(rows) if rows else np.zeros((0, len(FEATURES) + 1))
             yield pa.RecordBatch.from_arrays([pa.array(list(table[:, :-1]), pa.list_(pa.float64())), pa.array(table[:, -1])], names=["x", "label"])
 
     share = max_pages / max(1, pages.count())
-    sample = pages.select("html").where(F.col("html").isNotNull() & (F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < share * 1_000_000))
+    draw = F.pmod(F.xxhash64("page_id"), F.lit(_DRAWS))
+    sample = pages.select("html", draw.alias("draw")).where(F.col("html").isNotNull() & (F.col("draw") < share * _DRAWS))
     rows = sample.mapInArrow(label, "x array<double>, label double").select(array_to_vector("x").alias("features"), "label").cache()
     try:
         if rows.select("label").distinct().count() < 2:

@@ -36,6 +36,15 @@ def test_unmarked_article_and_comments_inside(spark, model):
     assert len(got) == 5
 
 
+def test_article_body_attributes_and_repeated_pages_teach_alike(spark, pages):
+    """Pages that only name their article's body by an attribute, all of them copies of one page."""
+    html = PAGE.format(n=3, tag='div itemprop="articleBody"', end="div", extra="")
+    copies = spark.createDataFrame([(n, None, html) for n in range(200)], "page_id long, url string, html string")
+    model = train_page_model(copies, max_pages=50)
+    assert model.trees and train_page_model(copies.repartition(7), max_pages=50).trees
+    assert {r.text for r in main_texts(copies, model).collect()} == {WANT.format(n=3)}
+
+
 def test_empty_tables(pages):
     model = train_page_model(pages.limit(0))
     assert model == BoostedTrees([])
