@@ -79,24 +79,28 @@ def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
+#: Numbers that a document can draw: many more than there are documents, so that any share of them can be chosen.
+_DRAWS = 2**48
+
+
 def train_language_model(labelled: DataFrame, max_documents: int = 5_000, max_parts: int = 20_000, least_documents: int = 500) -> LanguageModel:
     """Learn from ``text`` and ``lang``; rows in which either is NULL don't count.
 
-    Trains on about ``max_documents`` rows, chosen by a hash of their text, and on more of
+    Trains on about ``max_documents`` rows, chosen by a hash of ``doc_id``, and on more of
     rare languages, so that each has about ``least_documents`` or all it has. Keeps the
     ``max_parts`` most frequent words and as many n-grams of each length per
     language. The bounds keep the model small enough to send to every task; raise them
     for many languages.
     """
-    labelled = labelled.select("lang", "text").where("lang is not null and text is not null")
+    labelled = labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     share = max_documents / max(1, sum(sizes.values()))
-    draw, chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)), F.lit(share * 1_000_000)
+    draw, chosen = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)), F.lit(share * _DRAWS)
     rare = {lang: least_documents / n for lang, n in sizes.items() if least_documents / n > share}
     if rare:
-        shares = F.create_map(*[F.lit(x) for lang, part in rare.items() for x in (lang, part * 1_000_000)])
+        shares = F.create_map(*[F.lit(x) for lang, part in rare.items() for x in (lang, part * _DRAWS)])
         chosen = F.coalesce(shares[F.col("lang")], chosen)
-    sample = labelled.where(draw < chosen)
+    sample = labelled.where(draw < chosen).drop("doc_id")
     counts = sample.mapInArrow(_count_parts, "lang string, size int, part string, n long").groupBy("lang", "size", "part").agg(F.sum("n").alias("n"))
     by_count = F.row_number().over(Window.partitionBy("lang", "size").orderBy(F.desc("n"), "part"))
     rows = counts.withColumn("r", by_count).where(F.col("r") <= max_parts).drop("r").toArrow().to_pydict()

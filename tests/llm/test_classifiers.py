@@ -48,5 +48,7 @@ def test_toxicity(spark):
 
 def test_rare_languages_are_learned(spark):
     rows = [("common", f"the house number {i} is near") for i in range(3000)] + [("rare", f"talo {i} on lähellä") for i in range(3)]
-    model = train_language_model(spark.createDataFrame(rows, "lang string, text string"), max_documents=20, least_documents=10)
-    assert model.languages == ["common", "rare"] and "lähellä" in model.scores[0]
+    rows += [("repeated", "sama teksti yhä uudelleen")] * 1000  # copies are drawn one by one
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    model = train_language_model(spark.createDataFrame(numbered, "doc_id long, lang string, text string"), max_documents=20, least_documents=10)
+    assert model.languages == ["common", "rare", "repeated"] and "lähellä" in model.scores[0]
