@@ -13,7 +13,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.operators.integrity import shared_key_violations
 from tablewright.operators.reshape import union_all
 from tablewright.plans.schemas import GOAL_KEY
 from tablewright.plans.warehouse import CHILD_FACTS
@@ -70,7 +69,8 @@ def pseudonymize(spark: SparkSession, folder: str, tables: TableSet, key: bytes)
 
     def copied(name: str) -> Part:
         path = new_files(folder, name)
-        rows = write_counted(names.replace(tables.read(name), name), path)
+        # Snappy can't shorten hexadecimal digits; Zstandard halves them.
+        rows = write_counted(names.replace(tables.read(name), name), path, compression="zstd")
         return Part(name, tables.of(name)[-1].delivery, path, rows, last_id=tables.last_id(name))
 
     with ThreadPoolExecutor(max_workers=8) as pool:
@@ -80,18 +80,28 @@ def pseudonymize(spark: SparkSession, folder: str, tables: TableSet, key: bytes)
 
 
 def identity_report(tables: TableSet) -> DataFrame:
-    """Per table with users: rows, distinct users, distinct goals of users, and rows whose goal key matches no goal."""
+    """Per table with users: rows, distinct users, distinct goals of users, and rows whose goal key matches no goal.
+
+    All tables are counted together, first per goal key, then per goal and per user. So long names
+    travel once, and a goal or user with very many rows costs one row a task.
+    """
     owned = ["users", "goals", *CHILD_FACTS]
-    goal = {name: F.lit(None).cast("string") if name == "users" else F.col("goal_id") for name in owned}
-    user = {name: F.col("id" if name == "users" else "user_id") for name in owned}
-    rows = union_all([tables.read(name).select(F.lit(name).alias("table_name"), user[name].alias("user_id"), goal[name].alias("goal_id")) for name in owned])
-    # Counted per goal first, so that a goal with very many rows costs one row a task.
-    goals = rows.groupBy("table_name", "user_id", "goal_id").agg(F.count("*").alias("n"))
-    counted = goals.groupBy("table_name").agg(
-        F.sum("n").alias("rows"), F.count_distinct("user_id").alias("users"), F.count_if(F.col("table_name") != "users").alias("goals")
-    )
-    orphans = shared_key_violations({name: tables.read(name) for name in CHILD_FACTS}, tables.read("goals"), GOAL_KEY)
-    orphans = orphans.groupBy(F.col("child_table").alias("table_name")).agg(F.sum("n").alias("orphans"))
-    # A table without rows is reported too.
-    listed = tables.spark.createDataFrame([(name,) for name in owned], "table_name string")
-    return listed.join(counted, "table_name", "left").join(orphans, "table_name", "left").fillna(0)
+    nothing = {"goal_id": F.lit(None).cast("string"), "created_at": F.lit(None).cast("timestamp_ntz")}
+    keys = {name: tables.read(name) for name in owned}
+    keys["users"] = keys["users"].select(F.col("id").alias("user_id")).withColumns(nothing)
+    rows = union_all([df.select(F.lit(name).alias("table_name"), *GOAL_KEY) for name, df in keys.items()])
+    per_key = rows.groupBy(*GOAL_KEY).agg(*[F.count_if(F.col("table_name") == name).alias(name) for name in owned])
+    complete = F.col("user_id").isNotNull() & F.col("goal_id").isNotNull() & F.col("created_at").isNotNull()
+    orphaned = {f"{name}_orphans": F.when(complete & (F.col("goals") == 0), F.col(name)).otherwise(0) for name in CHILD_FACTS}
+    sums = [F.sum(name).alias(name) for name in [*owned, *orphaned]]
+    per_goal = per_key.withColumns(orphaned).groupBy("user_id", "goal_id").agg(*sums)
+    per_user = per_goal.groupBy("user_id").agg(*sums, *[F.count_if(F.col(name) > 0).alias(f"{name}_goals") for name in owned[1:]])
+    known = F.col("user_id").isNotNull()
+    total = per_user.agg(*sums, *[F.sum(f"{name}_goals").alias(f"{name}_goals") for name in owned[1:]], *[F.count_if(known & (F.col(name) > 0)).alias(f"{name}_users") for name in owned])
+
+    def count(column: str) -> Column:
+        # A table without rows is reported too.
+        return F.coalesce(F.col(column), F.lit(0)).cast("long") if column in total.columns else F.lit(0).cast("long")
+
+    lines = [F.struct(F.lit(name).alias("table_name"), count(name).alias("rows"), count(f"{name}_users").alias("users"), count(f"{name}_goals").alias("goals"), count(f"{name}_orphans").alias("orphans")) for name in owned]
+    return total.select(F.inline(F.array(*lines)))

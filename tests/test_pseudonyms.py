@@ -5,13 +5,14 @@ from __future__ import annotations
 import hashlib
 import hmac
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from tablewright.plans.pseudonyms import Pseudonyms, identity_report, pseudonymize
-from tablewright.plans.warehouse import build_warehouse
+from tablewright.plans.warehouse import CHILD_FACTS, build_warehouse
 from tablewright.session import new_run_dir
-from tablewright.sources.storage import open_set
+from tablewright.sources.storage import Part, TableSet, open_set
 
 from .conftest import data_dir
 
@@ -62,3 +63,17 @@ def test_copy_differs_in_names_only(spark):
     with pytest.raises(ValueError):
         pseudonymize(spark, f"{target}/other", tables, b"short")
     assert open_set(spark, f"{target}/other") is None
+
+
+def test_report_counts_long_names_once(spark):
+    # Made-up names. Of the datapoints, one has no goal, one a NULL user, and two an incomplete key.
+    goal, other = ("a", "run", datetime(2019, 1, 1)), ("b", "swim", datetime(2019, 1, 2))
+    rows = {"users": [("a",), ("b",)], "goals": [goal, goal, other], "datapoints": [goal] * 3 + [("a", "run", datetime(2018, 1, 1)), (None, "run", None), ("c", None, None)]}
+    root = new_run_dir(spark, "test-report")
+    for name in ("users", "goals", *CHILD_FACTS):
+        spark.createDataFrame(rows.get(name, []), "id string" if name == "users" else "user_id string, goal_id string, created_at timestamp_ntz").write.parquet(f"{root}/{name}")
+    report = identity_report(TableSet(spark, tuple(Part(name, "first", f"{root}/{name}", 0) for name in ("users", "goals", *CHILD_FACTS))))
+    found = {r.table_name: tuple(r)[1:] for r in report.collect()}
+    assert found == {"users": (2, 2, 0, 0), "goals": (3, 2, 2, 0), "datapoints": (6, 2, 3, 1)} | {name: (0, 0, 0, 0) for name in CHILD_FACTS[1:]}
+    # Every row travels under its names once.
+    assert report._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning(user_id") == 3
