@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tablewright.functions.shapes import text_shape
+from tablewright.operators.ids import bucket_sizes
+
+#: Copies of one row that a task can well take beside its other rows.
+MANY_COPIES = 100_000
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -41,13 +45,30 @@ def marker_profile(df: DataFrame, table_name: str, markers: Mapping[str, str]) -
     )
 
 
-def repeat_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Row count and distinct-row count (every column compared, NULL equal to NULL)."""
-    distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return distinct.agg(
+def repeat_profile(df: DataFrame, table_name: str, buckets: int = 4096) -> DataFrame:
+    """Row count and distinct-row count (every column compared, NULL equal to NULL).
+
+    Most rows occur once, so they are dealt by content and compared where equal ones meet; counting
+    them in each scan first would hold nearly the whole scan in memory. Only the rows of buckets that many
+    copies have made large are counted before they travel.
+    """
+    cols = df.columns
+    keyed = df.withColumn("_bucket", F.pmod(F.xxhash64(*cols), F.lit(buckets)))
+    sizes = bucket_sizes(keyed)
+    usual = 4 * sum(sizes.values()) / buckets + MANY_COPIES
+    copied = [(bucket,) for bucket, size in sizes.items() if size > usual]
+    if copied:
+        chosen = F.broadcast(df.sparkSession.createDataFrame(copied, "_bucket long"))
+        grouped = keyed.join(chosen, "_bucket", "left_semi").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        keyed = keyed.join(chosen, "_bucket", "left_anti")
+    first = F.row_number().over(Window.partitionBy(*cols).orderBy(F.lit(1))) == 1
+    found = keyed.select(F.lit(1).cast("long").alias("_copies"), first.alias("_first"))
+    if copied:
+        found = found.unionByName(grouped.select("_copies", F.lit(True).alias("_first")))
+    return found.agg(
         F.lit(table_name).alias("table_name"),
         F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_if("_first").alias("distinct_rows"),
     )
 
 

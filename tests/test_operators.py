@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewright.operators import ids
+from tablewright.operators import ids, profile
 from tablewright.operators.dimensions import distinct_dimension, frequency_dimension, lookup_encode, seed_dimension
 from tablewright.operators.duplicates import duplicate_rows, goal_report_order, keep_first, sort_report
 from tablewright.operators.integrity import foreign_key_violations, lookup_id_violations, primary_key_violations, repeated_id_violations
@@ -120,6 +120,36 @@ def test_assign_ids_dense_and_partition_independent(spark, parts):
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, reference.collect()), key=str)
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+def test_rows_of_one_key_get_neighbouring_ids(spark, parts):
+    rows = [(f"u{i % 40}", i) for i in range(400)] + [("busy", i) for i in range(500)] + [("copy", 0)] * 300
+    number = lambda n: ids.assign_ids(spark.createDataFrame(rows, "k string, x int").repartition(n), rows_per_bucket=25, chunk=70, together=["k"]).collect()
+    got = number(parts)
+    assert sorted(r.id for r in got) == list(range(1, len(rows) + 1))
+    assert Counter((r.k, r.x) for r in got) == Counter(rows)
+    assert set(map(tuple, got)) == set(map(tuple, number(3)))
+    for key in ("u7", "copy"):
+        own = [r.id for r in got if r.k == key]
+        assert max(own) - min(own) == len(own) - 1
+
+
+def test_ids_take_one_shuffle_and_no_table_of_rows(spark):
+    rows = spark.range(1000).select(F.col("id").alias("x"), (F.col("id") % 7).cast("string").alias("k"))
+    plan = ids.assign_ids(rows)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Aggregate" not in plan
+
+
+def test_repeats_are_counted_where_equal_rows_meet(spark, monkeypatch):
+    rows = [(None, 0.0), (None, -0.0), ("a", None), ("a", 1.0), ("A", 1.0)] + [("b", 2.0)] * 200 + [(str(i), 1.0) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, x double").repartition(4)
+    plan = profile.repeat_profile(df, "t")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate(keys=[k" not in plan
+    for copies in (100_000, 10):
+        monkeypatch.setattr(profile, "MANY_COPIES", copies)
+        assert [tuple(r) for r in profile.repeat_profile(df, "t").collect()] == [("t", 255, 55)]
+        assert [tuple(r) for r in profile.repeat_profile(df.limit(0), "t").collect()] == [("t", 0, 0)]
+
+
 def test_assign_ids_empty_and_start(spark):
     empty = spark.createDataFrame([], "k string")
     out = ids.assign_ids(empty)
