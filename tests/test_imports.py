@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tablewright.plans.cleaning import clean_goals
 from tablewright.plans.context import GoalRun
 from tablewright.plans.imports import import_csv_exports, staged_tables
 from tablewright.plans.schemas import DELIVERY_FEEDS
 from tablewright.session import new_run_dir
+from tablewright.sources.storage import write_apart
 
 GOAL = ["ann", "TRUE", "", "run", "2019-01-02T03:04:05+01:00", None, None, "no", "hustler", "1.5", "x", "7", "0", None, "u"]
 
@@ -59,3 +61,13 @@ def test_jobs_run_on_imported_tables(spark, delivery):
     run = GoalRun(spark, "nowhere", store=False, staged=staged_tables(imported))
     assert run.clean_goals.collect() == clean_goals(run.staged_goals).collect()
     assert run.clean_pledges.count() == 1 and run.clean_strava.count() == 0
+
+
+def test_broken_lines_are_set_apart_without_sorting(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args, **kwargs: (seen.append(spark.conf.get(setting)), write(self, *args, **kwargs))[1])
+    before = spark.conf.get(setting, None)
+    write_apart(spark.range(100).selectExpr("id", "id % 10 = 0 AS broken"), str(tmp_path / "t"), "broken", 2)
+    assert seen == ["2"] and spark.conf.get(setting, None) == before
+    assert [spark.read.parquet(str(tmp_path / f"t/broken={b}")).count() for b in ("true", "false")] == [10, 90]
