@@ -8,6 +8,8 @@ visible, and a rerun starts again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,11 +72,14 @@ def _empty(batch: DataFrame, folder: str, name: str) -> str:
     return path
 
 
-def appended_parts(known: list[Part], batch: DataFrame, name: str, delivery: str, folder: str, id_col: str = "id") -> list[Part]:
-    """Parts of a fact table after an append: ids continue from the largest, and stored rows aren't touched."""
+def appended_parts(known: list[Part], batch: DataFrame, name: str, delivery: str, folder: str, id_col: str = "id", together: Sequence[str] | None = None) -> list[Part]:
+    """Parts of a fact table after an append: ids continue from the largest, and stored rows aren't touched.
+
+    New rows that agree in the columns ``together`` are stored side by side.
+    """
     start = max((part.last_id for part in known), default=0)
     path = new_files(folder, name)
-    rows = write_counted(assign_ids(batch, name=id_col, start=start), path)
+    rows = write_counted(assign_ids(batch, name=id_col, start=start, together=together), path)
     return [*known, Part(name, delivery, path, rows, last_id=start + rows)]
 
 
@@ -94,9 +99,12 @@ def merge_into(
     return _next_set(spark, folder, previous, delivery, lambda known: merged_parts(known, batch, keys, version_col, "table", delivery, folder, buckets))
 
 
-def append_with_ids(spark: SparkSession, folder: str, previous: TableSet | None, batch: DataFrame, delivery: str) -> TableSet:
+def append_with_ids(
+    spark: SparkSession, folder: str, previous: TableSet | None, batch: DataFrame, delivery: str, together: Sequence[str] | None = None
+) -> TableSet:
     """Publish, in ``folder``, the previous fact table with ``batch`` added under new ids.
 
-    Without a previous set the batch is the whole table. The table is named ``table``.
+    Without a previous set the batch is the whole table. The table is named ``table``. Its new rows
+    that agree in the columns ``together`` are stored side by side.
     """
-    return _next_set(spark, folder, previous, delivery, lambda known: appended_parts(known, batch, "table", delivery, folder))
+    return _next_set(spark, folder, previous, delivery, lambda known: appended_parts(known, batch, "table", delivery, folder, together=together))

@@ -112,7 +112,7 @@ def refresh_warehouse(
         if name == "goals":
             rows = N.build_goals(goals, vocab, integrations)
             return merged_parts(known(name), rows, list(GOAL_KEY), "updated_at", name, delivery, folder, buckets)
-        return appended_parts(known(name), facts[name], name, delivery, folder)
+        return appended_parts(known(name), facts[name], name, delivery, folder, together=GOAL_KEY)
 
     # Independent tables are loaded as concurrent Spark jobs.
     with ThreadPoolExecutor(max_workers=4) as pool:
