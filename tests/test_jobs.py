@@ -22,6 +22,7 @@ from tablewright.streaming import datapoints as streams
 from .conftest import data_dir
 
 SMALL = "sf0.001"
+from tablewright.plans.context import GoalRun
 
 
 def _rows(df, drop=()):
@@ -269,3 +270,10 @@ def test_lookups_keep_rows_and_decode_to_known_labels(spark):
     decoded_sources = Counter(names[r.autodata_id] for r in goals.collect() if r.autodata_id is not None)
     expected_sources = Counter(r.autodata_source.lower() for r in clean.collect() if r.autodata_source is not None)
     assert decoded_sources == expected_sources
+
+
+def test_stored_rows_of_a_goal_lie_side_by_side(spark, tmp_path):
+    run = GoalRun(spark, "", workspace=Workspace(spark, root=str(tmp_path)))
+    rows = spark.createDataFrame([(i % 3, i) for i in range(30)], "goal int, n int").coalesce(1)
+    stored = [row.goal for row in run.table("rows", lambda: rows, together=["goal"]).collect()]
+    assert stored == sorted(stored)
