@@ -258,3 +258,16 @@ def test_repeated_ids_are_found_by_bitmaps(spark):
     planted = dense.union(spark.createDataFrame([(40_000,), (40_000,), (None,), (32_768,)], "id long"))
     found = repeated_id_violations({"a": dense, "b": planted})
     assert sorted(map(tuple, found.collect()), key=str) == sorted([("b", 40_000, 3), ("b", 32_768, 2), ("b", None, 1)], key=str)
+
+
+def test_repeated_ids_are_sought_without_sorting_rows(spark):
+    ids_twice = spark.range(1, 1000).unionByName(spark.range(5, 6))
+    found = repeated_id_violations({"a": ids_twice})
+    assert [tuple(row) for row in found.collect()] == [("a", 5, 2)]
+    assert "SortAggregate" not in found._jdf.queryExecution().toString()
+
+
+def test_large_tables_are_numbered_by_tasks_of_bounded_size(spark):
+    numbered = ids.assign_ids(spark.range(1000).toDF("k"), rows_per_bucket=50)
+    assert sorted(row.id for row in numbered.collect()) == list(range(1, 1001))
+    assert numbered.rdd.getNumPartitions() == 20
