@@ -23,6 +23,7 @@ from .conftest import data_dir
 
 SMALL = "sf0.001"
 from tablewright.plans.context import GoalRun
+from tablewright.sources.storage import write_counted
 
 
 def _rows(df, drop=()):
@@ -272,6 +273,11 @@ def test_lookups_keep_rows_and_decode_to_known_labels(spark):
     assert decoded_sources == expected_sources
 
 
+def test_appended_rows_are_stored_compactly(spark, tmp_path):
+    write_counted(spark.range(10), f"{tmp_path}/rows")
+    assert all(".zstd." in file.name for file in (tmp_path / "rows").glob("*.parquet"))
+
+
 def test_stored_rows_of_a_goal_lie_side_by_side(spark, tmp_path):
     run = GoalRun(spark, "", workspace=Workspace(spark, root=str(tmp_path)))
     rows = spark.createDataFrame([(i % 3, i) for i in range(30)], "goal int, n int").coalesce(1)
